@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fundlake.functions import dates as D
 from fundlake.functions.rules import band, contains_any, recode
 from fundlake.operators.joins import asof_version_join, bounded_broadcast, versions_with_products
-from fundlake.operators.windows import top_per_key
 from fundlake.sources import sinks
 from fundlake.sources import tables as S
 
@@ -362,7 +361,7 @@ def snapshot_retention(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Rows of the ``n`` most recent snapshot dates."""
     s = S.snapshots(spark, root, ["membership_id", "rundate", "memship_status"])
     kept, _ = sinks.retain_latest(s, "rundate", n)
-    return kept.distinct()
+    return kept.select("membership_id", "rundate", "memship_status").distinct()
 
 
 def archive_and_retain(snapshot_table: str, archive_path: str, live_path: str,
@@ -391,7 +390,7 @@ def deceased_on_active(spark: SparkSession, root: str) -> DataFrame:
     latest = _latest_rundate(s)
     act = s.where((F.col("rundate") == latest) & (F.col("memship_status") == "A")).select("membership_id").distinct()
     pm = S.person_memberships(spark, root).where(F.col("status_flag") == "A").select(
-        "membership_id", "person_id", "relationship")
+        "membership_id", "person_id", "relationship").distinct()
     p = S.persons(spark, root)
     filled = lambda c: F.coalesce(F.length(F.trim(F.col(c).cast("string"))), F.lit(0)) > 0
     out = act.join(pm, "membership_id").join(p, "person_id")
