@@ -1,7 +1,7 @@
 """Membership jobs: monthly status, movement reports, history and member facts.
 
 The monthly status table is the core.  Each membership's snapshot rows are
-ordered in one window per (population, membership) - at most one row per
+ordered in one window per membership - at most one row per population and
 month, so a window partition is bounded by the number of months, whatever the
 data volume.  Joins (J), actives (A) and terminations (T) come from ``lag`` and
 ``lead`` in that window; the reports below are grouped counts over it.
@@ -52,62 +52,96 @@ def overseas_products(products: DataFrame) -> DataFrame:
     return products.where(contains_any(F.col("description"), OVERSEAS_WORDS)).select("product_id")
 
 
-def membership_status(snapshots: DataFrame, products: DataFrame) -> DataFrame:
-    """Monthly J / A / T status rows per population and membership.
+SOURCE_COLUMNS = ["membership_id", "rundate", "join_date", "cover_type", "cover_state", "branch_description",
+                  "sales_channel_description", "hosp_product_id", "extras_product_id", "ambuln_product_id",
+                  "member_arrears", "member_advance", "previous_fund_id", "termination_code"]
+
+
+def status_source(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows for the status table: needed columns, trimmed, one row per key.
+
+    The rows are hash-partitioned by membership once; deduplication by
+    (membership, rundate) and the status window both reuse that partitioning,
+    so the job shuffles the snapshot a single time.  Rows equal in the key are
+    copies, so keeping one per key equals removing exact repeats.
+    """
+    raw = S.trim_text(S.read_table(spark, root, "member_snapshot", SOURCE_COLUMNS))
+    return raw.repartition("membership_id").dropDuplicates(["membership_id", "rundate"])
+
 
-    ``snapshots`` are cleaned snapshot rows (trimmed, exact repeats removed).
-    Rows with ``join_date >= rundate`` are not yet members and are dropped.
-    A row is J when the same population has no row for that membership one
-    month earlier, else A.  A present row without a row one month later adds a
-    T row dated one month later, unless it is at the table's last rundate.  T
-    rows copy products, cover and descriptors from the last present row and
-    carry no money.  On present rows a NULL branch or channel takes the
-    previous row's value (one row back only).
+def last_member_rundate(spark: SparkSession, root: str):
+    """The table's last rundate among member rows (``join_date < rundate``), as a lazy scalar.
+
+    Read from a two-column scan: removing repeats cannot change a maximum.
+    """
+    raw = S.read_table(spark, root, "member_snapshot", ["rundate", "join_date"])
+    return raw.where(F.col("join_date") < F.col("rundate")).select(F.max("rundate")).scalar()
+
+
+def membership_status(snapshots: DataFrame, products: DataFrame, last_rundate=None) -> DataFrame:
+    """Monthly J / A / T status rows per population and membership.
 
-    Besides the published status columns the result keeps ``join_date``,
+    ``snapshots`` are cleaned snapshot rows (trimmed, one per membership and
+    rundate).  Rows with ``join_date >= rundate`` are not yet members and are
+    dropped.  A row is J when the same population has no row for that
+    membership one month earlier, else A.  A present row without a row one
+    month later adds a T row dated one month later, unless it is at the
+    table's last rundate.  T rows copy products, cover and descriptors from the
+    last present row and carry no money.  On present rows a NULL branch or
+    channel takes the previous row's value (one row back only).
+
+    One window per membership, ordered by population and rundate, yields both
+    the present rows and their T rows (an explode, not a second pass).
+    Besides the published columns the result keeps ``join_date``,
     ``previous_fund_id`` and ``termination_code`` of the source row (NULL on T
     rows) for the reports built on it.
     """
     snap = snapshots.where(F.col("join_date") < F.col("rundate"))
-    last_rundate = snap.select(F.max("rundate")).scalar()
+    if last_rundate is None:
+        last_rundate = snap.select(F.max("rundate")).scalar()
     ovs = bounded_broadcast(overseas_products(products)).withColumn("_ovs", F.lit(True))
     snap = (snap.join(ovs, snap.hosp_product_id == ovs.product_id, "left")
                 .withColumn("population", F.when(F.col("_ovs"), "overseas").otherwise("domestic"))
                 .drop("_ovs", "product_id"))
-    w = Window.partitionBy("population", "membership_id").orderBy("rundate")
+    w = Window.partitionBy("membership_id").orderBy("population", "rundate")
+    same_prev = F.lag("population").over(w) == F.col("population")
+    same_next = F.lead("population").over(w) == F.col("population")
+    prev = F.when(same_prev, F.lag("rundate").over(w))
+    nxt = F.when(same_next, F.lead("rundate").over(w))
+    x = snap.select(
+        "*", prev.alias("_prev"), nxt.alias("_next"),
+        F.when(same_prev, F.lag("branch_description").over(w)).alias("_prev_branch"),
+        F.when(same_prev, F.lag("sales_channel_description").over(w)).alias("_prev_channel"))
     month_before = D.add_months_ntz("rundate", -1)
     month_after = D.add_months_ntz("rundate", 1)
-    present = (snap
-               .withColumn("_prev", F.lag("rundate").over(w))
-               .withColumn("_next", F.lead("rundate").over(w))
-               .withColumn("_prev_branch", F.lag("branch_description").over(w))
-               .withColumn("_prev_channel", F.lag("sales_channel_description").over(w)))
-    keep = ["membership_id", "population", "cover_type", "cover_state", "hosp_product_id",
-            "extras_product_id", "ambuln_product_id", "join_date"]
-    terms = (present
-             .where((F.col("_next").isNull() | (F.col("_next") != month_after))
-                    & (F.col("rundate") < last_rundate))
-             .select(*keep, month_after.alias("rundate"),
-                     F.lit("T").alias("status"),
-                     F.col("branch_description"), F.col("sales_channel_description"),
-                     F.lit(None).cast("decimal(19,4)").alias("member_arrears"),
-                     F.lit(None).cast("decimal(19,4)").alias("member_advance"),
-                     F.lit(None).cast("long").alias("previous_fund_id"),
-                     F.lit(None).cast("string").alias("termination_code")))
-    rows = present.select(
-        *keep, "rundate",
-        F.when(F.col("_prev").isNotNull() & (F.col("_prev") == month_before), "A")
-         .otherwise("J").alias("status"),
+    common = [F.col(c).alias(c) for c in ["population", "membership_id", "cover_type", "cover_state",
+                                           "hosp_product_id", "extras_product_id", "ambuln_product_id",
+                                           "join_date"]]
+    present = F.struct(
+        *common, F.col("rundate").alias("rundate"),
+        F.when(F.col("_prev") == month_before, "A").otherwise("J").alias("status"),
         F.coalesce("branch_description", "_prev_branch").alias("branch_description"),
         F.coalesce("sales_channel_description", "_prev_channel").alias("sales_channel_description"),
-        "member_arrears", "member_advance", "previous_fund_id", "termination_code")
-    out = rows.unionByName(terms).withColumn("cover_class", cover_class())
+        F.col("member_arrears").alias("member_arrears"), F.col("member_advance").alias("member_advance"),
+        F.col("previous_fund_id").alias("previous_fund_id"), F.col("termination_code").alias("termination_code"))
+    ends = (F.col("_next").isNull() | (F.col("_next") != month_after)) & (F.col("rundate") < last_rundate)
+    term = F.when(ends, F.struct(
+        *common, month_after.alias("rundate"), F.lit("T").alias("status"),
+        F.col("branch_description").alias("branch_description"),
+        F.col("sales_channel_description").alias("sales_channel_description"),
+        F.lit(None).cast("decimal(19,4)").alias("member_arrears"),
+        F.lit(None).cast("decimal(19,4)").alias("member_advance"),
+        F.lit(None).cast("long").alias("previous_fund_id"),
+        F.lit(None).cast("string").alias("termination_code")))
+    out = (x.select(F.explode(F.array(present, term)).alias("r")).where(F.col("r").isNotNull())
+            .select("r.*").withColumn("cover_class", cover_class()))
     return out.select(*STATUS_COLUMNS, "join_date", "previous_fund_id", "termination_code")
 
 
 def membership_status_load(spark: SparkSession, root: str) -> DataFrame:
     """The published monthly status table."""
-    status = membership_status(S.snapshots(spark, root), S.products(spark, root))
+    status = membership_status(status_source(spark, root), S.products(spark, root),
+                               last_member_rundate(spark, root))
     return status.select(*STATUS_COLUMNS)
 
 
@@ -117,7 +151,8 @@ def write_membership_status(status: DataFrame, path: str) -> sinks.LoadReport:
 
 
 def _status(spark: SparkSession, root: str) -> DataFrame:
-    return membership_status(S.snapshots(spark, root), S.products(spark, root))
+    return membership_status(status_source(spark, root), S.products(spark, root),
+                             last_member_rundate(spark, root))
 
 
 def policies_by_product(spark: SparkSession, root: str) -> DataFrame:
@@ -164,10 +199,9 @@ def monthly_terminations(spark: SparkSession, root: str) -> DataFrame:
     in the same month as the T row (usually absent, so NULL), as the source
     report does.  Tenure counts calendar-year boundaries since joining.
     """
-    snaps = S.snapshots(spark, root)
-    t = (membership_status(snaps, S.products(spark, root)).where(F.col("status") == "T")
+    t = (_status(spark, root).where(F.col("status") == "T")
          .select("membership_id", "rundate", "join_date"))
-    src = snaps.select("membership_id", "rundate", "termination_code", "previous_fund_id").distinct()
+    src = S.snapshots(spark, root, ["membership_id", "rundate", "termination_code", "previous_fund_id"])
     years = D.year_boundaries("join_date", "rundate")
     tb = band(years, TENURE_BANDS, top="L21+", null_label="NA")
     return (t.join(src, ["membership_id", "rundate"], "left")
