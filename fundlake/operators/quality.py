@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,3 +131,63 @@ def profile(df: DataFrame, table: str) -> DataFrame:
         base = base.withColumn("distinct_values", F.lit(None).cast("long"))
     return base.select(F.lit(table).alias("table_name"), "column_name", "data_type", "rows", "nulls", "blanks",
                        F.col("distinct_values").cast("long"))
+
+
+# Schema drift and source change stamps ------------------------------------------
+
+SCHEMA_COLUMNS = "table_name string, column_name string, data_type string, is_nullable boolean"
+DRIFT_COLUMNS = ("table_name string, column_name string, change_type string, old_value string, "
+                 "new_value string, detected_date date")
+
+
+def schema_rows(df: DataFrame, table: str) -> list[tuple]:
+    """The columns of ``df`` as (table, column, type, nullable) tuples - schema
+    metadata only, never data."""
+    return [(table, f.name, f.dataType.simpleString(), bool(f.nullable)) for f in df.schema.fields]
+
+
+def schema_drift(history: DataFrame, current: DataFrame, logged: DataFrame, as_of: Column) -> DataFrame:
+    """New drift findings of ``current`` against each column's latest earlier snapshot.
+
+    ``history`` holds schema snapshots with ``check_date``; only dates before
+    ``as_of`` count, so a rerun on the same day compares with the same past.
+    ADDED is reported only for tables seen before; REMOVED and TYPE_CHANGED
+    for columns seen before.  A kind already in ``logged`` for that column is
+    not reported again.
+    """
+    w = Window.partitionBy("table_name", "column_name").orderBy(F.col("check_date").desc())
+    prev = (history.where(F.col("check_date") < as_of)
+                   .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                   .select("table_name", "column_name", F.col("data_type").alias("_old")))
+    cur = current.select("table_name", "column_name", F.col("data_type").alias("_new"))
+    known = prev.select("table_name").distinct()
+    both = prev.join(cur, ["table_name", "column_name"], "full")
+    change = (F.when(F.col("_old").isNull(), F.lit("ADDED"))
+               .when(F.col("_new").isNull(), F.lit("REMOVED"))
+               .when(F.col("_old") != F.col("_new"), F.lit("TYPE_CHANGED")))
+    found = both.withColumn("change_type", change).where(F.col("change_type").isNotNull())
+    added_known = found.where(F.col("change_type") != "ADDED").unionByName(
+        found.where(F.col("change_type") == "ADDED").join(known, "table_name", "left_semi"))
+    fresh = added_known.join(logged.select("table_name", "column_name", "change_type"),
+                             ["table_name", "column_name", "change_type"], "left_anti")
+    return fresh.select("table_name", "column_name", "change_type", F.col("_old").alias("old_value"),
+                        F.col("_new").alias("new_value"), as_of.alias("detected_date"))
+
+
+def source_changes(current: DataFrame, baseline: DataFrame | None) -> DataFrame:
+    """Compare (source, modified) stamps with a stored baseline.
+
+    ``status`` is ``seeded`` on the first run (no baseline), else ``new`` (no
+    baseline entry), ``changed`` (stamp differs) or ``unchanged``; ``changed``
+    is the flag to act on and is false on a seeding run.
+    """
+    if baseline is None:
+        return current.select("source", "modified", F.lit(None).cast("timestamp").alias("baseline_modified"),
+                              F.lit("seeded").alias("status"), F.lit(False).alias("changed"))
+    b = baseline.select("source", F.col("modified").alias("baseline_modified"))
+    x = current.join(b, "source", "left")
+    status = (F.when(F.col("baseline_modified").isNull(), F.lit("new"))
+               .when(F.col("baseline_modified") != F.col("modified"), F.lit("changed"))
+               .otherwise(F.lit("unchanged")))
+    return x.select("source", "modified", "baseline_modified", status.alias("status"),
+                    status.isin("new", "changed").alias("changed"))

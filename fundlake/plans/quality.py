@@ -5,6 +5,8 @@
 * ``snapshot_reconciliation`` - the two latest snapshot months compared by membership.
 * ``volume_log``              - rows per table and day, logged per check date.
 * ``typed_snapshot_landing``  - typed, trimmed, validated snapshot rows; bad rows quarantined.
+* ``schema_drift_log``        - added, removed and retyped columns against the schema history.
+* ``source_change_check``     - sources whose modified stamp moved since the stored baseline.
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators.quality import check_key, compare_tables, profile
+from fundlake.operators.quality import (DRIFT_COLUMNS, SCHEMA_COLUMNS, check_key, compare_tables, profile,
+                                        schema_drift, schema_rows, source_changes)
+from fundlake.session import scratch_dir
 from fundlake.sources import sinks
 from fundlake.sources import tables as S
 
@@ -132,3 +136,89 @@ def land_snapshots(spark: SparkSession, root: str, target: str, quarantine: str)
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_date").parquet(quarantine))
     return sinks.replace_partitions(typed_snapshot_landing(spark, root), target, "rundate")
+
+
+# Schema drift ------------------------------------------------------------------------
+
+# Tables whose schemas are watched, and how many distinct check days of schema
+# snapshots are kept.
+DRIFT_TABLES = ["member_snapshot", "claim_line"]
+SCHEMA_DAYS_KEPT = 5
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if sinks.path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def _rewrite(df: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the table at ``path`` with ``df`` (which may read ``path``): staged first."""
+    spark = df.sparkSession
+    stage = scratch_dir(spark, "rewrite")
+    df.write.mode("overwrite").partitionBy(partition_by).parquet(stage)
+    (spark.read.schema(df.schema).parquet(stage).write.mode("overwrite")
+          .option("partitionOverwriteMode", "static")
+          .partitionBy(partition_by).parquet(path))
+
+
+def log_schema_drift(frames: dict[str, DataFrame], log_path: str, as_of: dt.date | str,
+                     keep_days: int = SCHEMA_DAYS_KEPT) -> DataFrame:
+    """Check the schemas of ``frames`` (table name -> DataFrame) against the history
+    under ``log_path`` and return the whole drift log.
+
+    A rerun on the same day first drops that day's findings and snapshot, so
+    it reports the same findings once.  The snapshot of ``as_of`` is then
+    stored and only the ``keep_days`` most recent check days are kept.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    day = F.lit(str(as_of)).cast("date")
+    hist_path, drift_path = f"{log_path.rstrip('/')}/schema_snapshot", f"{log_path.rstrip('/')}/schema_drift"
+    history = _read_or_empty(spark, hist_path, SCHEMA_COLUMNS + ", check_date date")
+    logged = _read_or_empty(spark, drift_path, DRIFT_COLUMNS).where(F.col("detected_date") != day)
+    rows = [r for t, df in frames.items() for r in schema_rows(df, t)]
+    current = spark.createDataFrame(rows, SCHEMA_COLUMNS)
+    found = schema_drift(history.where(F.col("check_date") != day), current, logged, day)
+    _rewrite(logged.unionByName(found), drift_path, "detected_date")
+    snaps = history.where(F.col("check_date") != day).unionByName(current.withColumn("check_date", day))
+    kept, _ = sinks.retain_latest(snaps, "check_date", keep_days)
+    _rewrite(kept, hist_path, "check_date")
+    return spark.read.schema(DRIFT_COLUMNS).parquet(drift_path)
+
+
+def schema_drift_log(spark: SparkSession, root: str, log_path: str | None = None,
+                     as_of: dt.date | str | None = None) -> DataFrame:
+    """Schema drift of the watched landed tables; ``log_path`` defaults to a fresh
+    folder (a first run only records the snapshot)."""
+    frames = {t: S.read_table(spark, root, t) for t in DRIFT_TABLES}
+    return log_schema_drift(frames, log_path or scratch_dir(spark, "schema-log"), as_of or dt.date.today())
+
+
+# Source change stamps ------------------------------------------------------------------
+
+def source_stamps(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(source, modified) of every file under ``paths``, from a file listing -
+    the binary-file source with its content column pruned reads no data."""
+    frames = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+              .select(F.col("path").alias("source"), F.col("modificationTime").alias("modified"))
+              for p in paths]
+    return _union(frames)
+
+
+def check_sources(spark: SparkSession, paths: list[str], baseline_path: str) -> DataFrame:
+    """Flag sources changed since the baseline, then make the current stamps the baseline."""
+    current = source_stamps(spark, paths)
+    baseline = spark.read.parquet(baseline_path) if sinks.path_exists(spark, baseline_path) else None
+    result_path = scratch_dir(spark, "source-check")
+    source_changes(current, baseline).write.parquet(result_path)
+    stage = scratch_dir(spark, "source-baseline")
+    current.write.parquet(stage)
+    spark.read.parquet(stage).write.mode("overwrite").parquet(baseline_path)
+    return spark.read.parquet(result_path)
+
+
+def source_change_check(spark: SparkSession, root: str, baseline_path: str | None = None) -> DataFrame:
+    """Change stamps of the landed snapshot files against a stored baseline; the
+    default baseline is a fresh folder, so that run seeds it."""
+    return check_sources(spark, [S.table_path(root, "member_snapshot")],
+                         baseline_path or scratch_dir(spark, "source-baseline"))
