@@ -360,3 +360,47 @@ def provider_member_counts_approx(spark: SparkSession, root: str, rsd: float = 0
                                              "provider_number_id"]).where(F.col("provider_number_id").isNotNull())
     return lines.groupBy("provider_number_id", D.month_start("service_date").alias("service_month")).agg(
         F.approx_count_distinct("membership_id", rsd).alias("members"), F.count(F.lit(1)).alias("lines"))
+
+
+# Extras utilisation ----------------------------------------------------------------
+
+def extras_members_at_year_end(spark: SparkSession, root: str) -> DataFrame:
+    """People on active memberships with extras cover at each calendar year end.
+
+    A January rundate describes December, so it stands for the year that has
+    just ended; the latest rundate stands for the year to date.  The person
+    must not have left the membership by the rundate.
+    """
+    s = S.snapshots(spark, root, ["membership_id", "rundate", "memship_status", "cover_type",
+                                  "extras_product_id"])
+    last = s.select(F.max("rundate")).scalar()
+    ends = s.where((F.col("memship_status") == "A")
+                   & (F.coalesce(F.col("extras_product_id"), F.lit(0)) != 0)
+                   & ((F.month("rundate") == 1) | (F.col("rundate") == F.lit(last))))
+    ends = ends.withColumn("year", F.year(F.date_sub(F.to_date("rundate"), 1)))
+    pm = S.person_memberships(spark, root).select("membership_id", "person_id", "relationship",
+                                                  "termination_date")
+    x = ends.join(pm, "membership_id")
+    x = x.where(F.col("termination_date").isNull() | (F.col("termination_date") > F.col("rundate")))
+    return x.select("year", "rundate", "membership_id", "person_id", "relationship", "cover_type",
+                    "extras_product_id").distinct()
+
+
+def member_extras_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Extras members at each year end with their distinct paid extras visit dates in that year.
+
+    Visits are distinct (person, service day) of paid extras lines, counted
+    per membership, person and service year in one aggregate (repeats
+    collapse before the shuffle) and left-joined on; no visit counts 0.
+    """
+    members = extras_members_at_year_end(spark, root)
+    lines = S.paid_claim_lines(spark, root, ["membership_id", "person_id", "claim_type", "service_date"])
+    visits = (lines.where(F.col("claim_type") == "A")
+                   .select("membership_id", "person_id", F.to_date("service_date").alias("visit_day"))
+                   .distinct()
+                   .groupBy("membership_id", "person_id", F.year("visit_day").alias("year"))
+                   .agg(F.count(F.lit(1)).alias("visits")))
+    out = members.join(visits, ["membership_id", "person_id", "year"], "left")
+    return out.select("year", F.to_date("rundate").alias("rundate"), "membership_id", "person_id",
+                      "relationship", "cover_type", "extras_product_id",
+                      F.coalesce(F.col("visits"), F.lit(0)).cast("long").alias("visits"))
