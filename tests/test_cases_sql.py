@@ -6,7 +6,8 @@ from fundlake.plans.sql import sql_text
 from tests.compare import assert_same
 
 NAMES = ["categorise_activities", "case_cost_totals", "weekly_case_effort", "case_milestones",
-         "outcome_training_cohort", "remaining_duration_target", "case_feature_matrix"]
+         "outcome_training_cohort", "remaining_duration_target", "case_feature_matrix", "closure_outcomes",
+         "primary_service"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -30,3 +31,17 @@ def test_folds_are_balanced_per_label_and_stable(spark):
         assert len(counts) == 10 and max(counts) - min(counts) <= 1
     b = K.assign_folds(df, "claim_no", "label", k=10, seed=3)
     assert sorted(a.select("claim_no", "fold").collect()) == sorted(b.select("claim_no", "fold").collect())
+
+
+def test_referrals_by_month_fill_every_month(spark, odd):
+    prim = K.primary_service(spark, odd).toPandas()
+    got = {(r.month, r.case_class): r.referrals for r in K.service_referrals_by_month(spark, odd).collect()}
+    months = prim["referral_date"].dropna().dt.to_period("M")
+    span = {p.to_timestamp().date() for p in
+            __import__("pandas").period_range(months.min(), months.max(), freq="M")}
+    assert {m for m, _ in got} == span
+    assert {c for _, c in got} == set(K.SERVICE_CLASSES)
+    want = prim.dropna(subset=["referral_date"]).assign(
+        month=lambda d: d["referral_date"].dt.to_period("M").dt.to_timestamp().dt.date
+    ).groupby(["month", "case_class"]).size().to_dict()
+    assert all(got[k] == want.get(k, 0) for k in got)
