@@ -60,13 +60,15 @@ SOURCE_COLUMNS = ["membership_id", "rundate", "join_date", "cover_type", "cover_
 def status_source(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot rows for the status table: needed columns, trimmed, one row per key.
 
-    The rows are hash-partitioned by membership once; deduplication by
-    (membership, rundate) and the status window both reuse that partitioning,
-    so the job shuffles the snapshot a single time.  Rows equal in the key are
-    copies, so keeping one per key equals removing exact repeats.
+    Deduplication by (membership, rundate) runs as a partial aggregate in
+    the map tasks before any shuffle, so repeated copies - even a third of the
+    table for one membership - collapse where they are read and never land
+    in a single task; the status window then shuffles only distinct rows.
+    Rows equal in the key are copies, so keeping one per key equals removing
+    exact repeats.
     """
     raw = S.trim_text(S.read_table(spark, root, "member_snapshot", SOURCE_COLUMNS))
-    return raw.repartition("membership_id").dropDuplicates(["membership_id", "rundate"])
+    return raw.dropDuplicates(["membership_id", "rundate"])
 
 
 def last_member_rundate(spark: SparkSession, root: str):

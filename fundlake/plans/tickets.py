@@ -6,11 +6,11 @@ change).  A change lasts until the issue's next change, or until ``as_of``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import format_duration, seconds_between
-from fundlake.operators.windows import top_per_key
+from fundlake.operators.windows import positions_within_key, top_per_key
 
 
 def time_in_status(changes: DataFrame, as_of=None) -> DataFrame:
@@ -18,17 +18,15 @@ def time_in_status(changes: DataFrame, as_of=None) -> DataFrame:
 
     ``as_of`` defaults to the latest change.  Repeated change ids count once
     (the earliest); changes without an issue or a time cannot be placed and
-    are left out.  Each issue's changes are ordered in one window keyed by
-    issue.
+    are left out.  Positions within an issue come from global sequence
+    numbers rather than a window per issue, so an issue with a very long
+    history is spread over many tasks.
     """
     c = changes.where(F.col("issue_id").isNotNull() & F.col("ts").isNotNull())
     c = top_per_key(c, ["event_id"], [F.col("ts"), F.col("issue_id"), F.col("status").asc_nulls_last()])
     end = changes.select(F.max("ts")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
-    w = Window.partitionBy("issue_id").orderBy("ts", "event_id")
-    wr = Window.partitionBy("issue_id").orderBy(F.col("ts").desc(), F.col("event_id").desc())
-    x = (c.withColumn("ends", F.coalesce(F.lead("ts").over(w), end))
-          .withColumn("idx", F.row_number().over(w).cast("int"))
-          .withColumn("rev_idx", F.row_number().over(wr).cast("int"))
+    x = (positions_within_key(c, ["issue_id"], ["ts", "event_id"], "ts")
+          .withColumn("ends", F.coalesce(F.col("next_value"), end))
           .withColumn("duration_s", seconds_between("ts", "ends")))
     return x.select("issue_id", "event_id", "status", F.col("ts").alias("starts"), "ends", "duration_s",
                     "idx", "rev_idx", format_duration("duration_s").alias("duration_text"))
