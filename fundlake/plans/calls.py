@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.operators.windows import top_per_key
+from fundlake.operators.windows import nulls_last, top_per_key
 
 DETAIL_COLUMNS = ["recording_id", "agent_id", "media", "start_ts", "stop_ts", "duration_s"]
 
@@ -20,8 +20,7 @@ def call_detail(recordings: DataFrame, years: int = 5) -> DataFrame:
     The window ends at the latest recording start.
     """
     one = top_per_key(recordings, ["recording_id"],
-                      [F.col("start_ts").asc_nulls_last(), F.col("agent_id").asc_nulls_last(),
-                       F.col("duration_s").asc_nulls_last()])
+                      [*nulls_last("start_ts"), *nulls_last("agent_id"), *nulls_last("duration_s")])
     as_of = recordings.select(F.max("start_ts")).scalar()
     return (one.where(F.col("duration_s").isNotNull() & (F.col("duration_s") > 0)
                       & (F.col("start_ts") >= as_of - F.expr(f"INTERVAL {int(years)} YEARS")))

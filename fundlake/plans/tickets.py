@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import format_duration, seconds_between
-from fundlake.operators.windows import positions_within_key, top_per_key
+from fundlake.operators.windows import nulls_last, positions_within_key, top_per_key
 
 
 def time_in_status(changes: DataFrame, as_of=None) -> DataFrame:
@@ -23,7 +23,7 @@ def time_in_status(changes: DataFrame, as_of=None) -> DataFrame:
     history is spread over many tasks.
     """
     c = changes.where(F.col("issue_id").isNotNull() & F.col("ts").isNotNull())
-    c = top_per_key(c, ["event_id"], [F.col("ts"), F.col("issue_id"), F.col("status").asc_nulls_last()])
+    c = top_per_key(c, ["event_id"], [F.col("ts"), F.col("issue_id"), *nulls_last("status")])
     end = changes.select(F.max("ts")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
     x = (positions_within_key(c, ["issue_id"], ["ts", "event_id"], "ts")
           .withColumn("ends", F.coalesce(F.col("next_value"), end))
