@@ -55,3 +55,28 @@ def mask_account(c: Column, start: int = 4, length: int = 8, mask: str = "#####"
 def initial_and_surname(first: Column, last: Column) -> Column:
     """``'J. Smith'`` from a first name and a surname (both trimmed)."""
     return F.concat(F.substring(F.trim(first), 1, 1), F.lit(". "), F.trim(last))
+
+
+def first_non_blank(*cols: Column) -> Column:
+    """The first value that is neither NULL nor blank after trimming (trimmed)."""
+    def nb(c: Column) -> Column:
+        t = F.trim(c)
+        return F.when(t != "", t)
+    return F.coalesce(*[nb(c) for c in cols])
+
+
+def join_selected(cols: Sequence[Column], sep: str = ", ") -> Column:
+    """Multi-select answers spread over columns joined into one text, blanks skipped."""
+    return F.concat_ws(sep, *[F.when(F.trim(c) != "", F.trim(c)) for c in cols])
+
+
+def json_field(c: Column, path: str) -> Column:
+    """A field of a JSON text by ``$.a.b`` path (NULL when absent or not JSON)."""
+    return F.get_json_object(c, path)
+
+
+def word_tokens(c: Column) -> Column:
+    """Lower-case words separated by single spaces and padded with one space on
+    each side, so a whole-word test is a plain substring test."""
+    words = F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " "))
+    return F.concat(F.lit(" "), words, F.lit(" "))
