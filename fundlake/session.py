@@ -47,3 +47,26 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store prefix) before running this job")
     return f"{base.rstrip('/')}/fundlake/{purpose}/{uuid.uuid4().hex}"
+
+
+def scale_settings(input_bytes: int, executor_cores: int, executors: int,
+                   partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that keep tasks near ``partition_bytes`` at a given input size.
+
+    Scan splits are capped at ``partition_bytes``; the initial shuffle
+    partition count covers the input at that size and is at least twice the
+    cluster's task slots (AQE then coalesces small partitions and splits
+    skewed ones at run time).  For 100 TB on 1,000 executors of 8 cores this
+    gives about 400,000 shuffle partitions of 256 MB.
+    """
+    slots = max(1, executor_cores * executors)
+    shuffle = max(2 * slots, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
