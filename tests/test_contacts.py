@@ -29,3 +29,21 @@ def test_channel_rules_and_one_row_per_member(spark):
         3: ("cy@example.org", "No", "Email", "No Mobile", "Post"),   # asked not to be contacted
         4: ("ed@example.org", None, "Email", "No Mobile", "Email"),  # non-person account ignored
     }
+
+
+def test_latest_promotion_keeps_ties_and_highest_membership(spark):
+    from fundlake.plans.promotions import latest_promotion
+
+    d = dt.datetime
+    refs = spark.createDataFrame([
+        (1, d(2024, 1, 1), 10, 5, "op1"), (1, d(2024, 3, 1), 11, 5, "op2"), (1, d(2024, 3, 1), 12, 6, None),
+        (2, d(2024, 2, 1), 10, None, "op1"), (2, d(2030, 1, 1), 12, 6, "op1"), (3, d(2024, 1, 1), 99, 5, "op1"),
+    ], "person_id long, status_date timestamp, promotion_id long, sales_channel_id long, operator string")
+    promos = spark.createDataFrame([(10, "JOIN24"), (11, "SAVERS24"), (12, "SKIP24")], "promotion_id long, description string")
+    chans = spark.createDataFrame([(5, "Online"), (6, "Branch")], "sales_channel_id long, description string")
+    ops = spark.createDataFrame([("op1", "Al", "Ox"), ("op2", "Bea", "Yu")], "oper_name string, first_name string, surname string")
+    pm = spark.createDataFrame([(1, 100, 1), (1, 200, 2), (2, 300, 1)], "person_id long, membership_id long, relationship int")
+    got = sorted((r.person_id, r.membership_id, r.promotion_description, r.sales_channel_description, r.first_name,
+                  r.relationship) for r in latest_promotion(refs, promos, chans, ops, pm, "2025-01-01").collect())
+    assert got == [(1, 200, "SAVERS24", "Online", "Bea", 2), (1, 200, "SKIP24", "Branch", None, 2),
+                   (2, 300, "JOIN24", None, "Al", 1), (3, None, None, "Online", "Al", None)]
