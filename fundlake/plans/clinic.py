@@ -1,4 +1,4 @@
-"""Clinic patient activity: return visits.
+"""Clinic activity: patient return visits and chair utilisation.
 
 Input visits carry ``patient_id, visit_date`` (attended visits).
 """
@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.functions import dates as D
+
 
 def patient_retention(visits: DataFrame, low: int = 1, high: int = 365) -> DataFrame:
     """Days from each attended visit to the patient's next; returned when ``low``..``high``."""
@@ -17,3 +19,33 @@ def patient_retention(visits: DataFrame, low: int = 1, high: int = 365) -> DataF
     gap = F.datediff("next_visit", "visit_date")
     return x.select("patient_id", "visit_date", "next_visit", gap.cast("int").alias("gap_days"),
                     F.coalesce(gap.between(low, high), F.lit(False)).alias("returned"))
+
+
+# Chair utilisation -------------------------------------------------------------------
+
+CHAIRS = 5
+
+
+def chair_utilisation(appointments: DataFrame, chairs: int = CHAIRS) -> DataFrame:
+    """Attended minutes per day and practitioner, laid out on numbered chairs.
+
+    ``appointments`` carry ``appt_date, practitioner, duration_min,
+    attended_flag`` (``Y`` = attended).  Practitioners with attended minutes
+    on a day take chairs 1, 2, ... in name order; every day with any
+    appointment shows all ``chairs`` chairs (empty ones with NULL
+    practitioner), and a practitioner beyond the last chair is not shown.
+    Numbering is a window per day (bounded by the practitioners working that
+    day); the chair spine is an explode of ``chairs`` numbers per day.
+    """
+    a = appointments.withColumn("practitioner", F.upper(F.trim("practitioner"))) \
+                    .withColumn("date", F.to_date("appt_date"))
+    minutes = (a.where(F.col("attended_flag") == "Y").groupBy("date", "practitioner")
+                .agg(F.sum("duration_min").alias("duration_min")))
+    w = Window.partitionBy("date").orderBy(F.col("practitioner").asc_nulls_last())
+    ranked = minutes.withColumn("chair_id", F.row_number().over(w))
+    days = a.select("date").where(F.col("date").isNotNull()).distinct()
+    spine = days.select("date", F.explode(F.sequence(F.lit(1), F.lit(chairs))).alias("chair_id"))
+    out = spine.join(ranked, ["date", "chair_id"], "left")
+    return out.select("date", "chair_id", "practitioner", "duration_min",
+                      D.fiscal_year("date").alias("fin_year"), D.fiscal_period("date").alias("fin_period"),
+                      D.week_ending("date", "Sun").alias("week_ending"))
