@@ -50,3 +50,21 @@ def test_agent_audit_replaces_its_month(spark):
     N.write_agent_audit(N.agent_audit(groups, "2024-05-01"), path, "2024-05-01")
     back = spark.read.parquet(path)
     assert back.count() == 2
+
+
+def test_rebate_held_by_non_primary_person(spark):
+    from fundlake.plans.rebates import active_memberships, rebate_line_check
+
+    snaps = spark.createDataFrame([(1, ts(2024, 5, 1), "A"), (1, ts(2024, 6, 1), "A "), (2, ts(2024, 6, 1), "T"),
+                                   (3, ts(2024, 6, 1), "A")], "membership_id long, rundate timestamp, memship_status string")
+    active = active_memberships(snaps)
+    rebates = spark.createDataFrame([(1, 12, 2, "Y"), (2, 22, 2, "Y"), (3, 31, 1, "N")],
+                                    "membership_id long, person_id long, in_rebate long, rebate_form_flag string")
+    pm = spark.createDataFrame([(11, 1, 1, "A"), (12, 1, 2, "A"), (21, 2, 1, "A"), (22, 2, 2, "A"), (31, 3, 1, "A")],
+                               "person_id long, membership_id long, relationship int, status_flag string")
+    # Made-up names for the test.
+    people = spark.createDataFrame([(11, "Ann", "Lee"), (12, "Bo", "Lee"), (21, "Cy", "Ng"), (22, "Di", "Ng"),
+                                    (31, "Ed", "Oh")], "person_id long, first_name string, surname string")
+    codes = spark.createDataFrame([(2, "Tier 1")], "in_rebate long, description string")
+    got = [tuple(r) for r in rebate_line_check(active, rebates, pm, people, codes).collect()]
+    assert got == [(1, "A", 12, 2, "A", 11, "Ann Lee", 2, "Tier 1", "Y", "Bo Lee")]
