@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fundlake.functions import dates as D
 from fundlake.functions.rules import band, contains_any, recode
 from fundlake.operators.joins import asof_version_join, bounded_broadcast, versions_with_products
+from fundlake.operators.windows import distinct_by_key
 from fundlake.sources import sinks
 from fundlake.sources import tables as S
 
@@ -60,15 +61,14 @@ SOURCE_COLUMNS = ["membership_id", "rundate", "join_date", "cover_type", "cover_
 def status_source(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot rows for the status table: needed columns, trimmed, one row per key.
 
-    Deduplication by (membership, rundate) runs as a partial aggregate in
-    the map tasks before any shuffle, so repeated copies - even a third of the
-    table for one membership - collapse where they are read and never land
-    in a single task; the status window then shuffles only distinct rows.
-    Rows equal in the key are copies, so keeping one per key equals removing
-    exact repeats.
+    Repeats are removed per membership with a map-side partial aggregate, so
+    copies - even a third of the table for one membership - collapse where
+    they are read; the one shuffle partitions the distinct rows by
+    membership, which the status window then reuses.  Rows equal in the key
+    are copies, so keeping one per key equals removing exact repeats.
     """
     raw = S.trim_text(S.read_table(spark, root, "member_snapshot", SOURCE_COLUMNS))
-    return raw.dropDuplicates(["membership_id", "rundate"])
+    return distinct_by_key(raw, "membership_id", ["membership_id", "rundate"])
 
 
 def last_member_rundate(spark: SparkSession, root: str):
