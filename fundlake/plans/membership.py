@@ -533,12 +533,16 @@ def membership_reporting(spark: SparkSession, root: str) -> DataFrame:
     ever held a visitor hospital product without extras are left out.
 
     Status, history and exclusions are all keyed by membership and joined on
-    it; products and run months are small, size-checked broadcasts.
+    it; products and run months are small, size-checked broadcasts.  Status
+    run months are snapshot rundates or the month after one, so their count
+    is bounded from a one-column scan of the snapshot, not by computing the
+    status rows twice.
     """
     src = status_source(spark, root)
     prods = S.products(spark, root)
     status = membership_status(src, prods, last_member_rundate(spark, root))
-    status = status.join(visitor_only_members(src, prods), "membership_id", "left_anti")
+    held = S.read_table(spark, root, "member_snapshot", ["membership_id", "hosp_product_id", "extras_product_id"])
+    status = status.join(visitor_only_members(held, prods), "membership_id", "left_anti")
 
     hist = (S.trim_text(S.read_table(spark, root, "member_snapshot",
                                      ["membership_id", "rundate", "memship_status", "termination_code",
@@ -555,9 +559,11 @@ def membership_reporting(spark: SparkSession, root: str) -> DataFrame:
                          .alias("transferred_fund_id")))
     x = status.join(hist, ["membership_id", "rundate"], "left")
 
-    months = status.select("rundate").distinct()
-    months = bounded_broadcast(months.withColumn(
-        "run_month_num", F.row_number().over(Window.orderBy("rundate")).cast("int")), 1_000)
+    months = status.select("rundate").distinct().withColumn(
+        "run_month_num", F.row_number().over(Window.orderBy("rundate")).cast("int"))
+    snapshot_months = S.read_table(spark, root, "member_snapshot", ["rundate"]).distinct().count()
+    if 2 * snapshot_months <= 10_000:
+        months = F.broadcast(months)
 
     cls = F.when(F.col("population") == "overseas", F.lit("OS")).otherwise(F.col("cover_class"))
     code = F.col("_hist_code")
