@@ -94,7 +94,9 @@ def merge_into_buckets(batch: DataFrame, path: str, keys: Sequence[str], order:
         current = (spark.read.parquet(path).where(F.col("key_bucket").isin(touched))
                    .select(*tagged.columns))
         merged = current.unionByName(tagged)
-    winners = latest_per_key(merged, list(keys) + ["key_bucket"], order)
+    # Copies collapse in the partial aggregate before its shuffle; the small
+    # winner set is then gathered by bucket so each bucket is one file.
+    winners = latest_per_key(merged, list(keys) + ["key_bucket"], order).repartition("key_bucket")
     stage = scratch_dir(spark, "claim-merge")
     winners.write.mode("overwrite").partitionBy("key_bucket").parquet(stage)
     (spark.read.parquet(stage).write.mode("overwrite")
