@@ -195,18 +195,30 @@ def risk_equalisation(spark: SparkSession, root: str, months: int = 13) -> DataF
 
     Units come from the ``months`` latest rundates; deficit is summed by
     service month and the state of the cover in force at service.  The month
-    before a rundate is the month it describes.
+    before a rundate is the month it describes.  The latest rundates are read
+    first (a one-column aggregate of at most ``months`` rows), so both the
+    snapshot and the claim-line scans are bounded by literal dates that
+    reach the Parquet reader: only the claim lines of those months are read.
     """
+    picked = [r[0] for r in S.read_table(spark, root, "member_snapshot", ["rundate"]).distinct()
+              .orderBy(F.col("rundate").desc()).limit(months).collect()]
+    if not picked:
+        picked = [dt.datetime(1900, 1, 1)]
     s = S.snapshots(spark, root, ["membership_id", "rundate", "memship_status", "hosp_product_id",
-                                  "cover_type", "cover_state"])
-    dates = s.select("rundate").distinct().orderBy(F.col("rundate").desc()).limit(months)
+                                  "cover_type", "cover_state"]).where(F.col("rundate").isin(*picked))
+    dates = spark.createDataFrame([(d,) for d in picked], "rundate timestamp_ntz")
+    # Service months described by the picked rundates: from the month before the
+    # first one up to (not including) the month of the last one.
+    first_month = (dt.datetime(min(picked).year, min(picked).month, 1) - dt.timedelta(days=1)).replace(day=1)
+    end_month = dt.datetime(max(picked).year, max(picked).month, 1)
     units = (s.join(F.broadcast(dates), "rundate", "left_semi")
               .where((F.col("memship_status") == "A") & (F.col("hosp_product_id") > 0))
               .groupBy("rundate", F.upper(F.trim("cover_state")).alias("cover_state"))
               .agg(F.sum(F.when(F.col("cover_type").isin("C", "F", "E"), 2).otherwise(1)).cast("long")
                     .alias("hospital_units"))
               .withColumn("service_month", F.add_months(F.to_date("rundate"), -1)))
-    deficit = (paid_line_facts(spark, root).groupBy("service_month", F.col("state").alias("cover_state"))
+    deficit = (paid_line_facts(spark, root, start=first_month, end=end_month)
+               .groupBy("service_month", F.col("state").alias("cover_state"))
                .agg(F.sum("line_deficit").cast("decimal(29,4)").alias("gross_deficit")))
     return units.join(deficit, ["service_month", "cover_state"], "inner").select(
         "rundate", "cover_state", "hospital_units", "gross_deficit")
