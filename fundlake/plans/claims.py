@@ -249,13 +249,15 @@ def declined_claims(spark: SparkSession, root: str) -> DataFrame:
     """Terminal (R or C) lines of the last 24 months with a decline code on an item.
 
     Optical items whose number starts with 6 are left out.  The cover version
-    in force at service is attached when there is one.
+    in force at service is attached when there is one.  The latest status
+    date is read first, so the 24-month bound is a literal that reaches the
+    Parquet scan.
     """
+    as_of = S.read_table(spark, root, "claim_line", ["status_date"]).agg(F.max("status_date")).first()[0]
+    cut = F.lit(as_of).cast("timestamp_ntz") - F.expr("INTERVAL 24 MONTHS")
     lines = S.claim_lines(spark, root, ["claim_id", "claim_line_id", "membership_id", "claim_line_status_type",
-                                        "service_date", "status_date"])
-    as_of = S.read_table(spark, root, "claim_line", ["status_date"]).select(F.max("status_date")).scalar()
-    recent = lines.where(F.col("claim_line_status_type").isin("R", "C")
-                         & (F.col("status_date") >= as_of - F.expr("INTERVAL 24 MONTHS")))
+                                        "service_date", "status_date"]).where(F.col("status_date") >= cut)
+    recent = lines.where(F.col("claim_line_status_type").isin("R", "C"))
     items = S.claim_items(spark, root).where(
         F.col("assessing_code_type").isNotNull() & (F.col("assessing_code_type") != 0)
         & ~(F.col("item_number").startswith("6") & (F.col("service_type") == "OPT")))
