@@ -313,8 +313,8 @@ def member_age_tenure(spark: SparkSession, root: str) -> DataFrame:
                      D.completed_years("join_date", asat, "month_day").alias("tenure_years")))
 
 
-def _latest_rundate(snaps: DataFrame):
-    return snaps.select(F.max("rundate")).scalar()
+def _latest_rundate(spark: SparkSession, root: str) -> Column:
+    return S.latest_literal(spark, root, "member_snapshot", "rundate")
 
 
 def new_members(spark: SparkSession, root: str, baseline=None) -> DataFrame:
@@ -325,7 +325,7 @@ def new_members(spark: SparkSession, root: str, baseline=None) -> DataFrame:
     products by type.
     """
     snaps = S.snapshots(spark, root, ["membership_id", "rundate", "memship_status", "join_date"])
-    latest = _latest_rundate(snaps)
+    latest = _latest_rundate(spark, root)
     base = (D.add_months_ntz(latest, -12) if baseline is None
             else F.lit(baseline).cast("timestamp_ntz"))
     current = snaps.where((F.col("rundate") == latest) & (F.col("memship_status") == "A"))
@@ -374,7 +374,7 @@ def conform_product_dimension(spark: SparkSession, root: str) -> DataFrame:
 def equivalent_units(spark: SparkSession, root: str) -> DataFrame:
     """Deficit and levy units per hospital product at the latest rundate."""
     s = S.snapshots(spark, root, ["membership_id", "rundate", "memship_status", "hosp_product_id", "cover_type"])
-    latest = _latest_rundate(s)
+    latest = _latest_rundate(spark, root)
     a = s.where((F.col("rundate") == latest) & (F.col("memship_status") == "A") & (F.col("hosp_product_id") > 0))
     deficit = F.when(F.col("cover_type").isin("C", "F", "E", "D"), 2).otherwise(1)
     levy = F.when(F.col("cover_type") == "S", 1).otherwise(2)
@@ -423,7 +423,7 @@ def deceased_on_active(spark: SparkSession, root: str) -> DataFrame:
     restricted rows; the extract carries no security level, so none are.
     """
     s = S.snapshots(spark, root, ["membership_id", "rundate", "memship_status"])
-    latest = _latest_rundate(s)
+    latest = _latest_rundate(spark, root)
     act = s.where((F.col("rundate") == latest) & (F.col("memship_status") == "A")).select("membership_id").distinct()
     pm = S.person_memberships(spark, root).where(F.col("status_flag") == "A").select(
         "membership_id", "person_id", "relationship").distinct()
@@ -458,9 +458,9 @@ def daily_member_movement(spark: SparkSession, root: str) -> DataFrame:
     products each), never per large group.
     """
     s = S.snapshots(spark, root, ["membership_id", "rundate", "memship_status"])
-    dates = s.select("rundate").distinct().orderBy(F.col("rundate").desc()).limit(2)
-    curr = dates.select(F.max("rundate")).scalar()
-    prev = dates.select(F.min("rundate")).scalar()
+    dates = S.latest_values(spark, root, "member_snapshot", "rundate", 2)
+    curr = F.lit(dates[0] if dates else None).cast("timestamp_ntz")
+    prev = F.lit(dates[-1] if dates else None).cast("timestamp_ntz")
     a = s.where(F.col("rundate") == prev).select("membership_id", F.col("memship_status").alias("p"))
     b = s.where(F.col("rundate") == curr).select("membership_id", F.col("memship_status").alias("c"))
     t = a.join(b, "membership_id", "full")

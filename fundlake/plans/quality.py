@@ -62,9 +62,9 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The latest snapshot month against the one before it, keyed by membership."""
     s = S.read_table(spark, root, "member_snapshot").distinct()
-    dates = s.select("rundate").distinct().orderBy(F.col("rundate").desc()).limit(2)
-    new_date = dates.select(F.max("rundate")).scalar()
-    old_date = dates.select(F.min("rundate")).scalar()
+    dates = S.latest_values(spark, root, "member_snapshot", "rundate", 2)
+    new_date = F.lit(dates[0] if dates else None).cast("timestamp_ntz")
+    old_date = F.lit(dates[-1] if dates else None).cast("timestamp_ntz")
     old = s.where(F.col("rundate") == old_date)
     new = s.where(F.col("rundate") == new_date)
     return compare_tables(old, new, "membership_id", exclude=["rundate"])

@@ -110,3 +110,26 @@ def product_fees(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "product_fee")
     return df.withColumn("cover_state", F.upper(F.trim("cover_state"))) \
              .withColumn("cover_type", F.trim("cover_type"))
+
+
+# Latest values as literals -------------------------------------------------------
+
+def latest_values(spark: SparkSession, root: str, table: str, column: str, n: int = 1) -> list:
+    """The ``n`` largest distinct non-NULL values of a column, newest first.
+
+    One small aggregate over a one-column scan; at most ``n`` values come back.
+    Jobs that filter on "the latest rundate" use these as literals, so the
+    filter reaches the Parquet scan (or prunes date partitions) instead of
+    being a subquery evaluated after the full read.
+    """
+    c = F.col(column)
+    rows = (read_table(spark, root, table, [column]).where(c.isNotNull()).distinct()
+            .orderBy(c.desc()).limit(n).collect())
+    return [r[0] for r in rows]
+
+
+def latest_literal(spark: SparkSession, root: str, table: str, column: str) -> Column:
+    """The largest value of a column as a typed literal (NULL for an empty table)."""
+    values = latest_values(spark, root, table, column, 1)
+    dtype = read_table(spark, root, table, [column]).schema[column].dataType
+    return F.lit(values[0] if values else None).cast(dtype)
