@@ -561,3 +561,43 @@ def claim_line_detail(spark: SparkSession, root: str, as_of=None) -> DataFrame:
          .otherwise(_item_class(svc, item, DENTAL_SERVICE, DENTAL_CLASSES)).alias("dental_classification"),
         _item_class(svc, item, OPTICAL_SERVICE, OPTICAL_CLASSES, (811, "Contacts")).alias("optical_classification"),
         poc.alias("poc_item_classification"))
+
+
+# Episode lines -----------------------------------------------------------------------------
+
+# Service type of the medical general items that count as episode lines.
+MEDICAL_SERVICE = "MED"
+
+
+def episode_detail(spark: SparkSession, root: str, as_of=None, years: int = 6) -> DataFrame:
+    """Paid episode lines with a status date in the ``years`` years before ``as_of``.
+
+    A line counts when it has a hospital item, or no hospital item and a
+    medical general item.  Its episode is its own, else the one imputed from
+    the same person and service day (see :func:`impute_episode`); lines with
+    neither are left out.  Benefit comes from the hospital item, else the
+    general one; admission and discharge from the hospital item.  ``as_of``
+    defaults to the latest status date and is read first, so the bound
+    reaches the claim-line scan.  Procedure and diagnosis codes are not in
+    the landed tables.
+    """
+    if as_of is None:
+        as_of = S.read_table(spark, root, "claim_line", ["status_date"]).agg(F.max("status_date")).first()[0]
+    cut = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(years)} YEARS")
+    lines = (S.paid_claim_lines(spark, root, ["claim_id", "claim_line_id", "membership_id", "person_id",
+                                              "claim_type", "service_date", "status_date"])
+             .where(F.col("status_date") >= cut))
+    items = S.claim_items(spark, root)
+    hosp = F.col("item_kind") == "H"
+    per_line = items.groupBy("claim_id", "claim_line_id").agg(
+        F.max(F.when(hosp, F.struct("service_type", "benefit", "admission_date", "discharge_date"))).alias("h"),
+        F.max(F.when(F.col("item_kind") == "G", F.struct("service_type", "benefit"))).alias("g"))
+    keep = F.col("h.service_type").isNotNull() | (F.col("h").isNull() & (F.col("g.service_type") == MEDICAL_SERVICE))
+    x = lines.join(per_line, ["claim_id", "claim_line_id"], "inner").where(keep)
+    ep = impute_episode(spark, root).select("claim_id", "claim_line_id", "episode_id_final", "imputed")
+    x = x.join(ep, ["claim_id", "claim_line_id"], "inner").where(F.col("episode_id_final").isNotNull())
+    return x.select("claim_id", "claim_line_id", F.col("episode_id_final").alias("episode_id"), "imputed",
+                    "membership_id", "person_id", "claim_type", "service_date", "status_date",
+                    F.coalesce("h.benefit", "g.benefit").alias("benefit"),
+                    F.col("h.admission_date").alias("admission_date"),
+                    F.col("h.discharge_date").alias("discharge_date"))

@@ -7,7 +7,7 @@ from tests.compare import assert_same
 NAMES = ["claim_detail", "claim_aggregate", "claim_at_service", "claim_fact", "risk_equalisation",
          "benefit_cohorts", "declined_claims", "impute_episode", "product_at_service",
          "top_providers_by_benefit", "claims_by_fiscal_period", "weekly_paid_claims", "benefit_summary_stats",
-         "member_extras_utilisation", "claim_line_detail"]
+         "member_extras_utilisation", "claim_line_detail", "episode_detail"]
 
 
 @pytest.mark.parametrize("name", NAMES)
