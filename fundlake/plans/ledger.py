@@ -96,3 +96,58 @@ def ledger_detail(postings: DataFrame, accounts: DataFrame, budgets: DataFrame,
     j = actual_postings(postings, accounts).select(*LEDGER_COLUMNS).unionByName(
         active_budgets(budgets).select(*LEDGER_COLUMNS))
     return j.join(division_accounts(accounts, segments, division), "acctid")
+
+
+# Account layouts ---------------------------------------------------------------------
+
+# Segment number and the account attribute its value describes.
+SEGMENT_NAMES = {2: "company", 3: "division", 4: "state", 5: "branch", 6: "product", 7: "cover",
+                 9: "ho_department"}
+
+
+def decoded_accounts(accounts: DataFrame, segments: DataFrame, groups: DataFrame) -> DataFrame:
+    """Accounts with segment values decoded to names and the account group name.
+
+    ``accounts`` carry ``acctid, acctfmttd, acctdesc, acctgrpcod,
+    acsegval01 .. acsegval10``; ``groups`` carry ``acctgrpcod, acctgrpdes``.
+    Unknown codes decode to NULL.  Segment maps are small code tables,
+    broadcast after a size check.
+    """
+    seg = bounded_broadcast(segments.select(F.trim("idseg").alias("idseg"), F.trim("segval").alias("segval"),
+                                            F.trim("segvaldesc").alias("segvaldesc")))
+    out = accounts.select(
+        F.trim("acctid").alias("acctid"), F.trim("acctfmttd").alias("account_display"),
+        F.trim("acctdesc").alias("account_name"), F.trim("acctgrpcod").alias("_grp"),
+        F.trim("acsegval01").alias("account_num"),
+        *[F.trim(f"acsegval{n:02d}").alias(f"_s{n}") for n in SEGMENT_NAMES])
+    for n, name in SEGMENT_NAMES.items():
+        m = seg.where(F.col("idseg") == f"{n:06d}").select(F.col("segval").alias(f"_v{n}"),
+                                                          F.col("segvaldesc").alias(name))
+        out = out.join(m, F.col(f"_s{n}") == F.col(f"_v{n}"), "left").drop(f"_v{n}")
+    g = bounded_broadcast(groups.select(F.trim("acctgrpcod").alias("_g"), F.trim("acctgrpdes").alias("account_group")))
+    out = out.join(g, F.col("_grp") == F.col("_g"), "left")
+    return out.select("acctid", "account_display", "account_name", "account_group", "account_num",
+                      *SEGMENT_NAMES.values(), F.col("_s2").alias("company_code"), F.col("_s3").alias("division_code"),
+                      F.col("_s5").alias("loc_code"),
+                      F.concat_ws("|", "account_num", "_s3").alias("report_key"))
+
+
+def account_layout(accounts: DataFrame, segments: DataFrame, groups: DataFrame, layouts: DataFrame,
+                   consolidated_company: str = "1") -> DataFrame:
+    """Accounts placed in report layouts by account-number range.
+
+    ``layouts`` carry ``report, range_start, range_end, sort_order, level1,
+    level2, level3``; an account falls in every range of a report whose
+    inclusive bounds hold its number (ranges may overlap and fan out).  The
+    consolidated report (``Consol``) takes only accounts of the consolidated
+    company.  Layout ranges are a small rule table joined by range after a
+    size-checked broadcast.
+    """
+    from fundlake.operators.joins import range_lookup
+
+    acc = decoded_accounts(accounts, segments, groups).withColumn("_num", F.col("account_num").try_cast("long"))
+    lay = layouts.select(F.trim("report").alias("report"), F.col("range_start").cast("long").alias("range_start"),
+                         F.col("range_end").cast("long").alias("range_end"), "sort_order", "level1", "level2", "level3")
+    placed = range_lookup(acc, lay, F.col("_num"), "range_start", "range_end", how="inner")
+    placed = placed.where((F.col("report") != "Consol") | (F.col("company_code") == consolidated_company))
+    return placed.drop("_num")

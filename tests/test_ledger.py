@@ -29,3 +29,27 @@ def test_actuals_and_budgets_for_one_division(spark):
     assert got == [("Actual", 202501, 7, -100.0, None, "Lithgow", dt.datetime(2024, 7, 5, 13, 5, 45, 990000)),
                    ("Budget", 202501, 7, -10.0, "B1", "Lithgow", None),
                    ("Budget", 202508, 2, -20.0, "B1", "Lithgow", None)]
+
+
+def test_accounts_decoded_and_placed_by_range(spark):
+    from fundlake.plans.ledger import account_layout
+
+    cols = ", ".join(f"acsegval{n:02d} string" for n in range(1, 11))
+    acc = spark.createDataFrame([
+        ("A1", "4000-1", "Fees", "G1", "4000", "1", "D1", "NSW", "05", None, None, None, None, None),
+        ("A2", "4500-2", "Other", "G9", "4500", "2", "D1", "NSW", "99", None, None, None, None, None),
+        ("A3", "x", "Bad", None, "abc", "1", "D1", None, None, None, None, None, None, None)],
+        f"acctid string, acctfmttd string, acctdesc string, acctgrpcod string, {cols}")
+    seg = spark.createDataFrame([("000003", "D1", "Dental"), ("000005", "05", "Lithgow"), ("000002", "1", "Fund")],
+                                "idseg string, segval string, segvaldesc string")
+    grp = spark.createDataFrame([("G1", "Revenue")], "acctgrpcod string, acctgrpdes string")
+    lay = spark.createDataFrame([("Dental", 4000, 4499, 1, "Income", "Fees", "Clinic"),
+                                 ("Dental", 4400, 4999, 2, "Income", "Other", "Misc"),
+                                 ("Consol", 4000, 4999, 1, "Income", "All", "All")],
+                                "report string, range_start long, range_end long, sort_order int, level1 string, "
+                                "level2 string, level3 string")
+    got = sorted((r.acctid, r.report, r.level2, r.division, r.branch, r.company, r.account_group)
+                 for r in account_layout(acc, seg, grp, lay).collect())
+    assert got == [("A1", "Consol", "All", "Dental", "Lithgow", "Fund", "Revenue"),
+                   ("A1", "Dental", "Fees", "Dental", "Lithgow", "Fund", "Revenue"),
+                   ("A2", "Dental", "Other", "Dental", None, None, None)]
