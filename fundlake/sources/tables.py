@@ -133,3 +133,38 @@ def latest_literal(spark: SparkSession, root: str, table: str, column: str) -> C
     values = latest_values(spark, root, table, column, 1)
     dtype = read_table(spark, root, table, [column]).schema[column].dataType
     return F.lit(values[0] if values else None).cast(dtype)
+
+
+# Landing helpers -------------------------------------------------------------------
+
+def inline_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A literal lookup table (code lists, mappings) with an explicit schema."""
+    return spark.createDataFrame(rows, schema)
+
+
+def copy_with_mapping(df: DataFrame, mapping: list[tuple[str, str, str]]) -> DataFrame:
+    """A landing copy driven by (source column, target column, target type) triples.
+
+    Text is trimmed before casting; a value that does not convert becomes
+    NULL rather than failing the load.  Source columns that are absent land
+    as NULL, so one mapping can serve extracts of different vintages.
+    """
+    cols = []
+    for src, dst, dtype in mapping:
+        c = F.col(f"`{src}`") if src in df.columns else F.lit(None)
+        if src in df.columns and isinstance(df.schema[src].dataType, T.StringType):
+            c = F.trim(c)
+        cols.append(c.try_cast(dtype).alias(dst))
+    return df.select(*cols)
+
+
+def publish_views(frames: dict[str, DataFrame], aliases: dict[str, str] | None = None) -> list[str]:
+    """Register each frame as a temporary view under its name, plus pass-through aliases."""
+    names = []
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    for alias, target in (aliases or {}).items():
+        frames[target].createOrReplaceTempView(alias)
+        names.append(alias)
+    return names
