@@ -18,9 +18,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions import dates as D
+
 from fundlake.functions.rules import contains_any
 from fundlake.operators.joins import bounded_broadcast, interval_join
 from fundlake.sources.sinks import latest_per_key
@@ -98,3 +100,56 @@ def latest_leave(leave: DataFrame, employees: DataFrame, name_patterns: Sequence
         lv = lv.where((F.year("time_start") == F.year(m)) & (F.month("time_start") == F.month(m)))
     others = [c for c in lv.columns if c not in ("employee_id", "time_start")]
     return latest_per_key(lv, ["employee_id"], [F.col("time_start"), *[F.col(c) for c in others]])
+
+
+# Employee master ---------------------------------------------------------------------
+
+# Cost accounts whose staff work a 38-hour week; everyone else works 35 hours.
+LONG_WEEK_ACCOUNTS = ["Employee Dentists", "Lithgow Dental"]
+
+
+def _service_group(years: Column, archive: bool) -> Column:
+    """Length-of-service group.  Current staff records leave the gap between 9
+    and 10 years ungrouped; archived records close it."""
+    if archive:
+        return (F.when(years < 1, "<1").when(years <= 5, "1 to 5 years").when(years <= 10, "6 to 10 years")
+                 .when(years.isNotNull(), "10+ years"))
+    return (F.when(years < 1, "<1").when(years <= 5, "1 to 5 years").when(years <= 9, "6 to 10 years")
+             .when(years >= 10, "10+ years"))
+
+
+def _employees(df: DataFrame, archive: bool) -> DataFrame:
+    hired, term = F.to_date("hired_date"), F.to_date("termination_date")
+    code = F.regexp_replace("employee_code", "H", "") if archive else F.col("employee_code")
+    acct = F.col("default_cost_account_description")
+    basis = F.when(acct.isin(*LONG_WEEK_ACCOUNTS), 38).otherwise(35)
+    return df.select(
+        "employee_id", code.alias("employee_code"), "surname", "first_name", hired.alias("hired_date"),
+        D.fiscal_year(hired).alias("hired_fin_year"), F.date_format(F.trunc(hired, "month"), "MMM-yyyy")
+        .alias("hired_month_year"), "years_of_service",
+        _service_group(F.col("years_of_service"), archive).alias("los_group"),
+        acct.alias("default_cost_account_description"),
+        F.upper(acct).startswith("DIRECTOR").cast("int").alias("director_flag"),
+        term.alias("termination_date"), D.fiscal_year(term).alias("termination_fin_year"),
+        F.date_format(F.trunc(term, "month"), "MMM-yyyy").alias("termination_month_year"),
+        "termination_reason", "award", "award_level", "normal_hours_paid",
+        (F.col("normal_hours_paid") / 35).alias("fte_35"), (F.col("normal_hours_paid") / 38).alias("fte_38"),
+        (F.col("normal_hours_paid") / basis).alias("fte"), F.lit(archive).alias("from_archive"))
+
+
+def employee_master(current: DataFrame, archive: DataFrame, awards: DataFrame) -> DataFrame:
+    """Current staff plus archived staff not in the current extract, with fiscal
+    years of hire and exit, service group, award minimum rate and FTE.
+
+    ``current`` and ``archive`` carry ``employee_id, employee_code, surname,
+    first_name, hired_date, years_of_service, default_cost_account_description,
+    termination_date, termination_reason, award, award_level,
+    normal_hours_paid``; ``awards`` carry ``award, award_level,
+    min_hourly_rate, pay_point`` (a small rule table).
+    """
+    from fundlake.operators.joins import bounded_broadcast
+    from fundlake.operators.sets import prefer_current
+
+    staff = prefer_current(_employees(current, False), _employees(archive, True), ["employee_id"])
+    a = bounded_broadcast(awards.select("award", "award_level", "min_hourly_rate", "pay_point"))
+    return staff.join(a, ["award", "award_level"], "left")

@@ -50,3 +50,24 @@ def test_latest_leave_overall_and_in_month(spark):
     july = {r.employee_id: r.leave_type
             for r in P.latest_leave(leave, emp, ["dominique", "o'connell"], month="2024-07-01").collect()}
     assert july == {1: "C"}
+
+
+def test_employee_master_prefers_current_and_bands(spark):
+    cols = ("employee_id long, employee_code string, surname string, first_name string, hired_date date, "
+            "years_of_service double, default_cost_account_description string, termination_date date, "
+            "termination_reason string, award string, award_level string, normal_hours_paid double")
+    # Made-up staff records for the test.
+    cur = spark.createDataFrame([(1, "E1", "Lee", "Ann", d(2019, 8, 1), 9.5, "Employee Dentists", None, None, "HP", "2", 76.0),
+                                 (2, "E2", "Ng", "Bo", d(2024, 3, 1), 0.5, "Director Office", None, None, "HP", "9", 70.0)],
+                                cols)
+    arc = spark.createDataFrame([(1, "HE1", "Lee", "Ann", d(2010, 1, 1), 14.0, "x", None, None, None, None, 0.0),
+                                 (3, "HE3", "Oh", "Cy", d(2012, 7, 1), 9.5, "Admin", d(2022, 7, 15), "Resigned",
+                                  "HP", "2", 35.0)], cols)
+    awards = spark.createDataFrame([("HP", "2", 31.5, "PP2")], "award string, award_level string, "
+                                                              "min_hourly_rate double, pay_point string")
+    got = {r.employee_id: (r.employee_code, r.hired_fin_year, r.los_group, r.director_flag, r.termination_fin_year,
+                           r.fte, r.min_hourly_rate, r.from_archive)
+           for r in P.employee_master(cur, arc, awards).collect()}
+    assert got == {1: ("E1", 2020, None, 0, None, 2.0, 31.5, False),
+                   2: ("E2", 2024, "<1", 1, None, 2.0, None, False),
+                   3: ("E3", 2013, "6 to 10 years", 0, 2023, 1.0, 31.5, True)}
