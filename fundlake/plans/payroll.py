@@ -153,3 +153,81 @@ def employee_master(current: DataFrame, archive: DataFrame, awards: DataFrame) -
     staff = prefer_current(_employees(current, False), _employees(archive, True), ["employee_id"])
     a = bounded_broadcast(awards.select("award", "award_level", "min_hourly_rate", "pay_point"))
     return staff.join(a, ["award", "award_level"], "left")
+
+
+# Pay transactions --------------------------------------------------------------------
+
+# Leave reason ids counted as unplanned leave, and those reported as "Other".
+UNPLANNED_LEAVE_REASONS = [2, 4, 6, 8, 9, 12, 13, 14, 15, 19]
+OTHER_LEAVE_REASONS = [6, 8, 9, 13, 19]
+
+# Addition / deduction ids by transaction group.
+SALARY_TYPES = [1, 4, 5, 9, 10, 11]
+OTHER_BENEFIT_TYPES = [22, 23, 24, 26, 27, 29, 30, 31, 32, 33, 34, 42, 45, 46, 49, 81, 109, 115, 116, 136, 138,
+                       143, 154]
+TERMINATION_TYPES = [35, 41, 104, 125, 126, 127, 128, 129, 130, 131, 132]
+
+# Effective dates before this day are unreliable and replaced by the pay week date;
+# transactions effective before the second date are not loaded.
+EFFECTIVE_DATE_TRUSTED_FROM = "2016-02-01"
+TRANSACTIONS_FROM = "2007-07-01"
+
+# Transaction types of the leave-hours and paid-hours extracts (they overlap).
+LEAVE_HOUR_TYPES = ["Sick Leave", "Annual Leave", "Other Leave", "Long Service Leave", "Paid Maternity Leave"]
+PAID_HOUR_TYPES = ["Annual Leave", "Double Time Pay", "Long Service Leave", "Normal Pay", "Other Leave",
+                   "Sick Leave", "Time and a Half Pay"]
+
+
+def payroll_transactions(current: DataFrame, archive: DataFrame, periods: DataFrame, pay_weeks: DataFrame,
+                         leave_reasons: DataFrame, transaction_types: DataFrame) -> DataFrame:
+    """Pay lines of the current and archived payroll with groups and flags.
+
+    ``current`` / ``archive`` carry ``transaction_id, employee_id, period_id,
+    leave_reason_id, adds_deds_id, cost_centre, effective_date, hours,
+    amount``; ``periods`` map ``period_id`` to ``payroll_run_date``;
+    ``pay_weeks`` map ``period_id`` to ``pay_week_date``; ``leave_reasons``
+    and ``transaction_types`` are id -> description code tables.  Lookup
+    tables are small and broadcast after a size check.
+    """
+    from fundlake.operators.joins import bounded_broadcast
+
+    lines = current.withColumn("from_archive", F.lit(False)).unionByName(
+        archive.withColumn("from_archive", F.lit(True)), allowMissingColumns=True)
+    per = bounded_broadcast(periods.select("period_id", "payroll_run_date"))
+    weeks = bounded_broadcast(pay_weeks.select("period_id", F.to_date("pay_week_date").alias("pay_week_date")))
+    reasons = bounded_broadcast(leave_reasons.select(F.col("leave_reason_id"), F.col("description").alias("leave_reason")))
+    types = bounded_broadcast(transaction_types.select(F.col("adds_deds_id"),
+                                                       F.col("description").alias("transaction_type")))
+    x = (lines.join(per, "period_id", "left").join(weeks, "period_id", "left")
+              .join(reasons, "leave_reason_id", "left").join(types, "adds_deds_id", "left"))
+    eff = F.to_date("effective_date")
+    x = x.where(eff >= F.lit(TRANSACTIONS_FROM).cast("date"))
+    rid, tid = F.col("leave_reason_id"), F.col("adds_deds_id")
+    group = (F.when(tid.isin(*SALARY_TYPES), "Salaries").when(tid.isin(*OTHER_BENEFIT_TYPES), "Other Benefits")
+              .when(tid.isin(*TERMINATION_TYPES), "Termination"))
+    return x.select(
+        "transaction_id", "employee_id", "period_id",
+        F.concat_ws("|", F.col("employee_id").cast("string"), F.col("period_id").cast("string")).alias("payroll_key"),
+        "payroll_run_date", "pay_week_date", "leave_reason_id", "leave_reason",
+        F.when(rid.isin(*UNPLANNED_LEAVE_REASONS), 1).otherwise(0).alias("unplanned_leave_flag"),
+        F.when(rid.isin(*OTHER_LEAVE_REASONS), "Other").otherwise(F.col("leave_reason")).alias("leave_grouped_reason"),
+        tid.alias("transaction_type_id"), "transaction_type", group.alias("transaction_group"), "cost_centre",
+        F.when(eff < F.lit(EFFECTIVE_DATE_TRUSTED_FROM).cast("date"), F.col("pay_week_date")).otherwise(eff)
+        .alias("effective_date"), "hours", "amount",
+        (F.col("transaction_type") == "Net Pay").cast("int").alias("include_flag"),
+        F.col("transaction_type").isin("Tax", "Normal Pay", "Annual Leave").cast("int").alias("include_flag2"),
+        "from_archive")
+
+
+def hours_extracts(transactions: DataFrame) -> DataFrame:
+    """Leave-hours and paid-hours rows stacked with their source tag.
+
+    A leave line of a type in both lists appears in both extracts, as the
+    reports built on them expect.
+    """
+    cols = ["payroll_key", "employee_id", "cost_centre", "hours", "transaction_type", "leave_reason"]
+    leave = transactions.where(F.col("transaction_type").isin(*LEAVE_HOUR_TYPES)).select(
+        *cols, F.lit("LeaveHrs").alias("source"))
+    paid = transactions.where(F.col("transaction_type").isin(*PAID_HOUR_TYPES)).select(
+        *cols, F.lit("HrsPaid").alias("source"))
+    return leave.unionByName(paid)

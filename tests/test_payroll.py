@@ -71,3 +71,24 @@ def test_employee_master_prefers_current_and_bands(spark):
     assert got == {1: ("E1", 2020, None, 0, None, 2.0, 31.5, False),
                    2: ("E2", 2024, "<1", 1, None, 2.0, None, False),
                    3: ("E3", 2013, "6 to 10 years", 0, 2023, 1.0, 31.5, True)}
+
+
+def test_transactions_groups_fallback_and_extracts(spark):
+    cols = ("transaction_id long, employee_id long, period_id long, leave_reason_id long, adds_deds_id long, "
+            "cost_centre string, effective_date date, hours double, amount double")
+    cur = spark.createDataFrame([(1, 7, 100, 2, 1, "C1", d(2024, 7, 1), 7.6, 300.0),
+                                 (2, 7, 100, 6, 23, "C1", d(2015, 5, 1), 0.0, 20.0),
+                                 (3, 7, 100, None, 35, "C1", d(2006, 1, 1), 0.0, 1.0)], cols)
+    arc = spark.createDataFrame([(4, 8, 50, 3, 4, "C2", d(2010, 1, 1), 38.0, 1000.0)], cols)
+    periods = spark.createDataFrame([(100, d(2024, 7, 5)), (50, d(2010, 1, 8))], "period_id long, payroll_run_date date")
+    weeks = spark.createDataFrame([(100, d(2024, 7, 7)), (50, d(2010, 1, 10))], "period_id long, pay_week_date date")
+    reasons = spark.createDataFrame([(2, "Sick"), (3, "Holiday"), (6, "Carer")], "leave_reason_id long, description string")
+    types = spark.createDataFrame([(1, "Sick Leave"), (23, "Allowance"), (4, "Normal Pay"), (35, "Payout")],
+                                  "adds_deds_id long, description string")
+    tx = P.payroll_transactions(cur, arc, periods, weeks, reasons, types)
+    got = {r.transaction_id: (r.transaction_group, r.unplanned_leave_flag, r.leave_grouped_reason, r.effective_date,
+                              r.include_flag2) for r in tx.collect()}
+    assert got == {1: ("Salaries", 1, "Sick", d(2024, 7, 1), 0), 2: ("Other Benefits", 1, "Other", d(2024, 7, 7), 0),
+                   4: ("Salaries", 0, "Holiday", d(2010, 1, 10), 1)}
+    ext = sorted((r.payroll_key, r.source) for r in P.hours_extracts(tx).collect())
+    assert ext == [("7|100", "HrsPaid"), ("7|100", "LeaveHrs"), ("8|50", "HrsPaid")]
