@@ -365,3 +365,30 @@ def service_referrals_by_month(spark: SparkSession, root: str) -> DataFrame:
     grid = spine.select("month", F.explode(F.array(*[F.lit(c) for c in SERVICE_CLASSES])).alias("case_class"))
     return (grid.join(counts, ["month", "case_class"], "left")
                 .select("month", "case_class", F.coalesce("referrals", F.lit(0)).cast("long").alias("referrals")))
+
+
+# Programme participants ----------------------------------------------------------------
+
+def participant_extract(participants: DataFrame, people: DataFrame, sources: DataFrame, users: DataFrame) -> DataFrame:
+    """Programme participants not deleted, with referral source, coordinator and birth date.
+
+    ``participants`` carry ``id, person_id, referral_source_id,
+    coordinator_id, site_id, stage, service, status, programme, referred_on,
+    exited_on, deleted_at``; ``people`` carry ``id, first_name, last_name,
+    date_of_birth, site_id``; ``sources`` carry ``id, name``; ``users`` carry
+    ``id, first_name, last_name``.  The coordinator's name joins first and
+    last names with missing parts as empty text; the birth date is written
+    ``dd/MM/yyyy``.
+    """
+    p = participants.where(F.col("deleted_at").isNull())
+    pe = people.select(F.col("id").alias("person_id"), "first_name", "last_name", "date_of_birth",
+                       F.col("site_id").alias("person_site_id"))
+    src = sources.select(F.col("id").alias("referral_source_id"), F.col("name").alias("referral_source"))
+    u = users.select(F.col("id").alias("coordinator_id"),
+                     F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
+                     .alias("customer_coordinator"))
+    x = p.join(pe, "person_id", "left").join(src, "referral_source_id", "left").join(u, "coordinator_id", "left")
+    return x.select("id", "person_id", "first_name", "last_name", "stage", "service", "status", "programme",
+                    "referred_on", "exited_on", F.col("site_id").alias("participant_site_id"), "person_site_id",
+                    "referral_source", "customer_coordinator",
+                    F.date_format(F.to_date("date_of_birth"), "dd/MM/yyyy").alias("date_of_birth"))

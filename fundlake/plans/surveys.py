@@ -89,3 +89,9 @@ def stack_surveys(layouts: Sequence[tuple[DataFrame, Mapping[str, Sequence]]]) -
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def survey_responses(layouts: Sequence[tuple[DataFrame, Mapping[str, Sequence]]]) -> DataFrame:
+    """Stacked responses of all layouts that name a member (non-blank member number)."""
+    out = stack_surveys(layouts)
+    return out.where(F.col("member_number").isNotNull() & (F.trim("member_number") != ""))

@@ -45,3 +45,21 @@ def test_referrals_by_month_fill_every_month(spark, odd):
         month=lambda d: d["referral_date"].dt.to_period("M").dt.to_timestamp().dt.date
     ).groupby(["month", "case_class"]).size().to_dict()
     assert all(got[k] == want.get(k, 0) for k in got)
+
+
+def test_participant_extract(spark):
+    import datetime as dt
+
+    # Made-up programme participants for the test.
+    parts = spark.createDataFrame([(1, 10, 5, 7, 1, "A", "S", "Open", "P1", dt.date(2024, 1, 1), None, None),
+                                   (2, 11, None, None, 2, "B", "S", "Closed", "P1", None, None, dt.datetime(2024, 2, 1))],
+                                  "id long, person_id long, referral_source_id long, coordinator_id long, site_id long, "
+                                  "stage string, service string, status string, programme string, referred_on date, "
+                                  "exited_on date, deleted_at timestamp")
+    people = spark.createDataFrame([(10, "Ann", "Lee", dt.date(1990, 3, 4), 9)],
+                                   "id long, first_name string, last_name string, date_of_birth date, site_id long")
+    sources = spark.createDataFrame([(5, "GP")], "id long, name string")
+    users = spark.createDataFrame([(7, "Bo", None)], "id long, first_name string, last_name string")
+    got = [tuple(r) for r in K.participant_extract(parts, people, sources, users)
+           .select("id", "referral_source", "customer_coordinator", "date_of_birth", "person_site_id").collect()]
+    assert got == [(1, "GP", "Bo ", "04/03/1990", 9)]

@@ -30,3 +30,10 @@ def test_two_layouts_stack_to_common_fields(spark):
                           "F300006H", None, "Cover")
     assert got["R_9"] == ("Claims", "R_9", "777", dt.date(2024, 8, 1), dt.date(2024, 8, 1), 0, 10.0,
                           "Detractor", None, None, None)
+
+
+def test_responses_keep_member_rows(spark):
+    a = spark.createDataFrame([("R1", " 12 "), ("R2", "  "), ("R3", None)], "ResponseId string, MemberNo string")
+    spec = {"survey": ("const", "Programs"), "response_id": ("text", "ResponseId"), "member_number": ("text", "MemberNo")}
+    got = sorted((r.response_id, r.member_number) for r in V.survey_responses([(a, spec)]).collect())
+    assert got == [("R1", "12")]
