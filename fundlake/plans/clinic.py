@@ -49,3 +49,30 @@ def chair_utilisation(appointments: DataFrame, chairs: int = CHAIRS) -> DataFram
     return out.select("date", "chair_id", "practitioner", "duration_min",
                       D.fiscal_year("date").alias("fin_year"), D.fiscal_period("date").alias("fin_period"),
                       D.week_ending("date", "Sun").alias("week_ending"))
+
+
+# Clinic feedback ---------------------------------------------------------------------
+
+def clinic_feedback(treatments: DataFrame, notes: DataFrame, patient_members: DataFrame,
+                    survey_levels: DataFrame | None = None) -> DataFrame:
+    """Compliments and complaints recorded as treatments, as promoter / detractor rows.
+
+    ``treatments`` carry ``treat_id, patient_id, treat_date, description``;
+    ``notes`` carry ``treat_id, notes``; ``patient_members`` carry
+    ``patient_id, member_number``.  A description naming a compliment is a
+    promoter, a complaint a detractor.  ``survey_levels`` (``source, date,
+    membership_number, comment, nps_level``) are stacked under them when
+    given.  Fiscal year and period follow the July start.
+    """
+    d = F.lower(F.col("description"))
+    t = treatments.where(d.contains("compliment") | d.contains("complaint"))
+    level = F.when(d.contains("compliment"), "Promoter").when(d.contains("complaint"), "Detractor").otherwise("Passive")
+    x = (t.join(notes.select("treat_id", "notes"), "treat_id", "left")
+          .join(patient_members.select("patient_id", "member_number"), "patient_id", "left"))
+    out = x.select(F.lit("Dental NPS").alias("source"), F.to_date("treat_date").alias("date"),
+                   F.col("member_number").alias("membership_number"), F.col("notes").alias("comment"),
+                   level.alias("nps_level"))
+    if survey_levels is not None:
+        out = out.unionByName(survey_levels.select("source", F.to_date("date").alias("date"), "membership_number",
+                                                   "comment", "nps_level"))
+    return out.withColumn("fin_year", D.fiscal_year("date")).withColumn("fin_period", D.fiscal_period("date"))

@@ -14,3 +14,22 @@ def test_chairs_in_name_order_with_empty_chairs(spark):
     assert got == [(d1, 1, "AMY", 30), (d1, 2, "ZED", 30), (d1, 3, None, None), (d1, 4, None, None),
                    (d1, 5, None, None),
                    (d2, 1, "P1", 5), (d2, 2, "P2", 5), (d2, 3, "P3", 5), (d2, 4, "P4", 5), (d2, 5, "P5", 5)]
+
+
+def test_feedback_levels_and_stack(spark):
+    from fundlake.plans.clinic import clinic_feedback
+
+    # Made-up treatment notes for the test.
+    t = spark.createDataFrame([(1, 10, dt.datetime(2024, 7, 3), "Patient Compliment"),
+                               (2, 11, dt.datetime(2024, 6, 3), "Complaint - wait"),
+                               (3, 12, dt.datetime(2024, 6, 4), "Scale and clean")],
+                              "treat_id long, patient_id long, treat_date timestamp, description string")
+    n = spark.createDataFrame([(1, "lovely staff")], "treat_id long, notes string")
+    pm = spark.createDataFrame([(10, "M1"), (11, "M2")], "patient_id long, member_number string")
+    s = spark.createDataFrame([("Survey", dt.date(2024, 8, 1), "M3", None, "Passive")],
+                              "source string, date date, membership_number string, comment string, nps_level string")
+    got = sorted((r.source, r.membership_number, r.nps_level, r.comment, r.fin_year, r.fin_period)
+                 for r in clinic_feedback(t, n, pm, s).collect())
+    assert got == [("Dental NPS", "M1", "Promoter", "lovely staff", 2025, 1),
+                   ("Dental NPS", "M2", "Detractor", None, 2024, 12),
+                   ("Survey", "M3", "Passive", None, 2025, 2)]
