@@ -76,3 +76,53 @@ def clinic_feedback(treatments: DataFrame, notes: DataFrame, patient_members: Da
         out = out.unionByName(survey_levels.select("source", F.to_date("date").alias("date"), "membership_number",
                                                    "comment", "nps_level"))
     return out.withColumn("fin_year", D.fiscal_year("date")).withColumn("fin_period", D.fiscal_period("date"))
+
+
+# Appointments ------------------------------------------------------------------------
+
+# Age cohorts at the appointment: (upper bound inclusive, label); 75 and over is "75+".
+APPOINTMENT_AGE_COHORTS = [(17, "0-17"), (29, "18-29"), (44, "30-44"), (59, "45-59"), (74, "60-74")]
+
+# Status letters and the flag each sets (a status may hold several letters).
+STATUS_FLAGS = {"A": "attended_flag", "F": "fta_flag", "U": "uta_flag", "W": "waiting_reschedule_flag"}
+
+
+def appointments(bookings: DataFrame, patients: DataFrame, member_numbers: DataFrame, payments: DataFrame,
+                 since: str, as_of=None) -> DataFrame:
+    """Clinic appointments from ``since`` to ``as_of`` with flags, cohorts and payments.
+
+    ``bookings`` carry ``appoint_id, pat_id, app_date, status, duration``;
+    ``patients`` carry ``patient_id, date_of_birth``; ``member_numbers``
+    carry ``patient_id, membership_id``; ``payments`` carry ``patient_id,
+    payment_date, amount``.  Each status letter sets its flag; the age at the
+    appointment falls in a cohort (unknown age: ``UNKNOWN``); a patient is new
+    on their first appointment date; payments are summed per patient and
+    month and attached to that month's appointments.  The first date per
+    patient and the monthly payments are grouped aggregates joined back.
+    """
+    cut = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    b = bookings.where((F.col("pat_id") > 0)).select(
+        "appoint_id", F.col("pat_id").alias("patient_id"), F.to_date("app_date").alias("appt_date"), "status",
+        F.col("duration").alias("duration_min")).distinct()
+    first = b.groupBy("patient_id").agg(F.min("appt_date").alias("first_appt_date"))
+    b = b.where((F.col("appt_date") >= F.lit(since).cast("date")) & (F.col("appt_date") <= cut))
+    flags = {name: F.when(F.coalesce(F.col("status"), F.lit("")).contains(letter), "Y").otherwise("N")
+             for letter, name in STATUS_FLAGS.items()}
+    age = D.completed_years("date_of_birth", "appt_date", "anniversary")
+    cohort = F.when(age.isNull(), F.lit("UNKNOWN")).when(age < -10, F.lit(None))
+    for hi, label in APPOINTMENT_AGE_COHORTS:
+        cohort = cohort.when(age <= hi, F.lit(label))
+    cohort = cohort.otherwise(F.lit("75+"))
+    paid = (payments.withColumn("month", F.trunc(F.to_date("payment_date"), "month"))
+            .groupBy("patient_id", "month").agg(F.sum("amount").alias("month_payments")))
+    mem = member_numbers.groupBy("patient_id").agg(F.max("membership_id").alias("membership_id"))
+    x = (b.join(patients.select("patient_id", "date_of_birth"), "patient_id", "left")
+          .join(mem, "patient_id", "left").join(first, "patient_id", "left")
+          .withColumn("month", F.trunc("appt_date", "month"))
+          .join(paid, ["patient_id", "month"], "left"))
+    return x.select(
+        "appoint_id", "patient_id", "appt_date", "status", "duration_min", *[v.alias(k) for k, v in flags.items()],
+        age.alias("age_at_appt"), cohort.alias("age_cohort"), "membership_id",
+        F.when(F.coalesce(F.col("membership_id"), F.lit(0)) > 0, "Y").otherwise("N").alias("member_flag"),
+        F.when(F.col("appt_date") == F.col("first_appt_date"), "New Patient").otherwise("Not New").alias("new_patient"),
+        "month_payments", D.fiscal_year("appt_date").alias("fin_year"), D.fiscal_period("appt_date").alias("fin_period"))

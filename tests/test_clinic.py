@@ -33,3 +33,23 @@ def test_feedback_levels_and_stack(spark):
     assert got == [("Dental NPS", "M1", "Promoter", "lovely staff", 2025, 1),
                    ("Dental NPS", "M2", "Detractor", None, 2024, 12),
                    ("Survey", "M3", "Passive", None, 2025, 2)]
+
+
+def test_appointment_flags_cohorts_and_new_patients(spark):
+    from fundlake.plans.clinic import appointments
+
+    d = dt.date
+    b = spark.createDataFrame([(1, 10, d(2023, 5, 1), "A", 30), (2, 10, d(2023, 8, 1), "AW", 30),
+                               (3, 11, d(2023, 8, 2), "F", 15), (4, 12, d(2023, 8, 3), "U", 15),
+                               (5, 0, d(2023, 8, 3), "A", 15), (6, 11, d(2030, 1, 1), "A", 15)],
+                              "appoint_id long, pat_id long, app_date date, status string, duration long")
+    pats = spark.createDataFrame([(10, d(2000, 8, 2)), (11, d(1940, 1, 1))], "patient_id long, date_of_birth date")
+    mems = spark.createDataFrame([(10, 555), (11, 0)], "patient_id long, membership_id long")
+    pays = spark.createDataFrame([(10, d(2023, 8, 20), 40.0), (10, d(2023, 8, 21), 10.0), (11, d(2023, 9, 1), 5.0)],
+                                 "patient_id long, payment_date date, amount double")
+    got = {r.appoint_id: (r.attended_flag, r.fta_flag, r.waiting_reschedule_flag, r.age_cohort, r.member_flag,
+                          r.new_patient, r.month_payments)
+           for r in appointments(b, pats, mems, pays, "2023-07-01", "2024-06-30").collect()}
+    assert got == {2: ("Y", "N", "Y", "18-29", "Y", "Not New", 50.0),
+                   3: ("N", "Y", "N", "75+", "N", "New Patient", None),
+                   4: ("N", "N", "N", "UNKNOWN", "N", "New Patient", None)}
