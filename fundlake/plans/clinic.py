@@ -126,3 +126,40 @@ def appointments(bookings: DataFrame, patients: DataFrame, member_numbers: DataF
         F.when(F.coalesce(F.col("membership_id"), F.lit(0)) > 0, "Y").otherwise("N").alias("member_flag"),
         F.when(F.col("appt_date") == F.col("first_appt_date"), "New Patient").otherwise("Not New").alias("new_patient"),
         "month_payments", D.fiscal_year("appt_date").alias("fin_year"), D.fiscal_period("appt_date").alias("fin_period"))
+
+
+# Clinic payments ---------------------------------------------------------------------
+
+def fiscal_year_label(d: Column) -> Column:
+    """July-start fiscal year as ``2024-25``."""
+    fy = D.fiscal_year(d)
+    return F.concat((fy - 1).cast("string"), F.lit("-"), F.substring((fy % 100 + 100).cast("string"), 2, 2))
+
+
+def clinic_payments(allocations: DataFrame, payments: DataFrame, methods: DataFrame, treatments: DataFrame,
+                    staff: DataFrame, since: str) -> DataFrame:
+    """Live payment amounts allocated to clinic invoices since ``since``, with
+    method, billing practitioner and fiscal fields.
+
+    ``allocations`` carry ``invoice_id, payment_id, amount`` (the part of a
+    payment applied to an invoice); ``payments`` carry ``payment_id,
+    payment_date, ref_status`` (a set status means cancelled); ``methods``
+    map ``payment_id`` to ``method``; ``treatments`` carry ``invoice_id,
+    provider_id``; ``staff`` carry ``member_id, pers_code, firstname,
+    surname``.  One row per distinct (payment, invoice, practitioner, amount).
+    """
+    live = payments.where(F.col("ref_status").isNull() & F.col("payment_id").isNotNull()).select(
+        "payment_id", F.to_date("payment_date").alias("payment_date"))
+    x = allocations.join(live, "payment_id").where(F.col("payment_date") >= F.lit(since).cast("date"))
+    x = x.join(methods.select("payment_id", "method"), "payment_id", "left")
+    who = (treatments.select("invoice_id", "provider_id").distinct()
+           .join(staff.select(F.col("member_id").alias("provider_id"), F.col("pers_code").alias("bill_dr_number"),
+                              F.upper(F.concat_ws(" ", "firstname", "surname")).alias("dentist")), "provider_id")
+           .drop("provider_id"))
+    x = x.join(who, "invoice_id", "left")
+    d = F.col("payment_date")
+    return x.select("payment_id", "invoice_id", "amount", F.coalesce("method", F.lit("MISSING")).alias("payment_method"),
+                    "dentist", "bill_dr_number", F.trunc(d, "month").alias("month"),
+                    D.week_ending(d, "Sun").alias("week_end"), D.fiscal_year(d).alias("fin_year"),
+                    fiscal_year_label(d).alias("fin_year_label"), D.fiscal_period(d).alias("fin_period"),
+                    F.lit("Clinic Payments").alias("source")).distinct()

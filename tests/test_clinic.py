@@ -53,3 +53,22 @@ def test_appointment_flags_cohorts_and_new_patients(spark):
     assert got == {2: ("Y", "N", "Y", "18-29", "Y", "Not New", 50.0),
                    3: ("N", "Y", "N", "75+", "N", "New Patient", None),
                    4: ("N", "N", "N", "UNKNOWN", "N", "New Patient", None)}
+
+
+def test_clinic_payments_live_allocations(spark):
+    from fundlake.plans.clinic import clinic_payments
+
+    d = dt.date
+    alloc = spark.createDataFrame([(1, 100, 30.0), (1, 101, 20.0), (2, 102, 5.0), (3, 103, 9.0)],
+                                  "invoice_id long, payment_id long, amount double")
+    pays = spark.createDataFrame([(100, d(2023, 7, 3), None), (101, d(2023, 6, 30), None), (102, d(2024, 1, 2), "X"),
+                                  (103, d(2024, 2, 1), None)], "payment_id long, payment_date date, ref_status string")
+    methods = spark.createDataFrame([(100, "EFTPOS")], "payment_id long, method string")
+    treats = spark.createDataFrame([(1, 7), (1, 7), (3, 8)], "invoice_id long, provider_id long")
+    # Made-up practitioner for the test.
+    staff = spark.createDataFrame([(7, "D01", "Amy", "Lo")], "member_id long, pers_code string, firstname string, "
+                                                            "surname string")
+    got = sorted((r.payment_id, r.payment_method, r.dentist, str(r.week_end), r.fin_year_label, r.fin_period)
+                 for r in clinic_payments(alloc, pays, methods, treats, staff, "2023-07-01").collect())
+    assert got == [(100, "EFTPOS", "AMY LO", "2023-07-09", "2023-24", 1),
+                   (103, "MISSING", None, "2024-02-04", "2023-24", 8)]
