@@ -163,3 +163,33 @@ def clinic_payments(allocations: DataFrame, payments: DataFrame, methods: DataFr
                     D.week_ending(d, "Sun").alias("week_end"), D.fiscal_year(d).alias("fin_year"),
                     fiscal_year_label(d).alias("fin_year_label"), D.fiscal_period(d).alias("fin_period"),
                     F.lit("Clinic Payments").alias("source")).distinct()
+
+
+# Practitioner hours ------------------------------------------------------------------
+
+def practitioner_hours(bookings: DataFrame, admin_patients: list, payroll_hours: DataFrame, since: str,
+                       as_of=None) -> DataFrame:
+    """Admin and meeting bookings in hours, stacked with payroll leave and paid hours, by week.
+
+    ``bookings`` carry ``appoint_id, pat_id, practitioner, app_date,
+    duration`` (minutes); bookings against the placeholder patients in
+    ``admin_patients`` are admin or meeting time.  ``payroll_hours`` carry
+    ``payroll_key, full_name, hours, transaction_type, leave_reason, source,
+    payroll_run_date`` (see ``payroll.hours_extracts``).  Weeks end on
+    Sunday; weeks from ``since`` to ``as_of`` are kept.
+    """
+    cut = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    adm = bookings.where(F.col("pat_id").isin(*admin_patients)).select(
+        F.upper(F.trim("practitioner")).alias("practitioner"), F.to_date("app_date").alias("date"),
+        (F.col("duration") / 60).alias("hours"), F.lit(None).cast("string").alias("transaction_type"),
+        F.lit(None).cast("string").alias("leave_reason"), F.lit("AdminMeetingAppts").alias("source_calc"),
+        F.col("appoint_id").cast("string").alias("record_key")).distinct()
+    pay = payroll_hours.select(
+        F.upper(F.trim("full_name")).alias("practitioner"), F.to_date("payroll_run_date").alias("date"),
+        "hours", "transaction_type", "leave_reason", F.col("source").alias("source_calc"),
+        F.col("payroll_key").alias("record_key")).distinct()
+    x = adm.unionByName(pay).withColumn("week_end", D.week_ending("date", "Sun"))
+    x = x.where((F.col("week_end") >= F.lit(since).cast("date")) & (F.col("week_end") <= cut))
+    return x.select("practitioner", "date", "week_end", "hours", "transaction_type", "leave_reason", "source_calc",
+                    "record_key", D.fiscal_year("week_end").alias("fin_year"),
+                    D.fiscal_period("week_end").alias("fin_period"))

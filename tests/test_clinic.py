@@ -72,3 +72,18 @@ def test_clinic_payments_live_allocations(spark):
                  for r in clinic_payments(alloc, pays, methods, treats, staff, "2023-07-01").collect())
     assert got == [(100, "EFTPOS", "AMY LO", "2023-07-09", "2023-24", 1),
                    (103, "MISSING", None, "2024-02-04", "2023-24", 8)]
+
+
+def test_practitioner_hours_stack(spark):
+    from fundlake.plans.clinic import practitioner_hours
+
+    d = dt.date
+    b = spark.createDataFrame([(1, 900, "amy lo", d(2023, 7, 4), 90), (2, 12, "amy lo", d(2023, 7, 4), 30),
+                               (3, 901, "bo ng", d(2023, 6, 1), 60)],
+                              "appoint_id long, pat_id long, practitioner string, app_date date, duration long")
+    ph = spark.createDataFrame([("7|100", "Amy Lo", 7.6, "Sick Leave", "Sick", "LeaveHrs", d(2023, 7, 7))],
+                               "payroll_key string, full_name string, hours double, transaction_type string, "
+                               "leave_reason string, source string, payroll_run_date date")
+    got = sorted((r.practitioner, str(r.week_end), r.hours, r.source_calc)
+                 for r in practitioner_hours(b, [900, 901], ph, "2023-07-01", "2024-06-30").collect())
+    assert got == [("AMY LO", "2023-07-09", 1.5, "AdminMeetingAppts"), ("AMY LO", "2023-07-09", 7.6, "LeaveHrs")]
