@@ -193,3 +193,20 @@ def practitioner_hours(bookings: DataFrame, admin_patients: list, payroll_hours:
     return x.select("practitioner", "date", "week_end", "hours", "transaction_type", "leave_reason", "source_calc",
                     "record_key", D.fiscal_year("week_end").alias("fin_year"),
                     D.fiscal_period("week_end").alias("fin_period"))
+
+
+# One clinic fact -----------------------------------------------------------------------
+
+def clinic_fact(parts: dict[str, DataFrame], date_col: str = "date") -> DataFrame:
+    """Clinic facts stacked into one table tagged by source, with one period key.
+
+    ``parts`` maps a source name to a DataFrame holding ``date_col``; columns
+    a part lacks are NULL.  Every row gets ``fin_year``, ``fin_period`` and
+    ``period`` = fiscal end year x 100 + period, whatever key its source used.
+    """
+    from fundlake.operators.sets import stack
+
+    x = stack({name: df for name, df in parts.items()}, "source")
+    d = F.to_date(date_col)
+    return (x.withColumn("fin_year", D.fiscal_year(d)).withColumn("fin_period", D.fiscal_period(d))
+             .withColumn("period", D.period_key(d)))

@@ -87,3 +87,12 @@ def test_practitioner_hours_stack(spark):
     got = sorted((r.practitioner, str(r.week_end), r.hours, r.source_calc)
                  for r in practitioner_hours(b, [900, 901], ph, "2023-07-01", "2024-06-30").collect())
     assert got == [("AMY LO", "2023-07-09", 1.5, "AdminMeetingAppts"), ("AMY LO", "2023-07-09", 7.6, "LeaveHrs")]
+
+
+def test_clinic_fact_one_period_key(spark):
+    from fundlake.plans.clinic import clinic_fact
+
+    a = spark.createDataFrame([(dt.date(2023, 7, 2), 10.0)], "date date, amount double")
+    b = spark.createDataFrame([(dt.date(2024, 6, 30), 2.5, "AMY")], "date date, hours double, practitioner string")
+    got = sorted((r.source, r.period, r.amount, r.hours) for r in clinic_fact({"payments": a, "hours": b}).collect())
+    assert got == [("hours", 202412, None, 2.5), ("payments", 202401, 10.0, None)]
