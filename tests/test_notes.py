@@ -68,3 +68,22 @@ def test_rebate_held_by_non_primary_person(spark):
     codes = spark.createDataFrame([(2, "Tier 1")], "in_rebate long, description string")
     got = [tuple(r) for r in rebate_line_check(active, rebates, pm, people, codes).collect()]
     assert got == [(1, "A", 12, 2, "A", 11, "Ann Lee", 2, "Tier 1", "Y", "Bo Lee")]
+
+
+def test_rebate_errors_fan_out_by_segment_element(spark):
+    from fundlake.plans.rebates import rebate_errors
+
+    active = spark.createDataFrame([(1, "A"), (2, "A")], "membership_id long, status string")
+    rebates = spark.createDataFrame([(1, 3, "Y", ts(2024, 1, 1)), (2, 1, "N", ts(2024, 1, 1))],
+                                    "membership_id long, rebate_version long, in_rebate string, receive_date timestamp")
+    errors = spark.createDataFrame([(1, 3, ts(2024, 6, 30, 8), 17, 5, "S1", 900), (1, 3, ts(2024, 6, 1), 0, 5, "S1", 901),
+                                    (2, 1, ts(2024, 6, 30), 17, 5, "S1", 902)],
+                                   "membership_id long, rebate_version long, status_date timestamp, "
+                                   "hic_rebate_error long, data_element_id long, hic_rebate_segment string, "
+                                   "hic_rebate_message_id long")
+    ec = spark.createDataFrame([(17, "Bad date")], "hic_rebate_error long, description string")
+    sc = spark.createDataFrame([("S1", "Person")], "hic_rebate_segment string, description string")
+    se = spark.createDataFrame([("S1", 11), ("S1", 12)], "hic_rebate_segment string, data_element_id long")
+    got = sorted((r.membership_id, r.nprint_flag, r.hic_rebate_error_description, r.data_element_id_2)
+                 for r in rebate_errors(active, rebates, errors, ec, sc, se, as_of="2024-07-01").collect())
+    assert got == [(1, "NPrint", "Bad date", 11), (1, "NPrint", "Bad date", 12)]
