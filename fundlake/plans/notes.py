@@ -81,3 +81,29 @@ def write_agent_audit(audit: DataFrame, path: str, month: dt.date | str) -> sink
     """Replace that month's partition of the agent snapshot table (empty months are cleared)."""
     first = dt.date.fromisoformat(str(month)[:10]).replace(day=1)
     return sinks.replace_partitions(audit, path, "snapshot_month", periods=[first])
+
+
+# Retained members ----------------------------------------------------------------------
+
+# Note types recording a retained member and a terminated member.
+RETENTION_NOTE_TYPES = [122, 123]
+
+
+def retained_members(notes: DataFrame, types: DataFrame, premiums: DataFrame, channels: DataFrame) -> DataFrame:
+    """One row per retention or termination note with its operator, annual premium and channel.
+
+    ``notes`` carry ``main_ref_id, sub_ref_type_id, operator, create_datetime,
+    note_text``; ``types`` carry ``sub_ref_type_id, description``;
+    ``premiums`` carry ``membership_id, annual_premium`` (for example
+    ``revenue.annual_premium``, one row per membership); ``channels`` carry
+    ``membership_id, sales_channel`` (one row per membership).  Only
+    memberships with a premium are kept; no channel reads "No Channel".
+    """
+    t = bounded_broadcast(types.select("sub_ref_type_id", F.col("description").alias("retained_or_terminated")))
+    n = (notes.where(F.col("sub_ref_type_id").isin(*RETENTION_NOTE_TYPES)).join(t, "sub_ref_type_id")
+              .withColumnRenamed("main_ref_id", "membership_id"))
+    x = n.join(premiums.select("membership_id", "annual_premium"), "membership_id") \
+         .join(channels.select("membership_id", "sales_channel"), "membership_id", "left")
+    return x.select("membership_id", "retained_or_terminated", "operator",
+                    F.to_date("create_datetime").alias("note_date"), "note_text", "annual_premium",
+                    F.coalesce("sales_channel", F.lit("No Channel")).alias("sales_channel"))

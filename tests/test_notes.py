@@ -87,3 +87,22 @@ def test_rebate_errors_fan_out_by_segment_element(spark):
     got = sorted((r.membership_id, r.nprint_flag, r.hic_rebate_error_description, r.data_element_id_2)
                  for r in rebate_errors(active, rebates, errors, ec, sc, se, as_of="2024-07-01").collect())
     assert got == [(1, "NPrint", "Bad date", 11), (1, "NPrint", "Bad date", 12)]
+
+
+def test_retained_members_with_premium_and_channel(spark, odd):
+    from fundlake.plans import revenue as R
+
+    prem = R.annual_premium(spark, odd)
+    members = [r.membership_id for r in prem.orderBy("membership_id").limit(2).collect()]
+    # Made-up retention notes for the test.
+    notes = spark.createDataFrame([(members[0], 122, "op1", ts(2024, 6, 1), "stayed"),
+                                   (members[1], 123, "op2", ts(2024, 6, 2), "left"),
+                                   (members[1], 5, "op2", ts(2024, 6, 2), "other"),
+                                   (-1, 122, "op3", ts(2024, 6, 3), "no premium")],
+                                  "main_ref_id long, sub_ref_type_id long, operator string, create_datetime timestamp, "
+                                  "note_text string")
+    types = spark.createDataFrame([(122, "Retained"), (123, "Terminated")], "sub_ref_type_id long, description string")
+    chans = spark.createDataFrame([(members[0], "Online")], "membership_id long, sales_channel string")
+    got = sorted((r.membership_id, r.retained_or_terminated, r.sales_channel)
+                 for r in N.retained_members(notes, types, prem, chans).collect())
+    assert got == sorted([(members[0], "Retained", "Online"), (members[1], "Terminated", "No Channel")])
