@@ -1,0 +1,25 @@
+from fundlake.plans.coding import episode_chapter
+
+COLS = ("claim_id long, claim_line_id long, episode_id long, block long, procedure_block long, "
+        "procedure_item_number string, diagnosis_item_number string, primary_item_number string")
+
+
+def test_chapter_steps(spark):
+    rows = [
+        (1, 1, 1, 620, None, "x", "I21.0", "P1"),         # cardiac block, primary code leads, letter P unmapped
+        (2, 1, 2, 30, None, "x", "C50.9", "P1"),          # diagnosis letter C leads -> neoplasm category
+        (3, 1, 3, 2000, 1400, "x", "R10.4", "P1"),        # Other block -> diagnosis; R range -> Other -> procedure block
+        (4, 1, 4, 2000, None, "96273-00", "R99", "P1"),   # still Other -> procedure override
+        (5, 1, 5, 2000, None, "x", "R57.1", "P1"),        # still Other -> code override
+        (6, 1, 6, 2000, None, "x", "H25.1", "P1"),        # H range -> eye
+    ]
+    eps = spark.createDataFrame(rows, COLS)
+    prefixes = spark.createDataFrame([("C", "Neoplasm"), ("I", "Cardiovascular")], "prefix string, category string")
+    ranges = spark.createDataFrame([("R", 0, 99, "Other"), ("H", 0, 59, "Opthalmological"),
+                                    ("H", 60, 95, "Otological")],
+                                   "prefix string, range_start int, range_end int, category string")
+    got = {r.claim_id: (r.chapter_item_number, r.chapter)
+           for r in episode_chapter(eps, prefixes, ranges).collect()}
+    assert got == {1: ("P1", "Cardiovascular"), 2: ("C50.9", "Neoplasm"), 3: ("R10.4", "Musculoskeletal"),
+                   4: ("R99", "Infectious Diseases"), 5: ("R57.1", "Haematological"),
+                   6: ("H25.1", "Opthalmological")}
