@@ -23,3 +23,20 @@ def test_chapter_steps(spark):
     assert got == {1: ("P1", "Cardiovascular"), 2: ("C50.9", "Neoplasm"), 3: ("R10.4", "Musculoskeletal"),
                    4: ("R99", "Infectious Diseases"), 5: ("R57.1", "Haematological"),
                    6: ("H25.1", "Opthalmological")}
+
+
+def test_condition_groups(spark):
+    from fundlake.plans.coding import condition_group
+
+    rows = [(1, "A05.1", 10), (2, "C50.9", None), (3, "V12", 20), (4, "R99", 20), (5, "I25.5", None),
+            (6, "X", 999), (7, None, None)]
+    cl = spark.createDataFrame(rows, "claim_id long, diagnosis_item_number string, procedure_block long")
+    dr = spark.createDataFrame([("A", 0, 9, "Intestinal Infections"), ("C", 50, 50, "Primary malignant neoplasm"),
+                                ("R", 0, 99, "Other"), ("I", 20, 25, "Ischaemic")],
+                               "prefix string, range_start int, range_end int, condition_group string")
+    lg = spark.createDataFrame([("V", "Other"), ("X", "External")], "prefix string, condition_group string")
+    pr = spark.createDataFrame([(1, 15, "Neuro procedures"), (16, 30, "Heart procedures")],
+                               "range_start int, range_end int, condition_group string")
+    got = {r.claim_id: r.condition_group for r in condition_group(cl, dr, lg, pr).collect()}
+    assert got == {1: "Intestinal Infections", 2: "Primary malignant neoplasm", 3: "Heart procedures",
+                   4: "Heart procedures", 5: "Myocardial Disease", 6: "External", 7: "Other"}
