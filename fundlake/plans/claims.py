@@ -601,3 +601,44 @@ def episode_detail(spark: SparkSession, root: str, as_of=None, years: int = 6) -
                     F.coalesce("h.benefit", "g.benefit").alias("benefit"),
                     F.col("h.admission_date").alias("admission_date"),
                     F.col("h.discharge_date").alias("discharge_date"))
+
+
+# Dental claims by provider type and distance ---------------------------------------------
+
+# The own-practice provider group type; providers with no group type are external.
+OWN_PRACTICE_TYPE = "Practise"
+
+
+def competitor_claims(spark: SparkSession, root: str, providers: DataFrame, radius_bands: DataFrame,
+                      since, own_label: str = "Own practice") -> DataFrame:
+    """Paid dental extras lines serviced after ``since`` by own or external provider and radius band.
+
+    ``providers`` carry ``provider_number_id, postcode, suburb,
+    provider_name, provider_group_type``; ``radius_bands`` carry
+    ``postcode, radius`` (the band a provider's postcode lies in around the
+    own clinic).  Provider tables are dimensions: broadcast after a size
+    check, otherwise a shuffle join where adaptive execution splits the
+    provider that holds a large share of the lines.
+    """
+    lines = (S.paid_claim_lines(spark, root, ["claim_id", "claim_line_id", "membership_id", "person_id",
+                                              "provider_number_id", "claim_type", "service_date"])
+             .where((F.col("claim_type") == "A") & (F.col("service_date") > F.lit(since).cast("timestamp_ntz"))))
+    items = (S.claim_items(spark, root).where((F.col("item_kind") == "G") & (F.col("service_type") == DENTAL_SERVICE))
+             .select("claim_id", "claim_line_id", "service_type", "item_number", "num_services", "fee", "benefit"))
+    prov = bounded_broadcast(providers.select(F.trim("provider_number_id").alias("provider_number_id"),
+                                              F.col("postcode").alias("provider_postcode"),
+                                              F.col("suburb").alias("provider_suburb"), "provider_name",
+                                              "provider_group_type"))
+    bands = bounded_broadcast(radius_bands.select(F.col("postcode").alias("provider_postcode"),
+                                                  F.col("radius").alias("radius_band")))
+    x = (lines.join(items, ["claim_id", "claim_line_id"]).join(prov, "provider_number_id", "left")
+              .join(bands, "provider_postcode", "left"))
+    group = (F.when(F.col("provider_group_type") == OWN_PRACTICE_TYPE, F.lit(own_label))
+              .when(F.col("provider_group_type").isNull(), F.lit("External"))
+              .otherwise(F.col("provider_group_type")))
+    d = F.to_date("service_date")
+    return x.select("claim_id", "claim_line_id", "membership_id", "person_id", "provider_number_id", "provider_name",
+                    "provider_postcode", "provider_suburb", group.alias("provider_group"), "radius_band",
+                    "item_number", "num_services", "fee", "benefit", d.alias("service_date"),
+                    F.concat_ws("-", F.col("person_id").cast("string"), d.cast("string")).alias("visit_key"),
+                    D.fiscal_year(d).alias("fin_year"), D.fiscal_period(d).alias("fin_period"))

@@ -18,3 +18,31 @@ def test_matches_sql(spark, sf, con, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_on_odd_rows(spark, odd, odd_con, name):
     assert_same(getattr(C, name)(spark, odd), odd_con, sql_text(name))
+
+
+def test_competitor_claims_on_landed_lines(spark, odd):
+    import duckdb
+
+    prov = spark.read.parquet(f"{odd}/claim_line.parquet").selectExpr("trim(provider_number_id) AS p").distinct() \
+        .where("p IS NOT NULL").orderBy("p").limit(2).collect()
+    own, other = prov[0].p, prov[1].p
+    providers = spark.createDataFrame([(own, "2790", "Lithgow", "Clinic", "Practise"),
+                                       (other, "2000", "Sydney", "Smile Co", "Corporate")],
+                                      "provider_number_id string, postcode string, suburb string, "
+                                      "provider_name string, provider_group_type string")
+    bands = spark.createDataFrame([("2790", "0-50km")], "postcode string, radius string")
+    got = C.competitor_claims(spark, odd, providers, bands, "2000-01-01")
+    rows = got.collect()
+    con = duckdb.connect()
+    want = con.sql(f"""
+        SELECT count(*) FROM (SELECT DISTINCT l.claim_id, l.claim_line_id, trim(l.provider_number_id) p,
+               trim(i.service_type) st, trim(i.item_number) it, i.num_services, i.fee, i.benefit, l.membership_id,
+               l.person_id, l.service_date
+        FROM '{odd}/claim_line.parquet' l JOIN '{odd}/claim_item.parquet' i
+          ON i.claim_id = l.claim_id AND i.claim_line_id = l.claim_line_id
+        WHERE trim(l.claim_line_status_type) = 'P' AND trim(l.claim_type) = 'A' AND trim(i.item_kind) = 'G'
+          AND trim(i.service_type) = 'DEN' AND l.service_date > TIMESTAMP '2000-01-01')""").fetchall()[0][0]
+    assert len(rows) == want
+    groups = {r.provider_number_id: (r.provider_group, r.radius_band) for r in rows}
+    for p, g in groups.items():
+        assert g == {own: ("Own practice", "0-50km"), other: ("Corporate", None)}.get(p, ("External", None))
