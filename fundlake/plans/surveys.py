@@ -95,3 +95,39 @@ def survey_responses(layouts: Sequence[tuple[DataFrame, Mapping[str, Sequence]]]
     """Stacked responses of all layouts that name a member (non-blank member number)."""
     out = stack_surveys(layouts)
     return out.where(F.col("member_number").isNotNull() & (F.trim("member_number") != ""))
+
+
+# Survey catalogue ---------------------------------------------------------------------
+
+SURVEY_RECORD = "id string, name string, ownerId string, lastModified string, creationDate string, isActive boolean"
+QUESTION_RECORD = "QuestionID string, QuestionText string, DataExportTag string, QuestionType string, Selector string"
+
+
+def _split(col: str, prefix: str) -> list[Column]:
+    ts = F.try_to_timestamp(F.col(col))
+    return [F.col(col).alias(prefix), ts.alias(f"{prefix}_timestamp"), F.to_date(ts).alias(f"{prefix}_date"),
+            F.date_format(ts, "HH:mm:ss").alias(f"{prefix}_time")]
+
+
+def survey_catalog(surveys: DataFrame) -> DataFrame:
+    """Survey metadata with each stamp kept as text and split into timestamp, date and time.
+
+    ``surveys`` are records ``id, name, ownerId, lastModified, creationDate,
+    isActive`` (for example read from landed pages with
+    ``read_json_records``); unreadable stamps give NULL parts.
+    """
+    return surveys.select(F.col("id").alias("survey_id"), F.col("name").alias("survey_name"),
+                          F.col("ownerId").alias("survey_owner_id"), *_split("lastModified", "last_modified"),
+                          *_split("creationDate", "creation_date"), F.col("isActive").alias("is_active"))
+
+
+def survey_questions(questions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Question definitions tagged with their survey's current name.
+
+    ``questions`` carry ``survey_id, QuestionID, QuestionText``; the survey
+    name comes from the catalogue by a left join on the survey id.
+    """
+    names = catalog.select("survey_id", "survey_name")
+    return questions.join(names, "survey_id", "left").select(
+        "survey_id", "survey_name", F.col("QuestionID").alias("question_id"),
+        F.col("QuestionText").alias("question_text"))

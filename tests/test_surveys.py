@@ -37,3 +37,31 @@ def test_responses_keep_member_rows(spark):
     spec = {"survey": ("const", "Programs"), "response_id": ("text", "ResponseId"), "member_number": ("text", "MemberNo")}
     got = sorted((r.response_id, r.member_number) for r in V.survey_responses([(a, spec)]).collect())
     assert got == [("R1", "12")]
+
+
+def test_catalog_from_landed_pages(spark):
+    import datetime as dt
+    import json
+    import os
+    import tempfile
+
+    from fundlake.sources.files import read_json_records
+
+    d = tempfile.mkdtemp(prefix="survey-pages-")
+    # Made-up survey metadata for the test.
+    page = {"result": {"elements": [
+        {"id": "SV_1", "name": "Claims NPS", "ownerId": "U1", "lastModified": "2024-07-01T10:15:30Z",
+         "creationDate": "2023-01-02T00:00:00Z", "isActive": True},
+        {"id": "SV_2", "name": "Old", "ownerId": "U1", "lastModified": "not a date", "creationDate": None,
+         "isActive": False}]}}
+    with open(os.path.join(d, "p1.json"), "w") as fh:
+        fh.write(json.dumps(page))
+    cat = V.survey_catalog(read_json_records(spark, d, V.SURVEY_RECORD, "result.elements"))
+    got = {r.survey_id: (r.last_modified_date, r.last_modified_time, r.creation_date_date, r.is_active)
+           for r in cat.collect()}
+    assert got == {"SV_1": (dt.date(2024, 7, 1), "10:15:30", dt.date(2023, 1, 2), True),
+                   "SV_2": (None, None, None, False)}
+    qs = spark.createDataFrame([("SV_1", "QID1", "How likely?"), ("SV_9", "QID1", "Orphan")],
+                               "survey_id string, QuestionID string, QuestionText string")
+    tagged = sorted((r.survey_id, r.survey_name) for r in V.survey_questions(qs, cat).collect())
+    assert tagged == [("SV_1", "Claims NPS"), ("SV_9", None)]
