@@ -670,3 +670,24 @@ def visitor_joins(spark: SparkSession, root: str) -> DataFrame:
         "hospital_product_id", "hospital_cover", F.coalesce(F.col("extras_cover"), F.lit("")).alias("extras_cover"),
         F.trim("cover_type").alias("cover_type"), "gender",
         D.year_boundaries("date_of_birth", "join_date").alias("age"), "cover_state")
+
+
+# Code dimensions ------------------------------------------------------------------------
+
+def conform_code_table(codes: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
+    """A code table extended by a mapping table on its trimmed key (codes without a mapping keep NULLs).
+
+    Used for termination codes (mapped to reason and group) and other small
+    code dimensions; the mapping is broadcast after a size check.
+    """
+    c = codes.withColumn(key, F.trim(F.col(key).cast("string")))
+    extra = [x for x in mapping.columns if x != key and x not in codes.columns]
+    m = bounded_broadcast(mapping.select(F.trim(F.col(key).cast("string")).alias(key), *extra)
+                          .dropDuplicates([key]))
+    return c.join(m, key, "left")
+
+
+def termination_code_dimension(codes: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Termination codes (``termination_code, description`` and flags) with
+    ``termination_reason`` and ``termination_group`` from the mapping table."""
+    return conform_code_table(codes, mapping, "termination_code")
