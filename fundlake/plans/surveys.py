@@ -131,3 +131,30 @@ def survey_questions(questions: DataFrame, catalog: DataFrame) -> DataFrame:
     return questions.join(names, "survey_id", "left").select(
         "survey_id", "survey_name", F.col("QuestionID").alias("question_id"),
         F.col("QuestionText").alias("question_text"))
+
+
+# Survey extracts ---------------------------------------------------------------------------
+
+# Interactions of the clinic satisfaction extract.
+CLINIC_INTERACTIONS = ["Eye Care", "Dental"]
+
+
+def survey_extracts(responses: DataFrame, providers: DataFrame, branches: DataFrame, as_of=None,
+                    years: int = 5) -> DataFrame:
+    """Responses since 1 July ``years`` years before ``as_of`` with provider and branch details,
+    tagged by extract: ``clinic`` (eye-care and dental interactions only), ``display`` and ``analysis``.
+
+    ``responses`` carry ``survey_id, response_id, start_date, interaction,
+    provider_number, branch_id, score, level``; ``providers`` carry
+    ``provider_number, provider_name``; ``branches`` carry ``branch_id,
+    branch_name``.  Each extract holds each response once.
+    """
+    today = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    start = F.make_date(F.year(F.add_months(today, -12 * years)), F.lit(7), F.lit(1))
+    r = responses.where(F.to_date("start_date") >= start)
+    r = (r.join(providers.select("provider_number", "provider_name").dropDuplicates(["provider_number"]),
+                "provider_number", "left")
+          .join(branches.select("branch_id", "branch_name").dropDuplicates(["branch_id"]), "branch_id", "left"))
+    clinic = r.where(F.col("interaction").isin(*CLINIC_INTERACTIONS)).withColumn("extract", F.lit("clinic"))
+    return (clinic.unionByName(r.withColumn("extract", F.lit("display")))
+                  .unionByName(r.withColumn("extract", F.lit("analysis"))))

@@ -65,3 +65,20 @@ def test_catalog_from_landed_pages(spark):
                                "survey_id string, QuestionID string, QuestionText string")
     tagged = sorted((r.survey_id, r.survey_name) for r in V.survey_questions(qs, cat).collect())
     assert tagged == [("SV_1", "Claims NPS"), ("SV_9", None)]
+
+
+def test_extracts_window_and_clinic_subset(spark):
+    import datetime as dt
+
+    resp = spark.createDataFrame([("S1", "R1", dt.date(2019, 7, 1), "Dental", "P1", 1, 9.0, "Promoter"),
+                                  ("S1", "R2", dt.date(2019, 6, 30), "Dental", "P1", 1, 9.0, "Promoter"),
+                                  ("S2", "R3", dt.date(2023, 1, 1), "Claims", None, 2, 3.0, "Detractor")],
+                                 "survey_id string, response_id string, start_date date, interaction string, "
+                                 "provider_number string, branch_id long, score double, level string")
+    prov = spark.createDataFrame([("P1", "Clinic")], "provider_number string, provider_name string")
+    br = spark.createDataFrame([(1, "Lithgow"), (2, "Online")], "branch_id long, branch_name string")
+    got = sorted((r.extract, r.response_id, r.provider_name, r.branch_name)
+                 for r in V.survey_extracts(resp, prov, br, as_of="2024-03-01").collect())
+    assert got == [("analysis", "R1", "Clinic", "Lithgow"), ("analysis", "R3", None, "Online"),
+                   ("clinic", "R1", "Clinic", "Lithgow"),
+                   ("display", "R1", "Clinic", "Lithgow"), ("display", "R3", None, "Online")]
