@@ -642,3 +642,32 @@ def competitor_claims(spark: SparkSession, root: str, providers: DataFrame, radi
                     "item_number", "num_services", "fee", "benefit", d.alias("service_date"),
                     F.concat_ws("-", F.col("person_id").cast("string"), d.cast("string")).alias("visit_key"),
                     D.fiscal_year(d).alias("fin_year"), D.fiscal_period(d).alias("fin_period"))
+
+
+# Clinical claims view -----------------------------------------------------------------------
+
+def clinical_claims(spark: SparkSession, root: str, classified: DataFrame, addresses: DataFrame,
+                    as_of=None) -> DataFrame:
+    """Paid lines of the wide fact with clinical chapter, condition group and the latest address.
+
+    ``classified`` carry ``claim_id, claim_line_id, chapter,
+    condition_group`` (see ``coding.episode_chapter`` and
+    ``coding.condition_group``); ``addresses`` carry ``person_id,
+    membership_id, address_date, postcode, suburb, state`` (person rows
+    have a person id, membership rows only a membership id).  The person's
+    latest address is used, else the membership's latest.  Latest addresses
+    are grouped ``max_by`` per person and per membership before joining.
+    """
+    base = claim_line_detail(spark, root, as_of)
+    cls = classified.select("claim_id", "claim_line_id", "chapter", "condition_group").dropDuplicates(
+        ["claim_id", "claim_line_id"])
+    addr = F.struct("postcode", "suburb", "state")
+    by_person = (addresses.where(F.col("person_id").isNotNull()).groupBy("person_id")
+                 .agg(F.max_by(addr, "address_date").alias("_pa")))
+    by_member = (addresses.where(F.col("person_id").isNull() & F.col("membership_id").isNotNull())
+                 .groupBy("membership_id").agg(F.max_by(addr, "address_date").alias("_ma")))
+    x = (base.join(cls, ["claim_id", "claim_line_id"], "left").join(by_person, "person_id", "left")
+             .join(by_member, "membership_id", "left"))
+    a = F.coalesce("_pa", "_ma")
+    return x.select(*base.columns, "chapter", "condition_group", a["postcode"].alias("postcode"),
+                    a["suburb"].alias("suburb"), a["state"].alias("address_state"))

@@ -46,3 +46,22 @@ def test_competitor_claims_on_landed_lines(spark, odd):
     groups = {r.provider_number_id: (r.provider_group, r.radius_band) for r in rows}
     for p, g in groups.items():
         assert g == {own: ("Own practice", "0-50km"), other: ("Corporate", None)}.get(p, ("External", None))
+
+
+def test_clinical_claims_adds_chapter_and_address(spark, odd):
+    import datetime as dt
+
+    base = C.claim_line_detail(spark, odd)
+    first = base.orderBy("claim_id", "claim_line_id").first()
+    cls = spark.createDataFrame([(first.claim_id, first.claim_line_id, "Cardiovascular", "Ischaemic")],
+                                "claim_id long, claim_line_id long, chapter string, condition_group string")
+    # Made-up addresses for the test.
+    addr = spark.createDataFrame([(first.person_id, first.membership_id, dt.date(2020, 1, 1), "2000", "Sydney", "NSW"),
+                                  (first.person_id, first.membership_id, dt.date(2023, 1, 1), "2790", "Lithgow", "NSW"),
+                                  (None, first.membership_id, dt.date(2024, 1, 1), "9999", "Nowhere", "NT")],
+                                 "person_id long, membership_id long, address_date date, postcode string, "
+                                 "suburb string, state string")
+    out = C.clinical_claims(spark, odd, cls, addr)
+    assert out.count() == base.count()
+    r = out.where((out.claim_id == first.claim_id) & (out.claim_line_id == first.claim_line_id)).first()
+    assert (r.chapter, r.condition_group, r.postcode) == ("Cardiovascular", "Ischaemic", "2790")
