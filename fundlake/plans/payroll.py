@@ -104,8 +104,9 @@ def latest_leave(leave: DataFrame, employees: DataFrame, name_patterns: Sequence
 
 # Employee master ---------------------------------------------------------------------
 
-# Cost accounts whose staff work a 38-hour week; everyone else works 35 hours.
-LONG_WEEK_ACCOUNTS = ["Employee Dentists", "Lithgow Dental"]
+# Cost accounts whose staff work a 38-hour week by default; everyone else works
+# 35 hours.  Callers add their clinics' own cost accounts.
+LONG_WEEK_ACCOUNTS = ["Employee Dentists"]
 
 
 def _service_group(years: Column, archive: bool) -> Column:
@@ -118,11 +119,11 @@ def _service_group(years: Column, archive: bool) -> Column:
              .when(years >= 10, "10+ years"))
 
 
-def _employees(df: DataFrame, archive: bool) -> DataFrame:
+def _employees(df: DataFrame, archive: bool, long_week_accounts) -> DataFrame:
     hired, term = F.to_date("hired_date"), F.to_date("termination_date")
     code = F.regexp_replace("employee_code", "H", "") if archive else F.col("employee_code")
     acct = F.col("default_cost_account_description")
-    basis = F.when(acct.isin(*LONG_WEEK_ACCOUNTS), 38).otherwise(35)
+    basis = F.when(acct.isin(*long_week_accounts), 38).otherwise(35)
     return df.select(
         "employee_id", code.alias("employee_code"), "surname", "first_name", hired.alias("hired_date"),
         D.fiscal_year(hired).alias("hired_fin_year"), F.date_format(F.trunc(hired, "month"), "MMM-yyyy")
@@ -137,7 +138,8 @@ def _employees(df: DataFrame, archive: bool) -> DataFrame:
         (F.col("normal_hours_paid") / basis).alias("fte"), F.lit(archive).alias("from_archive"))
 
 
-def employee_master(current: DataFrame, archive: DataFrame, awards: DataFrame) -> DataFrame:
+def employee_master(current: DataFrame, archive: DataFrame, awards: DataFrame,
+                    long_week_accounts=tuple(LONG_WEEK_ACCOUNTS)) -> DataFrame:
     """Current staff plus archived staff not in the current extract, with fiscal
     years of hire and exit, service group, award minimum rate and FTE.
 
@@ -145,12 +147,15 @@ def employee_master(current: DataFrame, archive: DataFrame, awards: DataFrame) -
     first_name, hired_date, years_of_service, default_cost_account_description,
     termination_date, termination_reason, award, award_level,
     normal_hours_paid``; ``awards`` carry ``award, award_level,
-    min_hourly_rate, pay_point`` (a small rule table).
+    min_hourly_rate, pay_point`` (a small rule table).  Staff of the cost
+    accounts in ``long_week_accounts`` work a 38-hour week, others 35 hours;
+    FTE is normal hours over that week.
     """
     from fundlake.operators.joins import bounded_broadcast
     from fundlake.operators.sets import prefer_current
 
-    staff = prefer_current(_employees(current, False), _employees(archive, True), ["employee_id"])
+    staff = prefer_current(_employees(current, False, long_week_accounts),
+                           _employees(archive, True, long_week_accounts), ["employee_id"])
     a = bounded_broadcast(awards.select("award", "award_level", "min_hourly_rate", "pay_point"))
     return staff.join(a, ["award", "award_level"], "left")
 

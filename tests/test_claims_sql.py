@@ -26,11 +26,11 @@ def test_competitor_claims_on_landed_lines(spark, odd):
     prov = spark.read.parquet(f"{odd}/claim_line.parquet").selectExpr("trim(provider_number_id) AS p").distinct() \
         .where("p IS NOT NULL").orderBy("p").limit(2).collect()
     own, other = prov[0].p, prov[1].p
-    providers = spark.createDataFrame([(own, "2790", "Lithgow", "Clinic", "Practise"),
+    providers = spark.createDataFrame([(own, "2999", "Northside", "Clinic", "Practise"),
                                        (other, "2000", "Sydney", "Smile Co", "Corporate")],
                                       "provider_number_id string, postcode string, suburb string, "
                                       "provider_name string, provider_group_type string")
-    bands = spark.createDataFrame([("2790", "0-50km")], "postcode string, radius string")
+    bands = spark.createDataFrame([("2999", "0-50km")], "postcode string, radius string")
     got = C.competitor_claims(spark, odd, providers, bands, "2000-01-01")
     rows = got.collect()
     con = duckdb.connect()
@@ -57,11 +57,11 @@ def test_clinical_claims_adds_chapter_and_address(spark, odd):
                                 "claim_id long, claim_line_id long, chapter string, condition_group string")
     # Made-up addresses for the test.
     addr = spark.createDataFrame([(first.person_id, first.membership_id, dt.date(2020, 1, 1), "2000", "Sydney", "NSW"),
-                                  (first.person_id, first.membership_id, dt.date(2023, 1, 1), "2790", "Lithgow", "NSW"),
+                                  (first.person_id, first.membership_id, dt.date(2023, 1, 1), "2999", "Northside", "NSW"),
                                   (None, first.membership_id, dt.date(2024, 1, 1), "9999", "Nowhere", "NT")],
                                  "person_id long, membership_id long, address_date date, postcode string, "
                                  "suburb string, state string")
     out = C.clinical_claims(spark, odd, cls, addr)
     assert out.count() == base.count()
     r = out.where((out.claim_id == first.claim_id) & (out.claim_line_id == first.claim_line_id)).first()
-    assert (r.chapter, r.condition_group, r.postcode) == ("Cardiovascular", "Ischaemic", "2790")
+    assert (r.chapter, r.condition_group, r.postcode) == ("Cardiovascular", "Ischaemic", "2999")

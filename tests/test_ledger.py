@@ -5,7 +5,7 @@ from fundlake.plans.ledger import ledger_detail
 ACCOUNTS = [("4000-01-D-01-05 ", "I", "4000-01", "Fees", "4000", "D1", "05"),
             ("5000-01-D-01-05", "B", "5000-01", "Cash", "5000", "D1", "05"),
             ("4100-01-X-01-05", "I", "4100-01", "Other fees", "4100", "X9", "05")]
-SEGMENTS = [("000003", "D1", "Dental"), ("000003", "X9", "Optical"), ("000005", "05", "Lithgow")]
+SEGMENTS = [("000003", "D1", "Dental"), ("000003", "X9", "Optical"), ("000005", "05", "Northside")]
 
 
 def test_actuals_and_budgets_for_one_division(spark):
@@ -26,9 +26,9 @@ def test_actuals_and_budgets_for_one_division(spark):
         f"acctid string, fscsdsg string, fscsyr string, activitysw int, {periods}")
     got = sorted((r.source, r.period, r.month, r.amount, r.budget_version, r.branch, r.create_date)
                  for r in ledger_detail(posts, acc, bud, seg).collect())
-    assert got == [("Actual", 202501, 7, -100.0, None, "Lithgow", dt.datetime(2024, 7, 5, 13, 5, 45, 990000)),
-                   ("Budget", 202501, 7, -10.0, "B1", "Lithgow", None),
-                   ("Budget", 202508, 2, -20.0, "B1", "Lithgow", None)]
+    assert got == [("Actual", 202501, 7, -100.0, None, "Northside", dt.datetime(2024, 7, 5, 13, 5, 45, 990000)),
+                   ("Budget", 202501, 7, -10.0, "B1", "Northside", None),
+                   ("Budget", 202508, 2, -20.0, "B1", "Northside", None)]
 
 
 def test_accounts_decoded_and_placed_by_range(spark):
@@ -40,7 +40,7 @@ def test_accounts_decoded_and_placed_by_range(spark):
         ("A2", "4500-2", "Other", "G9", "4500", "2", "D1", "NSW", "99", None, None, None, None, None),
         ("A3", "x", "Bad", None, "abc", "1", "D1", None, None, None, None, None, None, None)],
         f"acctid string, acctfmttd string, acctdesc string, acctgrpcod string, {cols}")
-    seg = spark.createDataFrame([("000003", "D1", "Dental"), ("000005", "05", "Lithgow"), ("000002", "1", "Fund")],
+    seg = spark.createDataFrame([("000003", "D1", "Dental"), ("000005", "05", "Northside"), ("000002", "1", "Fund")],
                                 "idseg string, segval string, segvaldesc string")
     grp = spark.createDataFrame([("G1", "Revenue")], "acctgrpcod string, acctgrpdes string")
     lay = spark.createDataFrame([("Dental", 4000, 4499, 1, "Income", "Fees", "Clinic"),
@@ -50,8 +50,8 @@ def test_accounts_decoded_and_placed_by_range(spark):
                                 "level2 string, level3 string")
     got = sorted((r.acctid, r.report, r.level2, r.division, r.branch, r.company, r.account_group)
                  for r in account_layout(acc, seg, grp, lay).collect())
-    assert got == [("A1", "Consol", "All", "Dental", "Lithgow", "Fund", "Revenue"),
-                   ("A1", "Dental", "Fees", "Dental", "Lithgow", "Fund", "Revenue"),
+    assert got == [("A1", "Consol", "All", "Dental", "Northside", "Fund", "Revenue"),
+                   ("A1", "Dental", "Fees", "Dental", "Northside", "Fund", "Revenue"),
                    ("A2", "Dental", "Other", "Dental", None, None, None)]
 
 
@@ -63,7 +63,7 @@ def test_extracts_by_prefix_and_receipt_link(spark):
                                  ("5100A", "I", "5100-A", "Frames", "5100", "EY", "05"),
                                  ("4000D", "I", "4000-D", "Fees", "4000", "D1", "05")],
                                 f"acctid string, accttype string, acctfmttd string, acctdesc string, {cols}")
-    seg = spark.createDataFrame([("000003", "EY", "Eyeware"), ("000003", "D1", "Dental"), ("000005", "05", "Lithgow")],
+    seg = spark.createDataFrame([("000003", "EY", "Eyeware"), ("000003", "D1", "Dental"), ("000005", "05", "Northside")],
                                 "idseg string, segval string, segvaldesc string")
     posts = spark.createDataFrame([(a, 20240705, 0, "u", 20240704, "2025", "01", i, "d", 10.0, 1.0, ref)
                                    for i, (a, ref) in enumerate([("41502E01", "R1"), ("5100A", "R2"), ("4000D", "RC9"),

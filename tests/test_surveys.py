@@ -76,9 +76,9 @@ def test_extracts_window_and_clinic_subset(spark):
                                  "survey_id string, response_id string, start_date date, interaction string, "
                                  "provider_number string, branch_id long, score double, level string")
     prov = spark.createDataFrame([("P1", "Clinic")], "provider_number string, provider_name string")
-    br = spark.createDataFrame([(1, "Lithgow"), (2, "Online")], "branch_id long, branch_name string")
+    br = spark.createDataFrame([(1, "Northside"), (2, "Online")], "branch_id long, branch_name string")
     got = sorted((r.extract, r.response_id, r.provider_name, r.branch_name)
                  for r in V.survey_extracts(resp, prov, br, as_of="2024-03-01").collect())
-    assert got == [("analysis", "R1", "Clinic", "Lithgow"), ("analysis", "R3", None, "Online"),
-                   ("clinic", "R1", "Clinic", "Lithgow"),
-                   ("display", "R1", "Clinic", "Lithgow"), ("display", "R3", None, "Online")]
+    assert got == [("analysis", "R1", "Clinic", "Northside"), ("analysis", "R3", None, "Online"),
+                   ("clinic", "R1", "Clinic", "Northside"),
+                   ("display", "R1", "Clinic", "Northside"), ("display", "R3", None, "Online")]
