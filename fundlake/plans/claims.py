@@ -34,6 +34,12 @@ BENEFIT_BANDS = [(0, "<$0"), (5, "0-$4.99"), (10, "5-$9.99"), (15, "10-$14.99"),
 OVERSEAS_WORDS = ["Visitor", "Overseas"]
 
 
+def _raw_items(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed items with repeats kept: :func:`items_by_line` takes maxima, which
+    repeated copies cannot change, so removing them first would only add a shuffle."""
+    return S.trim_text(S.read_table(spark, root, "claim_item"))
+
+
 def items_by_line(items: DataFrame) -> DataFrame:
     """One row per claim line with its hospital (``h``) and general (``g``) item as structs."""
     fields = [*ITEM_VALUES, "assessing_code_type", "num_beddays"]
@@ -72,7 +78,7 @@ DETAIL_COLUMNS = ["claim_id", "claim_line_id", "membership_id", "person_id", "cl
 
 def claim_detail(spark: SparkSession, root: str) -> DataFrame:
     """One detail row per claim line, combining its hospital and general items."""
-    return claim_detail_rows(S.claim_lines(spark, root), S.claim_items(spark, root)).select(*DETAIL_COLUMNS)
+    return claim_detail_rows(S.claim_lines_by_key(spark, root), _raw_items(spark, root)).select(*DETAIL_COLUMNS)
 
 
 def write_claim_detail(detail: DataFrame, path: str) -> sinks.LoadReport:
@@ -95,7 +101,7 @@ def claim_aggregate_rows(detail_rows: DataFrame) -> DataFrame:
 
 def claim_aggregate(spark: SparkSession, root: str) -> DataFrame:
     """Paid claim totals by service month, paid month and detail type."""
-    rows = claim_detail_rows(S.claim_lines(spark, root), S.claim_items(spark, root))
+    rows = claim_detail_rows(S.claim_lines_by_key(spark, root), _raw_items(spark, root))
     return claim_aggregate_rows(rows).select("service_month", "paid_month", "detail_type",
                                              "provider_number_id", "lines", "fee", "benefit", "beddays")
 

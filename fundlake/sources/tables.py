@@ -65,6 +65,17 @@ def claim_lines(spark: SparkSession, root: str,
     return trim_text(read_table(spark, root, "claim_line", columns)).distinct()
 
 
+def claim_lines_by_key(spark: SparkSession, root: str,
+                       columns: Iterable[str] | None = None) -> DataFrame:
+    """Claim lines, text trimmed, one row per (claim_id, claim_line_id).
+
+    Rows equal in the key are copies, so this equals removing exact repeats;
+    the dedupe leaves the rows hash-partitioned by the key, which a following
+    join on the key reuses instead of shuffling again.
+    """
+    return trim_text(read_table(spark, root, "claim_line", columns)).dropDuplicates(CLAIM_LINE_KEY)
+
+
 def paid_claim_lines(spark: SparkSession, root: str,
                      columns: Iterable[str] | None = None) -> DataFrame:
     """Deduplicated claim lines whose trimmed status is P (paid)."""
