@@ -78,10 +78,18 @@ def claim_lines_by_key(spark: SparkSession, root: str,
 
 def paid_claim_lines(spark: SparkSession, root: str,
                      columns: Iterable[str] | None = None) -> DataFrame:
-    """Deduplicated claim lines whose trimmed status is P (paid)."""
+    """Deduplicated claim lines whose trimmed status is P (paid).
+
+    When the key columns are selected, repeats are removed by key (see
+    :func:`claim_lines_by_key`), so joins on the key reuse the partitioning;
+    otherwise exact repeats of the selected columns are removed.
+    """
     cols = None if columns is None else list(dict.fromkeys(
         [*columns, "claim_line_status_type"]))
-    df = claim_lines(spark, root, cols).where(F.col("claim_line_status_type") == "P")
+    keyed = cols is None or all(k in cols for k in CLAIM_LINE_KEY)
+    paid = trim_text(read_table(spark, root, "claim_line", cols)).where(F.col("claim_line_status_type") == "P")
+    # The status filter runs before the dedupe, so only paid lines are shuffled.
+    df = paid.dropDuplicates(CLAIM_LINE_KEY) if keyed else paid.distinct()
     return df if columns is None else df.select(*columns)
 
 
