@@ -95,3 +95,18 @@ def test_sinks_refresh_append_once_and_merge(spark):
     once = sorted(tuple(r) for r in sinks.merge_by_key(newer, f"{base}/m", ["id"], [F.col("day")]).collect())
     twice = sorted(tuple(r) for r in sinks.merge_by_key(newer, f"{base}/m", ["id"], [F.col("day")]).collect())
     assert once == twice == [(1, d(2024, 1, 1), "x"), (2, d(2024, 1, 3), "y2"), (3, d(2024, 1, 3), "z")]
+
+
+def test_bounded_broadcast_hints_only_within_the_bound(spark):
+    from fundlake.operators.joins import bounded_broadcast
+
+    big = spark.range(5000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = big.join(bounded_broadcast(small, 100), "k")._jdf.queryExecution().executedPlan().toString()
+        beyond = big.join(bounded_broadcast(small, 5), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
