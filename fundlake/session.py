@@ -40,13 +40,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory."""
+    """A fresh folder under the cluster's shared checkpoint directory.
+
+    It is removed when the application ends.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store prefix) before running this job")
-    return f"{base.rstrip('/')}/fundlake/{purpose}/{uuid.uuid4().hex}"
+    path = f"{base.rstrip('/')}/fundlake/{purpose}/{uuid.uuid4().hex}"
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
 
 
 def scale_settings(input_bytes: int, executor_cores: int, executors: int,
