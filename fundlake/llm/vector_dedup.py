@@ -46,7 +46,8 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, *, cell_rows: int = 1
     or hold a null or non-finite number link with nothing, nor do those without
     an id.  Repeated rows count as vectors of their own.
 
-    Centres are fitted on ``sample_rows`` vectors, picked by hash.  A vector
+    Centres are fitted on ``sample_rows`` vectors, picked by hash, as many as give
+    the largest label cells of about ``cell_rows`` vectors.  A vector
     visits a cell if it lies within ``reach`` times the longest possible distance
     of a linked vector from the border between that cell and its own: at 1 no
     link can be missed, at 0.5 only one whose whole difference points across a
@@ -61,7 +62,8 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, *, cell_rows: int = 1
         F.first("embedding").alias("embedding")).withColumn("size", F.size("embedding")), "distinct-vectors")
 
     cells = {}
-    for size, n in distinct.groupBy("size").count().collect():
+    largest = distinct.groupBy("size", "label").count().groupBy("size").agg(F.max("count"))
+    for size, n in largest.collect():
         some = distinct.where(F.col("size") == size).orderBy(F.xxhash64("copy")).limit(sample_rows).select("embedding").toPandas()
         sample = unit(np.stack(some["embedding"]).astype(np.float64))
         cells[size] = cell_centres(sample, min(most_cells, len(sample), max(1, round(n / cell_rows))))

@@ -51,8 +51,8 @@ def captures(pages: DataFrame) -> DataFrame:
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     slim = pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("bytes"))
-    shared = (slim.where(F.col("bytes") >= SMALLEST_SHARED).groupBy("digest")
-              .agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    shared = saved(slim.where(F.col("bytes") >= SMALLEST_SHARED).groupBy("digest")
+                   .agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-payloads")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"),
                         capture_key(F.col("url")).alias("key"))
     refers = F.when(~F.col("stored").eqNullSafe(F.col("page_id")), F.col("stored"))
