@@ -233,7 +233,7 @@ def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     return similar_documents(read(spark, root, "documents").select("doc_id", "text"))
 
 
-def one_of_each_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without near copies of smaller id; rows without an id stay."""
     docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
     repeats = similar_documents(docs).where("not kept").select("doc_id").distinct()

@@ -124,7 +124,7 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     return mix_sources(saved(docs, "mix-sizes")).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the default mix: a row for each time one is taken.
 
     Where a quota ends within a document, that document's last copy ends there

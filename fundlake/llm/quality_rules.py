@@ -177,7 +177,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("row.doc_id", "stats.*", "base_failed", "kept")
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged."""
     judged = robust_verdict(saved(text_statistics(docs), "quality-statistics"))
     return judged.where("kept").select("row.*")

@@ -15,20 +15,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.shingles import STEP, mix
 from fundlake.llm.tables import read, saved
-from fundlake.llm.words import pieces
+from fundlake.llm.words import dealt_rows, pieces
 
 LENGTH, KEY = 100, 32
 BEFORE = LENGTH - KEY  # an anchor's strings start at most this far before it
 WIDTH = BEFORE + LENGTH
 BYTE = mix(np.arange(1, 257, dtype=np.uint64) * STEP)
 INVERSE = np.uint64(pow(int(STEP), -1, 2**64))
-LONGS, INTS = np.dtype("<i8"), np.dtype("<i4")
+INTS = np.dtype("<i4")
 FOUND = "chunk int, places binary, unsure boolean"
 
 
@@ -117,10 +118,8 @@ def joined(column: pa.Array, kind: np.dtype) -> np.ndarray:
 
 def dealt(key: np.ndarray, *tables: np.ndarray) -> Iterator[tuple]:
     """For each value of ``key``: the value and the tables' rows with it, in their order."""
-    order = np.argsort(key, kind="stable")
-    cuts = np.flatnonzero(np.diff(key[order], prepend=-1))
-    for lo, hi in zip(cuts.tolist(), [*cuts[1:].tolist(), len(key)]):
-        yield int(key[order[lo]]), *(columns(t[order[lo:hi]]) for t in tables)
+    for value, rows in dealt_rows(key):
+        yield value, *(columns(t[rows]) for t in tables)
 
 
 def repeats(place: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,7 +223,7 @@ def removed_intervals(docs: DataFrame, chunks: int) -> DataFrame:
             sums += BYTE[text[:, k]] * scale[k]
         for start in range(BEFORE + 1):  # the string from `start` on, for all contexts at once
             whole = np.flatnonzero((context["left"] >= BEFORE - start) & (context["right"] >= start + KEY))
-            repeated[whole, start + 1 - 1] = repeats(place[whole], sums[whole])[0]
+            repeated[whole, start] = repeats(place[whole], sums[whole])[0]
             if start < BEFORE:
                 sums = (sums - BYTE[text[:, start]]) * INVERSE + BYTE[text[:, start + LENGTH]] * scale[-1]
         edge = np.diff(np.pad(repeated, ((0, 0), (1, 0))).astype(np.int8), axis=1)
@@ -292,6 +291,18 @@ def without_repeats(docs: DataFrame, chunk_documents: int = 2000) -> DataFrame:
         cut, f"{fields}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with what is left of their texts; a character cut in part goes."""
+
+    @F.pandas_udf("string")
+    def decoded(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
+
+    left = without_repeats(docs.select("doc_id", "text", "lang", "source"))
+    return (left.select("doc_id", decoded("kept").alias("text"), "lang", "source")
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Digest of what is left of every document."""
     left = without_repeats(read(spark, root, "documents").select("doc_id", "text"))

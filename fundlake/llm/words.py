@@ -12,10 +12,10 @@ import pyarrow.compute as pc
 PIECE_BYTES = 4_000_000
 
 
-def pieces(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts have about ``PIECE_BYTES`` together."""
+def pieces(batch: pa.RecordBatch, text: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts have about ``size`` bytes together."""
     sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
     for lo, hi in zip(starts, [*starts[1:], len(part)]):
         yield batch.slice(lo, hi - lo)
@@ -42,3 +42,11 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     ends = np.cumsum(lengths)
     shift = np.repeat(starts - (ends - lengths), lengths)
     return flat[shift + np.arange(len(shift))]
+
+
+def dealt_rows(key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value of ``key`` with the numbers of its rows, in order."""
+    order = np.argsort(key, kind="stable")
+    cuts = np.flatnonzero(np.diff(key[order], prepend=-1)).tolist()
+    for lo, hi in zip(cuts, [*cuts[1:], len(key)]):
+        yield int(key[order[lo]]), order[lo:hi]
