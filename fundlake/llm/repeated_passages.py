@@ -12,7 +12,7 @@ over tasks by the anchor's hash, as arrays of numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -245,17 +245,18 @@ def removed_intervals(docs: DataFrame, chunks: int) -> DataFrame:
         partly.select("chunk", none.alias("places"), "intervals"))
 
 
-def without_repeats(docs: DataFrame, chunk_documents: int = 2000) -> DataFrame:
+def without_repeats(docs: DataFrame, carried: Sequence[str] = (), chunk_documents: int = 2000) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document.
 
     A byte goes if any 100-byte string over it also starts earlier: in a document
     with a smaller id, or earlier in the same one.  Strings never cross documents.
     A null text is empty; a null id comes last.  Rows with the same id are not
     earlier than each other at the same byte, so exact copies of a row all stay.
-    Other columns of ``docs`` come along.  ``docs`` is read several times.
+    The columns named in ``carried`` come along.  ``docs`` is read several times.
     """
     chunks = max(1, docs.count() // chunk_documents)
     row = F.xxhash64("doc_id", "text")
+    docs = docs.select("doc_id", "text", *carried)
     keyed = docs.withColumns({"row": row, "chunk": F.pmod(row, F.lit(chunks)).cast("int")})
     gone = removed_intervals(keyed, chunks)
     names = [c for c in docs.columns if c != "text"]
@@ -298,7 +299,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def decoded(kept: pd.Series) -> pd.Series:
         return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
 
-    left = without_repeats(docs.select("doc_id", "text", "lang", "source"))
+    left = without_repeats(docs, ["lang", "source"])
     return (left.select("doc_id", decoded("kept").alias("text"), "lang", "source")
             .withColumn("n_chars", F.length("text").cast("long")))
 
