@@ -52,7 +52,7 @@ def path_of(url: Column) -> Column:
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that fits, as (verdict, pattern); null if none does."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<verdict:string,pattern:string>")
     for rule in sorted(rules, key=lambda r: len(r.pattern)):
         both = F.struct(F.lit(rule.verdict).alias("verdict"), F.lit(rule.pattern).alias("pattern"))
         found = F.when(rule.fits(host, path), both).otherwise(found)
