@@ -122,7 +122,7 @@ def test_scores(odd_docs, no_docs):
     assert suffix_tree.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
 
 
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.1"])
 def test_tree_predicts_held_out_texts_better_than_word_counts(spark, sf):
     found = suffix_tree.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], sf)).where("held_out")
     tree, words = found.agg(F.sum("score"), F.sum("base_score")).first()
