@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.rules import contains_any
 from fundlake.operators.stats import exact_quantiles
 from fundlake.sources import tables as S
 
@@ -288,83 +287,53 @@ def case_fold_assignment(spark: SparkSession, root: str, milestone: int = 4, k:
 # Closure outcomes and primary services --------------------------------------------
 
 def closure_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Closure status per rehabilitation claim and whether the claimant returned to work.
+    """Closure status per case file and whether the claimant returned to work.
 
-    The status is the claim's own outcome text (trimmed; blank is unknown).
-    ``is_rtw`` is true for outcomes that start with "Returned", false for
-    other outcomes and NULL when the outcome is unknown.
+    An active outcome code gives its name and whether its group is return to
+    work.  Cases without a code, or with an unknown or inactive one, keep
+    their own outcome text and an unknown (NULL) flag.
     """
-    c = S.read_table(spark, root, "rehab_case", ["claim_no", "date_closed_last", "outcome_type_last"])
-    status = S.blank_to_null(F.col("outcome_type_last"))
-    return c.select(F.trim("claim_no").alias("claim_no"), F.col("date_closed_last").isNotNull().alias("closed"),
-                    F.col("date_closed_last").alias("date_closed"), status.alias("closure_status"),
-                    F.when(status.isNotNull(), status.startswith("Returned")).alias("is_rtw")).distinct()
-
-
-SERVICE_CLASSES = ["NE", "SE", "SS", "other"]
-
-# Service type words that make a service a specialist service (class SS).
-SPECIALIST_SERVICE_WORDS = [
-    "assessment", "return to function", "non-vocational", "pre employment services",
-    "workforce australia - allied health program", "generic", "employee assistance program",
-    "lifetime care and support", "accounts", "dva - wasp - program", "rsl - lane", "fdc construction",
-    "frdc (fisheries)",
-]
-
-
-def services(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (case, service) from its bills: first and last bill date and the
-    service type, named by the distinct bill templates of the service."""
-    b = S.read_table(spark, root, "case_bill", ["claim_no", "case_service_id", "bill_date", "template_name"])
-    b = b.withColumn("claim_no", F.trim("claim_no")).withColumn("template_name", S.blank_to_null(F.col("template_name")))
-    g = b.groupBy("claim_no", "case_service_id").agg(
-        F.min("bill_date").alias("referral_date"), F.max("bill_date").alias("date_closed"),
-        F.array_sort(F.collect_set("template_name")).alias("_types"))
-    return g.select("claim_no", "case_service_id", "referral_date", "date_closed",
-                    F.when(F.size("_types") > 0, F.concat_ws("; ", "_types")).alias("service_type"))
-
-
-def service_priority(service_type: Column) -> Column:
-    """1 for new- or same-employer services, 2 for assessments, 3 otherwise, 99 when unnamed."""
-    t = F.lower(service_type)
-    return (F.when(service_type.isNull(), 99)
-             .when(t.contains("new employer") | t.contains("same employer"), 1)
-             .when(t.contains("assessment"), 2).otherwise(3))
-
-
-def service_class(service_type: Column) -> Column:
-    """NE (new employer), SE (same employer), SS (specialist service) or other."""
-    t = F.lower(F.coalesce(service_type, F.lit("none")))
-    return (F.when(t.contains("new employer"), "NE").when(t.contains("same employer"), "SE")
-             .when(contains_any(t, SPECIALIST_SERVICE_WORDS), "SS").otherwise("other"))
+    active = (S.codes(spark, root, "OUTCOME").where("is_flagged").groupBy("code")
+              .agg(F.min_by(F.struct("name", "group_name"), "code_id").alias("outcome")))
+    c = S.read_table(spark, root, "case_file", ["claim_no", "outcome_code", "outcome_text"])
+    x = c.join(active, F.col("outcome_code").cast("string") == F.col("code"), "left")
+    known = F.col("outcome").isNotNull()
+    return x.select("claim_no", F.trim(F.when(known, F.col("outcome.name")).otherwise(F.col("outcome_text"))).alias("closure_status"),
+                    F.when(known, F.col("outcome.group_name").eqNullSafe("RTW")).alias("is_rtw"))
 
 
 def primary_service(spark: SparkSession, root: str) -> DataFrame:
-    """The primary service of each case: best priority, then the latest closure
-    (then the lowest service id), with its class.  Ranked in a window per case,
-    which holds only that case's few services."""
-    s = services(spark, root).join(S.read_table(spark, root, "rehab_case", ["claim_no"])
-                                   .select(F.trim("claim_no").alias("claim_no")), "claim_no", "left_semi")
-    s = s.withColumn("priority", service_priority(F.col("service_type")).cast("int"))
-    w = Window.partitionBy("claim_no").orderBy("priority", F.col("date_closed").desc_nulls_last(), "case_service_id")
-    top = s.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return top.select("claim_no", "case_service_id", "service_type", "priority", "referral_date", "date_closed",
-                      service_class(F.col("service_type")).alias("case_class"))
+    """The primary service of each case: best priority, then the latest closure, then the lowest id.
+
+    Priority and class come from the service codes; a type without a code has
+    priority 99 and class ``other``.  Cases without a service are left out.
+    """
+    label = lambda c: F.lower(F.trim(c))
+    kinds = (S.codes(spark, root, "SERVICE").groupBy(label(F.col("code")).alias("_type"))
+             .agg(F.min(F.struct("rank", "group_name")).alias("_kind")))
+    s = S.read_table(spark, root, "case_file", ["claim_no", "services"]).select("claim_no", F.inline("services"))
+    s = s.join(kinds, label(F.col("service_type")) == F.col("_type"), "left").select(
+        "claim_no", "case_service_id", F.trim("service_type").alias("service_type"),
+        F.coalesce("_kind.rank", F.lit(99)).alias("priority"),
+        F.coalesce("_kind.group_name", F.lit("other")).alias("service_class"), "date_requested", "date_closed", "consultant")
+    order = F.struct("priority", F.col("date_closed").isNull(), -F.unix_date("date_closed"), "case_service_id")
+    first = F.min_by(F.struct(*s.columns[1:]), order).alias("s")
+    return s.groupBy("claim_no").agg(first).select("claim_no", "s.*")
 
 
 def service_referrals_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Primary services per referral month and class, every month from the first to
-    the last referral present (zero when none).  The month spine comes from one
-    small min/max aggregate and a ``sequence`` explode; classes are the four
-    fixed labels."""
-    p = primary_service(spark, root).withColumn("month", F.trunc("referral_date", "month"))
-    counts = p.groupBy("month", "case_class").agg(F.count(F.lit(1)).alias("referrals"))
-    bounds = p.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    spine = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
-    grid = spine.select("month", F.explode(F.array(*[F.lit(c) for c in SERVICE_CLASSES])).alias("case_class"))
-    return (grid.join(counts, ["month", "case_class"], "left")
-                .select("month", "case_class", F.coalesce("referrals", F.lit(0)).cast("long").alias("referrals")))
+    """Primary services per month requested and class, with 0 for months without one.
+
+    The grid runs from the first to the last month and over the classes
+    present, both taken from one small aggregate.
+    """
+    p = primary_service(spark, root).select(F.trunc("date_requested", "month").alias("month"), "service_class")
+    counts = p.where("month is not null").groupBy("month", "service_class").agg(F.count(F.lit(1)).alias("referrals"))
+    span = counts.agg(F.min("month").alias("lo"), F.max("month").alias("hi"), F.collect_set("service_class").alias("classes"))
+    months = span.where("lo is not null").select(F.explode(F.expr("sequence(lo, hi, interval 1 month)")).alias("month"), "classes")
+    grid = months.select("month", F.explode("classes").alias("service_class"))
+    return grid.join(counts, ["month", "service_class"], "left").select(
+        "month", "service_class", F.coalesce("referrals", F.lit(0)).alias("referrals"))
 
 
 # Programme participants ----------------------------------------------------------------

@@ -621,55 +621,40 @@ def membership_reporting(spark: SparkSession, root: str) -> DataFrame:
 
 # Visitor joins -------------------------------------------------------------------
 
-# Membership status codes as reported to the visitor-cover team.
-VISITOR_STATUS_LABELS = {"P": "Prospective", "A": "Active", "T": "Terminated"}
-
-
 def visitor_joins(spark: SparkSession, root: str) -> DataFrame:
-    """Primary applicants of non-terminated memberships that joined on a visitor product.
-
-    The membership's latest snapshot gives its status, join date, state,
-    channel and agent; the cover version in force on the join date (highest
-    version started on or before it) gives the products held at joining.
-    Kept when that hospital product is a visitor / overseas product.  Age is
-    counted in calendar years at the join date.  Every input is reduced to
-    one row per membership (or person) before the joins, all keyed by
-    membership.
+    """Primary applicants of memberships that joined on a visitor product, with their visa.
+
+    A membership counts if its latest snapshot row is not terminated and the
+    cover in force on its join date (the highest version started by then) holds
+    a hospital product of the visitor tier.  Age is counted in calendar years.
+    Visa fields are NULL for memberships without one on file.
     """
-    cols = ["membership_id", "rundate", "memship_status", "join_date", "cover_state",
-            "sales_channel_description", "agent_description"]
-    snap = S.trim_text(S.read_table(spark, root, "member_snapshot", cols))
-    others = [c for c in cols if c not in ("membership_id", "rundate")]
-    latest = (snap.groupBy("membership_id")
-                  .agg(F.max_by(F.struct(*others), F.struct("rundate", *others)).alias("r"))
-                  .select("membership_id", "r.*")
-                  .where(F.col("memship_status") != "T"))
-    vp = versions_with_products(S.covers(spark, root), S.cover_products(spark, root), S.products(spark, root))
-    held = asof_version_join(latest, vp, ["membership_id"], "join_date", "cover_from_date", "cover_version",
-                             {"cover_type": "cover_type", "hospital_product_id": "hospital_product_id",
-                              "extras_product_id": "extras_product_id"}, how="inner")
-    prods = S.products(spark, root)
-    visitor = bounded_broadcast(overseas_products(prods))
-    held = held.join(visitor, held.hospital_product_id == visitor.product_id, "left_semi")
-    prim = primary_persons(S.person_memberships(spark, root))
-    people = S.persons(spark, root).select(F.col("person_id").alias("primary_person_id"), "gender",
-                                           "date_of_birth", "surname")
-    names = bounded_broadcast(prods.select("product_id", "description"))
-    hosp = names.select(F.col("product_id").alias("_h"), F.col("description").alias("hospital_cover"))
-    extras = names.select(F.col("product_id").alias("_x"), F.col("description").alias("extras_cover"))
-    x = (held.join(prim, "membership_id", "inner").join(people, "primary_person_id", "left")
-             .join(hosp, F.col("hospital_product_id") == F.col("_h"), "left")
-             .join(extras, F.col("extras_product_id") == F.col("_x"), "left"))
+    fields = ["memship_status", "join_date", "cover_state", "sales_channel_description"]
+    snap = S.read_table(spark, root, "member_snapshot", ["membership_id", "rundate", *fields])
+    latest = (snap.groupBy("membership_id").agg(F.max_by(F.struct(*fields), "rundate").alias("r"))
+              .select("membership_id", "r.*").where(F.trim("memship_status") != "T"))
+    versions = S.read_table(spark, root, "cover", ["membership_id", "cover_version", "cover_from_date"])
+    joined = (latest.select("membership_id", "join_date").join(versions, "membership_id")
+              .where("cover_from_date <= join_date").groupBy("membership_id").agg(F.max("cover_version").alias("cover_version")))
+    prods = S.read_table(spark, root, "product", ["product_id", "product_type", "tier", "description"])
+    kind, named = F.trim("product_type"), F.struct("product_id", "description")
+    held = (joined.join(S.read_table(spark, root, "cover_product", ["membership_id", "cover_version", "product_id"]),
+                        ["membership_id", "cover_version"]).join(prods, "product_id").groupBy("membership_id")
+            .agg(F.max(F.when((kind == "H") & (F.trim("tier") == "Visitor"), named)).alias("hospital"),
+                 F.max(F.when(kind == "A", named)).alias("extras")).where("hospital is not null"))
+    applicant = (S.read_table(spark, root, "person_membership", ["membership_id", "person_id", "relationship"])
+                 .where("relationship = 1").groupBy("membership_id").agg(F.min("person_id").alias("person_id")))
+    people = S.read_table(spark, root, "person", ["person_id", "gender", "date_of_birth"])
+    visas = S.read_table(spark, root, "member_file", ["membership_id", "visa"])
+    x = (latest.join(held, "membership_id").join(applicant, "membership_id").join(people, "person_id", "left")
+         .join(visas, "membership_id", "left"))
     return x.select(
-        F.last_day("join_date").alias("join_month"), F.to_date("join_date").alias("join_date"),
-        "membership_id", recode(F.col("memship_status"), VISITOR_STATUS_LABELS, "default", "NA")
-        .alias("membership_status"),
-        F.col("sales_channel_description").alias("sales_channel"),
-        F.coalesce(F.col("agent_description"), F.lit("")).alias("agent_name"),
-        F.col("primary_person_id").alias("person_id"), "surname",
-        "hospital_product_id", "hospital_cover", F.coalesce(F.col("extras_cover"), F.lit("")).alias("extras_cover"),
-        F.trim("cover_type").alias("cover_type"), "gender",
-        D.year_boundaries("date_of_birth", "join_date").alias("age"), "cover_state")
+        "membership_id", "person_id", "join_date", F.last_day("join_date").alias("join_month_end"),
+        F.trim("memship_status").alias("memship_status"), F.col("hospital.description").alias("hospital_cover"),
+        F.coalesce("extras.description", F.lit("")).alias("extras_cover"),
+        F.trim("sales_channel_description").alias("sales_channel"), F.trim("cover_state").alias("cover_state"), "gender",
+        (F.year("join_date") - F.year("date_of_birth")).alias("age"),
+        *[F.col(f"visa.{c}").alias(c) for c in ("visa_type", "visa_start_date", "visa_end_date", "country_name")])
 
 
 # Code dimensions ------------------------------------------------------------------------

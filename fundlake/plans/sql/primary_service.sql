@@ -1,28 +1,14 @@
 -- The primary service of each case: priority, then latest closure, then lowest service id; with its class.
-WITH b AS (
-  SELECT trim(claim_no) AS claim_no, case_service_id, bill_date, nullif(trim(template_name), '') AS t FROM case_bill
-),
-s AS (
-  SELECT claim_no, case_service_id, min(bill_date) AS referral_date, max(bill_date) AS date_closed,
-         nullif(array_to_string(list_sort(list_distinct(list(t))), '; '), '') AS service_type
-  FROM b GROUP BY 1, 2
-),
-p AS (
-  SELECT *, CASE WHEN service_type IS NULL THEN 99
-                 WHEN lower(service_type) LIKE '%new employer%' OR lower(service_type) LIKE '%same employer%' THEN 1
-                 WHEN lower(service_type) LIKE '%assessment%' THEN 2 ELSE 3 END AS priority
-  FROM s WHERE claim_no IN (SELECT trim(claim_no) FROM rehab_case)
+WITH s AS (SELECT claim_no, unnest(services, recursive := true) FROM case_file),
+kinds AS (
+  SELECT lower(trim(code)) AS t, rank, group_name,
+         row_number() OVER (PARTITION BY lower(trim(code)) ORDER BY rank, group_name) AS rn
+  FROM code_list WHERE code_set = 'SERVICE'
 ),
 r AS (
-  SELECT *, row_number() OVER (PARTITION BY claim_no ORDER BY priority, date_closed DESC NULLS LAST,
-                                                              case_service_id) AS rn
-  FROM p
+  SELECT s.*, coalesce(k.rank, 99) AS priority, coalesce(k.group_name, 'other') AS service_class,
+         row_number() OVER (PARTITION BY claim_no ORDER BY coalesce(k.rank, 99), date_closed DESC NULLS LAST, case_service_id) AS rn
+  FROM s LEFT JOIN kinds k ON k.t = lower(trim(s.service_type)) AND k.rn = 1
 )
-SELECT claim_no, case_service_id, service_type, priority, referral_date, date_closed,
-       CASE WHEN lower(coalesce(service_type, 'none')) LIKE '%new employer%' THEN 'NE'
-            WHEN lower(coalesce(service_type, 'none')) LIKE '%same employer%' THEN 'SE'
-            WHEN regexp_matches(lower(coalesce(service_type, 'none')),
-                 'assessment|return to function|non-vocational|pre employment services|workforce australia - allied health program|generic|employee assistance program|lifetime care and support|accounts|dva - wasp - program|rsl - lane|fdc construction|frdc \(fisheries\)')
-              THEN 'SS'
-            ELSE 'other' END AS case_class
+SELECT claim_no, case_service_id, trim(service_type) AS service_type, priority, service_class, date_requested, date_closed, consultant
 FROM r WHERE rn = 1

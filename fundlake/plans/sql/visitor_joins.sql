@@ -1,47 +1,23 @@
 -- Primary applicants of non-terminated memberships whose cover at joining holds a visitor hospital product.
-WITH s AS (
-  SELECT membership_id, rundate, trim(memship_status) AS st, join_date, trim(cover_state) AS cover_state,
-         trim(sales_channel_description) AS sc, trim(agent_description) AS ag
-  FROM member_snapshot
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY membership_id ORDER BY rundate DESC) AS rn FROM member_snapshot)
+  WHERE rn = 1 AND trim(memship_status) <> 'T'
 ),
-latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY membership_id
-                                 ORDER BY rundate DESC, st DESC NULLS LAST, join_date DESC NULLS LAST,
-                                          cover_state DESC NULLS LAST, sc DESC NULLS LAST, ag DESC NULLS LAST) AS rn
-    FROM s) WHERE rn = 1 AND st <> 'T'
+joined AS (
+  SELECT l.membership_id, max(c.cover_version) AS cover_version
+  FROM latest l JOIN cover c ON c.membership_id = l.membership_id AND c.cover_from_date <= l.join_date GROUP BY 1
 ),
-pr AS (
-  SELECT cp.membership_id, cp.cover_version,
-         max(CASE WHEN trim(p.product_type) = 'H' THEN cp.product_id END) AS h,
-         max(CASE WHEN trim(p.product_type) = 'A' THEN cp.product_id END) AS a
-  FROM cover_product cp LEFT JOIN product p ON p.product_id = cp.product_id GROUP BY 1, 2
+held AS (
+  SELECT j.membership_id, max(p.product_id) FILTER (trim(p.product_type) = 'H' AND trim(p.tier) = 'Visitor') AS h,
+         max(p.product_id) FILTER (trim(p.product_type) = 'A') AS a
+  FROM joined j JOIN cover_product cp USING (membership_id, cover_version) JOIN product p USING (product_id) GROUP BY 1
 ),
-cv AS (
-  SELECT * FROM (
-    SELECT l.membership_id, trim(c.cover_type) AS cover_type, pr.h, pr.a,
-           row_number() OVER (PARTITION BY l.membership_id
-                              ORDER BY c.cover_version DESC, trim(c.cover_type) DESC NULLS LAST,
-                                       pr.h DESC NULLS LAST, pr.a DESC NULLS LAST) AS rn
-    FROM latest l
-    JOIN cover c ON c.membership_id = l.membership_id AND c.cover_from_date <= l.join_date
-    LEFT JOIN pr ON pr.membership_id = c.membership_id AND pr.cover_version = c.cover_version
-  ) WHERE rn = 1
-),
-prim AS (
-  SELECT membership_id, min(person_id) AS person_id FROM person_membership WHERE relationship = 1 GROUP BY 1
-)
-SELECT last_day(l.join_date) AS join_month, CAST(l.join_date AS DATE) AS join_date, l.membership_id,
-       CASE l.st WHEN 'P' THEN 'Prospective' WHEN 'A' THEN 'Active' WHEN 'T' THEN 'Terminated' ELSE 'NA' END
-         AS membership_status,
-       l.sc AS sales_channel, coalesce(l.ag, '') AS agent_name, pm.person_id, pe.surname,
-       cv.h AS hospital_product_id, ph.description AS hospital_cover, coalesce(px.description, '') AS extras_cover,
-       cv.cover_type, pe.gender, year(l.join_date) - year(pe.date_of_birth) AS age, l.cover_state
-FROM latest l
-JOIN cv ON cv.membership_id = l.membership_id
-JOIN prim pm ON pm.membership_id = l.membership_id
-LEFT JOIN person pe ON pe.person_id = pm.person_id
-LEFT JOIN product ph ON ph.product_id = cv.h
-LEFT JOIN product px ON px.product_id = cv.a
-WHERE cv.h IN (SELECT product_id FROM product
-               WHERE trim(description) LIKE '%Visitor%' OR trim(description) LIKE '%Overseas%')
+applicant AS (SELECT membership_id, min(person_id) AS person_id FROM person_membership WHERE relationship = 1 GROUP BY 1)
+SELECT l.membership_id, ap.person_id, l.join_date, last_day(l.join_date) AS join_month_end,
+       trim(l.memship_status) AS memship_status, ph.description AS hospital_cover, coalesce(px.description, '') AS extras_cover,
+       trim(l.sales_channel_description) AS sales_channel, trim(l.cover_state) AS cover_state, pe.gender,
+       year(l.join_date) - year(pe.date_of_birth) AS age, m.visa.visa_type AS visa_type,
+       m.visa.visa_start_date AS visa_start_date, m.visa.visa_end_date AS visa_end_date, m.visa.country_name AS country_name
+FROM latest l JOIN held h USING (membership_id) JOIN applicant ap USING (membership_id)
+JOIN product ph ON ph.product_id = h.h LEFT JOIN product px ON px.product_id = h.a
+LEFT JOIN person pe ON pe.person_id = ap.person_id LEFT JOIN member_file m ON m.membership_id = l.membership_id

@@ -131,6 +131,11 @@ def product_fees(spark: SparkSession, root: str) -> DataFrame:
              .withColumn("cover_type", F.trim("cover_type"))
 
 
+def codes(spark: SparkSession, root: str, code_set: str) -> DataFrame:
+    """The rows of one code table within the shared code list."""
+    return read_table(spark, root, "code_list").where(F.col("code_set") == code_set)
+
+
 # Latest values as literals -------------------------------------------------------
 
 def latest_values(spark: SparkSession, root: str, table: str, column: str, n: int = 1) -> list:

@@ -1,3 +1,6 @@
+from collections import Counter
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,17 +37,12 @@ def test_folds_are_balanced_per_label_and_stable(spark):
 
 
 def test_referrals_by_month_fill_every_month(spark, odd):
-    prim = K.primary_service(spark, odd).toPandas()
-    got = {(r.month, r.case_class): r.referrals for r in K.service_referrals_by_month(spark, odd).collect()}
-    months = prim["referral_date"].dropna().dt.to_period("M")
-    span = {p.to_timestamp().date() for p in
-            __import__("pandas").period_range(months.min(), months.max(), freq="M")}
-    assert {m for m, _ in got} == span
-    assert {c for _, c in got} == set(K.SERVICE_CLASSES)
-    want = prim.dropna(subset=["referral_date"]).assign(
-        month=lambda d: d["referral_date"].dt.to_period("M").dt.to_timestamp().dt.date
-    ).groupby(["month", "case_class"]).size().to_dict()
-    assert all(got[k] == want.get(k, 0) for k in got)
+    prim = [(r.date_requested, r.service_class) for r in K.primary_service(spark, odd).collect() if r.date_requested]
+    rows = K.service_referrals_by_month(spark, odd).collect()
+    want = Counter((day.replace(day=1), kind) for day, kind in prim)
+    months = pd.date_range(min(want)[0], max(want)[0], freq="MS").date
+    assert {(r.month, r.service_class): r.referrals for r in rows} == {
+        (m, kind): want[m, kind] for m in months for kind in {k for _, k in prim}}
 
 
 def test_participant_extract(spark):
