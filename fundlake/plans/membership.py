@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions import dates as D
+from fundlake.plans.member_files import latest_promotion
 from fundlake.functions.rules import band, contains_any, recode
 from fundlake.operators.joins import asof_version_join, bounded_broadcast, versions_with_products
 from fundlake.operators.windows import distinct_by_key
@@ -302,14 +303,11 @@ def member_age_tenure(spark: SparkSession, root: str) -> DataFrame:
     people = S.persons(spark, root).select(F.col("person_id"), "date_of_birth")
     asat = F.date_sub(F.to_date("rundate"), 1)
     age = D.completed_years("date_of_birth", asat, "month_day")
-    lo = (F.floor(F.col("age") / 5) * 5).cast("int")
-    age_band = (F.when(F.col("age").isNull() | (F.col("age") >= 95), F.lit("95+"))
-                 .otherwise(F.concat(lo.cast("string"), F.lit("-"), (lo + 4).cast("string"))))
     return (s.join(prim, "membership_id", "left")
              .join(people, F.col("primary_person_id") == F.col("person_id"), "left")
              .withColumn("age", age)
              .select("membership_id", "rundate", F.col("primary_person_id").alias("person_id"), "age",
-                     age_band.alias("age_band"),
+                     age_band(F.col("age")).alias("age_band"),
                      D.completed_years("join_date", asat, "month_day").alias("tenure_years")))
 
 
@@ -486,137 +484,72 @@ def load_daily_movement(spark: SparkSession, root: str, target: str):
 
 # Gold member-month reporting view ------------------------------------------------
 
-# Termination codes that mean a suspension rather than a departure.
-SUSPENSION_CODES = ["4", "5", "7", "9", "H", "S", "W", "z"]
+# Tenure bands by calendar-year boundaries since joining (upper bound exclusive); more is "21+".
+REPORT_TENURE_BANDS = [(1, "<1"), (3, "1-2"), (5, "3-4"), (8, "5-7"), (11, "8-10"), (16, "11-15"), (21, "16-20")]
 
-# Cover classes as reported: product cover label, and the wider membership cover.
-PRODUCT_COVER_LABELS = {"PK": "Combined", "HSA": "Hospital only", "ESA": "Extras only", "ASA": "Ambulance",
-                        "OS": "Overseas"}
-MEMBERSHIP_COVER_LABELS = {"PK": "Hosp/Extras", "HSA": "Hosp/Extras", "ESA": "Hosp/Extras",
-                           "ASA": "Ambulance", "OS": "Overseas"}
 
-# Cover type codes grouped for reporting; other codes are families.
-COVER_TYPE_GROUPS = {"S": "Single", "C": "Couple"}
-
-# Tenure bands by calendar-year boundaries since joining: (upper bound exclusive,
-# label, sort order); 21 and more is "21+" (21); no join date is "NA" (99).
-REPORT_TENURE_BANDS = [(1, "<1", 0), (3, "1-2", 1), (5, "3-4", 3), (8, "5-7", 5), (11, "8-10", 8),
-                       (16, "11-15", 11), (21, "16-20", 16)]
-
-
-def _age_band_5y(age: Column) -> Column:
-    """Five-year bands from 20-24 to 90-94; under 20 is 15-19; 95 and over or unknown is 95+."""
+def age_band(age: Column) -> Column:
+    """Five-year bands up to 90-94; 95 and over or unknown is 95+."""
     lo = (F.floor(age / 5) * 5).cast("int")
-    return (F.when(age.isNull() | (age >= 95), F.lit("95+"))
-             .when(age < 20, F.lit("15-19"))
-             .otherwise(F.concat(lo.cast("string"), F.lit("-"), (lo + 4).cast("string"))))
+    return F.when(age.isNull() | (age >= 95), "95+").otherwise(
+        F.concat(lo.cast("string"), F.lit("-"), (lo + 4).cast("string")))
 
 
-def visitor_only_members(snapshots: DataFrame, products: DataFrame) -> DataFrame:
-    """Memberships that ever held a visitor / overseas hospital product without extras."""
-    ovs = bounded_broadcast(overseas_products(products))
-    s = snapshots.where(~_held("extras_product_id"))
-    return (s.join(ovs, s.hosp_product_id == ovs.product_id, "left_semi")
-             .select("membership_id").distinct())
+def with_last_snapshot(status: DataFrame, snapshots: DataFrame, fields: list[str]) -> DataFrame:
+    """``status`` rows with the membership's snapshot row up to (``now``) and before (``before``) their rundate.
+
+    Both sides are stacked and read in one ordered pass per membership, so a
+    membership's months meet once and no row pairs are made.
+    """
+    rows = status.select("membership_id", "rundate", F.struct(*status.columns).alias("status_row")).unionByName(
+        snapshots.select("membership_id", "rundate", F.struct(*fields).alias("snapshot_row")), allowMissingColumns=True)
+    months = Window.partitionBy("membership_id").orderBy(F.unix_date(F.to_date("rundate")))
+    last = lambda end: F.last("snapshot_row", ignorenulls=True).over(months.rangeBetween(Window.unboundedPreceding, end))
+    return (rows.withColumn("now", last(0)).withColumn("before", last(-1))
+            .where("status_row is not null").select("status_row.*", "now", "before"))
 
 
 def membership_reporting(spark: SparkSession, root: str) -> DataFrame:
     """Member-month reporting rows on the monthly status table.
 
-    Adds the fiscal calendar (July start), the run-month ordinal, product
-    descriptions and tiers per slot, the primary person's age and five-year
-    age band at the run month, tenure bands, join reason, termination code and
-    destination fund, and four 0/1 counters (active, join, suspended,
-    terminated).  A T row whose termination code marks a suspension becomes S.
-    Person, termination and destination come from the snapshot of the month
-    *after* the run month, where a departure is recorded.  Memberships that
-    ever held a visitor hospital product without extras are left out.
-
-    Status, history and exclusions are all keyed by membership and joined on
-    it; products and run months are small, size-checked broadcasts.  Status
-    run months are snapshot rundates or the month after one, so their count
-    is bounded from a one-column scan of the snapshot, not by computing the
-    status rows twice.
+    Adds the fiscal calendar (July start), the primary person's age, tenure by
+    calendar years, the latest promotion and four 0/1 counters.  A terminated
+    row takes the termination code of the last snapshot row before it; codes
+    that mark a suspension turn its status into S.  Memberships that ever held
+    overseas hospital cover without extras are left out.
     """
-    src = status_source(spark, root)
-    prods = S.products(spark, root)
-    status = membership_status(src, prods, last_member_rundate(spark, root))
-    held = S.read_table(spark, root, "member_snapshot", ["membership_id", "hosp_product_id", "extras_product_id"])
-    status = status.join(visitor_only_members(held, prods), "membership_id", "left_anti")
-
-    hist = (S.trim_text(S.read_table(spark, root, "member_snapshot",
-                                     ["membership_id", "rundate", "memship_status", "termination_code",
-                                      "previous_fund_id"]))
-               .dropDuplicates(["membership_id", "rundate"])
-               .where(~F.col("memship_status").isin("L", "P")))
-    prim = primary_persons(S.person_memberships(spark, root))
-    born = S.persons(spark, root).select(F.col("person_id").alias("primary_person_id"), "date_of_birth")
-    hist = (hist.join(prim, "membership_id", "left").join(born, "primary_person_id", "left")
-                .select("membership_id", D.add_months_ntz("rundate", -1).alias("rundate"),
-                        F.col("memship_status").alias("_hist_status"), "date_of_birth",
-                        F.col("termination_code").alias("_hist_code"),
-                        F.when(F.col("memship_status") == "T", F.col("previous_fund_id"))
-                         .alias("transferred_fund_id")))
-    x = status.join(hist, ["membership_id", "rundate"], "left")
-
-    months = status.select("rundate").distinct().withColumn(
-        "run_month_num", F.row_number().over(Window.orderBy("rundate")).cast("int"))
-    snapshot_months = S.read_table(spark, root, "member_snapshot", ["rundate"]).distinct().count()
-    if 2 * snapshot_months <= 10_000:
-        months = F.broadcast(months)
-
-    cls = F.when(F.col("population") == "overseas", F.lit("OS")).otherwise(F.col("cover_class"))
-    code = F.col("_hist_code")
-    st = (F.when((F.col("status") == "T") & code.isin(*SUSPENSION_CODES), F.lit("S"))
-           .otherwise(F.col("status")))
+    visitor = F.max((F.col("population") == "overseas") & F.col("cover_class").eqNullSafe("HSA"))
+    status = (membership_status_load(spark, root).select("population", "membership_id", "rundate", "status", "cover_class")
+              .withColumn("_visitor", visitor.over(Window.partitionBy("membership_id"))).where("not _visitor"))
+    fields = ["join_date", "termination_code"]
+    snap = S.read_table(spark, root, "member_snapshot", ["membership_id", "rundate", *fields])
+    x = with_last_snapshot(status, snap, fields).withColumn(
+        "termination_code", F.when(F.col("status") == "T", F.trim("before.termination_code")))
+    reasons = (S.codes(spark, root, "TERMINATION").groupBy(F.trim("code").alias("termination_code"))
+               .agg(F.min_by(F.struct("name", "group_name", "is_flagged"), "code_id").alias("reason")))
+    born = (primary_persons(S.read_table(spark, root, "person_membership", ["membership_id", "person_id", "relationship"]))
+            .join(S.read_table(spark, root, "person", ["person_id", "date_of_birth"]),
+                  F.col("primary_person_id") == F.col("person_id")).select("membership_id", "date_of_birth"))
+    offers = latest_promotion(spark, root).groupBy("membership_id").agg(
+        F.max_by(F.struct("promotion", "promotion_group"), "reference_id").alias("offer"))
+    x = x.join(reasons, "termination_code", "left").join(born, "membership_id", "left").join(offers, "membership_id", "left")
+
     run = F.to_date("rundate")
-    age = D.completed_years("date_of_birth", run, "month_day")
-    tenure_years = D.year_boundaries("join_date", run)
-    tenure = F.when(tenure_years.isNull(), F.lit("NA"))
-    order = F.when(tenure_years.isNull(), F.lit(99))
-    for hi, label, rank in REPORT_TENURE_BANDS:
-        tenure = tenure.when(tenure_years < hi, F.lit(label))
-        order = order.when(tenure_years < hi, F.lit(rank))
-    tenure, order = tenure.otherwise(F.lit("21+")), order.otherwise(F.lit(21))
-
-    def slot(prefix: str, col: str):
-        p = bounded_broadcast(prods.select(F.col("product_id").alias(f"_{prefix}_id"),
-                                           F.col("description").alias(f"{prefix}_product"),
-                                           F.col("tier").alias(f"{prefix}_tier")))
-        return p, F.coalesce(F.col(col), F.lit(0)) == F.col(f"_{prefix}_id")
-
-    for prefix, col in [("hospital", "hosp_product_id"), ("extras", "extras_product_id"),
-                        ("ambulance", "ambuln_product_id")]:
-        p, cond = slot(prefix, col)
-        x = x.join(p, cond, "left")
-
-    x = x.join(months, "rundate").withColumn("_cls", cls).withColumn("_st", st)
-    new_fund = F.coalesce(F.col("previous_fund_id").isin(0, 2), F.lit(True))
+    years = D.year_boundaries("now.join_date", run)
+    tenure = F.when(years.isNull(), None)
+    for upper, label in REPORT_TENURE_BANDS:
+        tenure = tenure.when(years < upper, label)
+    x = x.withColumn("status", F.when(F.col("reason.is_flagged"), "S").otherwise(F.col("status"))).withColumn(
+        "age", D.completed_years("date_of_birth", run, "month_day"))
+    counter = lambda *statuses: F.col("status").isin(*statuses).cast("int")
     return x.select(
-        run.alias("run_month"), "run_month_num",
-        D.fiscal_year(run).alias("fin_year"), F.date_format(run, "MMM").alias("fin_month"),
-        D.fiscal_period(run).alias("fin_month_order"),
-        F.concat_ws("|", F.col("membership_id").cast("string"), recode(F.col("_cls"), PRODUCT_COVER_LABELS,
-                                                                      "key"), run.cast("string"))
-         .alias("membership_key"),
-        "membership_id", "population", F.col("_st").alias("membership_status"),
-        recode(F.col("_cls"), PRODUCT_COVER_LABELS, "key").alias("product_cover"),
-        recode(F.col("_cls"), MEMBERSHIP_COVER_LABELS, "key").alias("membership_cover"),
-        F.coalesce("hosp_product_id", F.lit(0)).alias("hosp_product_id"), "hospital_product", "hospital_tier",
-        F.coalesce("extras_product_id", F.lit(0)).alias("extras_product_id"), "extras_product", "extras_tier",
-        F.coalesce("ambuln_product_id", F.lit(0)).alias("ambuln_product_id"), "ambulance_product",
-        F.col("branch_description").alias("region"), "cover_state", "cover_type",
-        recode(F.trim("cover_type"), COVER_TYPE_GROUPS, "default", "Family").alias("cover_type_group"),
-        F.col("sales_channel_description").alias("sales_channel"),
-        F.to_date("date_of_birth").alias("date_of_birth"), age.alias("member_age"),
-        _age_band_5y(age).alias("member_age_band"), tenure.alias("tenure"), order.alias("tenure_order"),
-        "previous_fund_id",
-        F.when(new_fund, "New to insurance").otherwise("Transfer from another fund").alias("join_reason"),
-        code.alias("termination_code"), "transferred_fund_id",
-        F.col("_st").isin("A", "J").cast("int").alias("active_count"),
-        (F.col("_st") == "J").cast("int").alias("join_count"),
-        (F.col("_st") == "S").cast("int").alias("suspended_count"),
-        (F.col("_st") == "T").cast("int").alias("terminated_count"))
+        "population", "membership_id", "rundate", "status", D.fiscal_year(run).cast("int").alias("fiscal_year"),
+        D.fiscal_period(run).cast("int").alias("fiscal_month"), "age", age_band(F.col("age")).alias("age_band"),
+        tenure.otherwise("21+").alias("tenure"), F.coalesce("offer.promotion", F.lit("No Promotion")).alias("promotion"),
+        F.col("offer.promotion_group").alias("promotion_group"), "termination_code",
+        F.col("reason.name").alias("termination_reason"), F.col("reason.group_name").alias("reason_group"),
+        counter("A", "J").alias("active_count"), counter("J").alias("join_count"),
+        counter("S").alias("suspended_count"), counter("T").alias("terminated_count"))
 
 
 # Visitor joins -------------------------------------------------------------------

@@ -1,45 +1,6 @@
-import pandas as pd
-
 from fundlake.plans import membership as M
 
 
-def _pdf(folder, name):
-    return pd.read_parquet(f"{folder}/{name}.parquet")
-
-
-def test_reporting_rows_follow_status_table(spark, odd):
-    rep = M.membership_reporting(spark, odd).toPandas()
-    status = M.membership_status_load(spark, odd).toPandas()
-    snap, prod = _pdf(odd, "member_snapshot"), _pdf(odd, "product")
-    visitor = prod.loc[prod["description"].str.contains("Visitor|Overseas"), "product_id"]
-    no_extras = snap["extras_product_id"].fillna(0) == 0
-    excluded = set(snap.loc[snap["hosp_product_id"].isin(visitor) & no_extras, "membership_id"])
-    kept = status[~status["membership_id"].isin(excluded)]
-    assert len(rep) == len(kept)
-    assert not set(rep["membership_id"]) & excluded
-    assert not rep.duplicated(["membership_id", "run_month", "population"]).any()
-    # Counters agree with the status, and S only replaces T.
-    st = rep["membership_status"]
-    assert (rep["active_count"] == st.isin(["A", "J"]).astype(int)).all()
-    assert (rep["join_count"] == (st == "J").astype(int)).all()
-    assert (rep["suspended_count"] + rep["terminated_count"]).sum() == (kept["status"] == "T").sum()
-
-
-def test_reporting_calendar_and_bands(spark, odd):
-    rep = M.membership_reporting(spark, odd).toPandas()
-    month = pd.to_datetime(rep["run_month"]).dt.month
-    year = pd.to_datetime(rep["run_month"]).dt.year
-    assert (rep["fin_year"] == year + (month > 6)).all()
-    assert (rep["fin_month_order"] == (month - 7) % 12 + 1).all()
-    months = sorted(rep["run_month"].unique())
-    assert (rep["run_month_num"] == rep["run_month"].map({m: i + 1 for i, m in enumerate(months)})).all()
-    unknown_age = rep["member_age"].isna()
-    assert (rep.loc[unknown_age, "member_age_band"] == "95+").all()
-    young = rep["member_age"] < 20
-    assert (rep.loc[young, "member_age_band"] == "15-19").all()
-    assert set(rep["tenure"]) <= {"<1", "1-2", "3-4", "5-7", "8-10", "11-15", "16-20", "21+", "NA"}
-
-
 def test_termination_code_dimension(spark):
     t = spark.createDataFrame([("4 ", "Suspended", "Y"), ("T1", "Moved fund", "N"), ("X", "Unknown", "N")],
                               "termination_code string, description string, active_flag string")

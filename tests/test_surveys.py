@@ -3,11 +3,15 @@ import datetime as dt
 from fundlake.plans import surveys as V
 
 
+# Made-up programmes and provider numbers for the test.
+PROVIDERS = {"North": "A1", "South": "B2"}
+
+
 def test_two_layouts_stack_to_common_fields(spark):
     # Made-up survey answers for the test.
     a = spark.createDataFrame([
-        ("R_1", "2024-07-01 09:00:00", "2024-07-03 10:00:00", "123456", "9", "Promoter", " Great ", "Price", "", "HWFL"),
-        ("R_2", "2024-07-02", "bad", " ", "x", "Passive", None, None, "Cover", "MindStep"),
+        ("R_1", "2024-07-01 09:00:00", "2024-07-03 10:00:00", "123456", "9", "Promoter", " Great ", "Price", "", "North"),
+        ("R_2", "2024-07-02", "bad", " ", "x", "Passive", None, None, "Cover", "South"),
     ], "ResponseId string, StartDate string, EndDate string, MemberNo string, Q1 string, Q1_level string, "
        "Q2 string, Q3_1 string, Q3_2 string, Program string")
     b = spark.createDataFrame([("R_9", "2024-08-01", "2024-08-01", "777", "$1,0", "Detractor")],
@@ -17,7 +21,7 @@ def test_two_layouts_stack_to_common_fields(spark):
               "end_date": ("date", "EndDate"), "duration_days": ("days", "StartDate", "EndDate"),
               "score": ("number", "Q1"), "level": ("text", "Q1_level"), "comments": ("text", "Q2"),
               "selected_reasons": ("multi", "Q3_1", "Q3_2"),
-              "provider_number": ("map", "Program", V.PROGRAM_PROVIDER_NUMBERS)}
+              "provider_number": ("map", "Program", PROVIDERS)}
     spec_b = {"survey": ("const", "Claims"), "response_id": ("text", "response_id"),
               "member_number": ("text", "member"), "start_date": ("date", "started"), "end_date": ("date", "ended"),
               "duration_days": ("days", "started", "ended"), "score": ("number", "nps"), "level": ("text", "grp")}
@@ -25,9 +29,9 @@ def test_two_layouts_stack_to_common_fields(spark):
     assert out.columns == V.COMMON_FIELDS
     got = {r.response_id: tuple(r) for r in out.collect()}
     assert got["R_1"] == ("Programs", "R_1", "123456", dt.date(2024, 7, 1), dt.date(2024, 7, 3), 2, 9.0,
-                          "Promoter", "G200010Y", "Great", "Price")
+                          "Promoter", "A1", "Great", "Price")
     assert got["R_2"] == ("Programs", "R_2", None, dt.date(2024, 7, 2), None, None, None, "Passive",
-                          "F300006H", None, "Cover")
+                          "B2", None, "Cover")
     assert got["R_9"] == ("Claims", "R_9", "777", dt.date(2024, 8, 1), dt.date(2024, 8, 1), 0, 10.0,
                           "Detractor", None, None, None)
 
