@@ -12,9 +12,13 @@ from fundlake.functions import dates as D
 
 
 def patient_retention(visits: DataFrame, low: int = 1, high: int = 365) -> DataFrame:
-    """Days from each attended visit to the patient's next; returned when ``low``..``high``."""
+    """Days from each attended visit to the patient's next; returned when ``low``..``high``.
+
+    Visits without a patient count as one unknown patient's; a visit without a
+    date has no next one.
+    """
     v = visits.select("patient_id", "visit_date").distinct()
-    w = Window.partitionBy("patient_id").orderBy("visit_date")
+    w = Window.partitionBy("patient_id").orderBy(F.col("visit_date").asc_nulls_last())
     x = v.withColumn("next_visit", F.lead("visit_date").over(w))
     gap = F.datediff("next_visit", "visit_date")
     return x.select("patient_id", "visit_date", "next_visit", gap.cast("int").alias("gap_days"),
