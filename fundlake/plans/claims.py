@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions import dates as D
-from fundlake.functions.rules import band, classify, contains_any
+from fundlake.functions.rules import band, contains_any
 from fundlake.operators.joins import asof_version_join, bounded_broadcast, versions_with_products
 from fundlake.operators.stats import summary_stats
 from fundlake.sources import sinks
@@ -275,20 +275,23 @@ def declined_claims(spark: SparkSession, root: str) -> DataFrame:
                     "assessing_code_type", "fee", "cover_version").distinct()
 
 
-def impute_episode(spark: SparkSession, root: str) -> DataFrame:
+def lines_with_episode(spark: SparkSession, root: str) -> DataFrame:
     """Paid hospital and medical lines; a missing episode takes the highest episode
     of the same person and service day."""
     lines = (S.paid_claim_lines(spark, root, ["claim_id", "claim_line_id", "person_id", "service_date",
-                                              "episode_id", "claim_type"])
+                                              "status_date", "episode_id", "claim_type"])
              .where(F.col("claim_type").isin("H", "M"))
              .withColumn("_day", F.to_date("service_date")))
     best = (lines.where(F.col("person_id").isNotNull() & F.col("episode_id").isNotNull())
                  .groupBy("person_id", "_day").agg(F.max("episode_id").alias("_best")))
-    x = lines.join(best, ["person_id", "_day"], "left")
-    final = F.coalesce("episode_id", "_best")
-    return x.select("claim_id", "claim_line_id", "person_id", "service_date",
-                    final.alias("episode_id_final"),
-                    (F.col("episode_id").isNull() & final.isNotNull()).alias("imputed"))
+    return lines.join(best, ["person_id", "_day"], "left").withColumn("episode_id_final", F.coalesce("episode_id", "_best"))
+
+
+def impute_episode(spark: SparkSession, root: str) -> DataFrame:
+    """Paid hospital and medical lines with their own or imputed episode (see :func:`lines_with_episode`)."""
+    return lines_with_episode(spark, root).select(
+        "claim_id", "claim_line_id", "person_id", "service_date", "episode_id_final",
+        (F.col("episode_id").isNull() & F.col("episode_id_final").isNotNull()).alias("imputed"))
 
 
 def product_at_service(spark: SparkSession, root: str, kind: str = "A") -> DataFrame:
@@ -426,254 +429,3 @@ def member_extras_utilisation(spark: SparkSession, root: str) -> DataFrame:
     return out.select("year", F.to_date("rundate").alias("rundate"), "membership_id", "person_id",
                       "relationship", "cover_type", "extras_product_id",
                       F.coalesce(F.col("visits"), F.lit(0)).cast("long").alias("visits"))
-
-
-# Wide paid-line fact -------------------------------------------------------------------
-
-# Age cohorts at the claim: (upper bound inclusive, label); 85 and over is "85+".
-CLAIM_AGE_COHORTS = [(24, "0-24"), (34, "25-34"), (44, "35-44"), (54, "45-54"), (64, "55-64"), (74, "65-74"),
-                     (84, "75-84")]
-
-# Length-of-membership cohorts in completed years: (upper bound inclusive, label); 26 and over is "26+".
-LOM_COHORTS = [(1, "<1"), (3, "2-3"), (5, "4-5"), (7, "6-7"), (10, "8-10"), (15, "11-15"), (25, "16-25")]
-
-# Dental item classes by item number: (first, last, class).
-DENTAL_CLASSES = [(0, 99, "Diagnostic Services"), (100, 199, "Preventative Services"), (200, 299, "Periodontics"),
-                  (300, 399, "Oral Surgery"), (400, 499, "Endodontics"), (500, 599, "Restorative Services"),
-                  (600, 799, "Orthodontics"), (800, 899, "General Services"), (900, 979, "Miscellaneous")]
-
-# Optical item classes by item number: (first, last, class); 811 and above are contacts.
-OPTICAL_CLASSES = [(110, 210, "Frames"), (211, 310, "Single Vision"), (311, 410, "Bifocal"), (411, 510, "Trifocal"),
-                   (511, 810, "Progressive")]
-
-# Preferred-provider items by service kind.
-POC_OPTICAL_ITEMS = ["110", "211", "212", "221", "222", "311", "312", "411", "412", "511", "512", "811", "812",
-                     "821", "822", "831", "832", "842", "851", "852", "853", "854", "861", "862", "863", "864",
-                     "871", "872", "873", "874", "700"]
-POC_PHYSIO_ITEMS = ["500", "505", "506", "520", "525", "526", "530", "535", "536", "560", "561", "570", "582",
-                    "591", "592", "593", "595", "596", "811", "812"]
-POC_DENTAL_ITEMS = ["11", "12", "22", "111", "114", "121", "161"]
-
-# Service type codes of the dental, optical and physiotherapy services.
-DENTAL_SERVICE, OPTICAL_SERVICE, PHYSIO_SERVICE = "DEN", "OPT", "PHY"
-
-
-def _upto_bands(value: Column, bands, top: str, low: int = -10) -> Column:
-    expr = F.when(value.isNull() | (value < low), F.lit(None).cast("string"))
-    for hi, label in bands:
-        expr = expr.when(value <= hi, F.lit(label))
-    return expr.otherwise(F.lit(top))
-
-
-def _item_class(service: Column, item: Column, kind: str, ranges, top=None) -> Column:
-    n = item.try_cast("int")
-    expr = F.when(service != kind, F.lit("Other"))
-    for lo, hi, label in ranges:
-        expr = expr.when(n.between(lo, hi), F.lit(label))
-    if top is not None:
-        expr = expr.when(n >= top[0], F.lit(top[1]))
-    return expr.otherwise(F.lit("Other"))
-
-
-def hospital_product_group(desc: Column) -> Column:
-    """Hospital product family from the product description."""
-    return (F.when(desc.startswith("Athlete"), "Athlete").when(desc.contains("Overseas"), "Overseas")
-             .when(desc.contains("Visitor"), "Overseas").when(desc.startswith("Bronze"), "Bronze")
-             .when(desc.contains("Basic"), "Basic").when(desc.contains("Assure"), "Silver Assure")
-             .when(desc.contains("Nurture"), "Silver Nurture").when(desc.startswith("Silver"), "Silver")
-             .when(desc.contains("Gold") & desc.contains("Package"), "Gold Package")
-             .when(desc.contains("Gold"), "Gold").otherwise("Ungrouped"))
-
-
-def extras_product_group(desc: Column) -> Column:
-    """Extras product family from the product description."""
-    return (F.when(desc.startswith("Athlete"), "Athlete").when(desc.contains("Overseas"), "Overseas")
-             .when(desc.endswith("50s"), "High Extras Over 50s").when(desc.contains("High Extras"), "High Extras")
-             .when(desc.contains("Ultimate Pro Extras"), "Ultimate Pro Extras")
-             .when(desc.contains("Ultimate Extras"), "Ultimate Extras")
-             .when(desc.contains("Mid Extras") | desc.contains("Silver"), "Mid Extras")
-             .when(desc.contains("Essential Pro Extras"), "Essential Pro Extras")
-             .when(desc.contains("Starter Extras") | desc.contains("Value Extras") | desc.contains("Value First"),
-                   "Starter Extras")
-             .when(desc.contains("Gold") | desc.contains("Platinum"), "Gold")
-             .when(desc.contains("Ambulance"), "Ambulance").otherwise("Ungrouped"))
-
-
-def claim_line_detail(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Wide fact of paid claim lines serviced since 1 July six years before ``as_of``.
-
-    ``as_of`` defaults to the latest status date in the claim lines; it is
-    read first so the service-date bound reaches the Parquet scan as a
-    literal.  Each line carries its item values (hospital values win), the
-    cover and products in force on the service date, the claimant's age and
-    length of membership with their cohorts, product and item classes, and
-    week and month labels of the status date.  Contract fees, provider
-    agreements, channels and promotions are not in the landed tables and are
-    left out.
-    """
-    if as_of is None:
-        as_of = S.read_table(spark, root, "claim_line", ["status_date"]).agg(F.max("status_date")).first()[0]
-    as_of = dt.date.fromisoformat(str(as_of)[:10])
-    start = dt.datetime(as_of.year - 6, 7, 1)
-    lines = S.paid_claim_lines(spark, root).where(F.col("service_date") >= F.lit(start))
-    detail = claim_detail_rows(lines, S.claim_items(spark, root))
-    x = with_cover_at_service(detail, spark, root, how="left")
-    people = S.trim_text(S.persons(spark, root)).select(
-        "person_id", F.concat(F.col("first_name"), F.lit(" "), F.col("surname")).alias("member_name"),
-        "gender", "date_of_birth")
-    joined = (S.trim_text(S.read_table(spark, root, "member_snapshot", ["membership_id", "rundate", "join_date"]))
-              .groupBy("membership_id").agg(F.max_by("join_date", F.struct("rundate", "join_date"))
-                                            .alias("effective_join_date")))
-    prods = S.products(spark, root)
-    hosp = bounded_broadcast(prods.select(F.col("product_id").alias("_hid"), F.col("description").alias("hospital_product"),
-                                          F.col("product_code").alias("hospital_code")))
-    extras = bounded_broadcast(prods.select(F.col("product_id").alias("_xid"), F.col("description").alias("extras_product"),
-                                            F.col("product_code").alias("extras_code")))
-    x = (x.join(people, "person_id", "left").join(joined, "membership_id", "left")
-          .join(hosp, F.col("hospital_product_id") == F.col("_hid"), "left")
-          .join(extras, F.col("extras_product_id") == F.col("_xid"), "left"))
-    age = D.completed_years("date_of_birth", "service_date", "anniversary")
-    lom = D.completed_years("effective_join_date", "service_date", "anniversary")
-    h_held, x_held = F.col("hospital_product").isNotNull(), F.col("extras_product").isNotNull()
-    visitor = F.coalesce(F.col("hospital_product").contains("Visitor") | F.col("hospital_product").contains("Overseas"),
-                         F.lit(False))
-    package = F.coalesce(F.col("hospital_product").contains("Package"), F.lit(False))
-    group = (F.when(visitor, "Overseas").when(package | (h_held & x_held), "Hospital & Extras")
-              .when(h_held, "Hospital Only").when(x_held, "Extras Only")
-              .when(F.col("ambulance_product_id").isNotNull(), "Ambulance").otherwise("To Be Classified"))
-    svc, item = F.col("service_type"), F.col("item_number")
-    poc = (F.when((svc == OPTICAL_SERVICE) & item.isin(*POC_OPTICAL_ITEMS), "Optical POC")
-            .when((svc == PHYSIO_SERVICE) & item.isin(*POC_PHYSIO_ITEMS), "Physio POC")
-            .when((svc == DENTAL_SERVICE) & (item.isin(*POC_DENTAL_ITEMS) | item.startswith("151")), "Dental POC")
-            .otherwise("Exclusionary"))
-    return x.select(
-        "claim_id", "claim_line_id", F.concat_ws(".", F.col("claim_id").cast("string"),
-                                                 F.col("claim_line_id").cast("string")).alias("unique_claim_key"),
-        F.to_date("service_date").alias("service_date"), F.to_date("status_date").alias("status_date"),
-        D.week_ending("status_date", "Sun").alias("week_end_date"),
-        F.date_format("status_date", "MMM yyyy").alias("month_year"),
-        F.to_date("effective_join_date").alias("effective_join_date"),
-        "claim_type", "detail_type", "claim_line_status_type", "fee", "benefit", "num_services",
-        "membership_id", "person_id", "member_name", "gender", age.alias("age"),
-        _upto_bands(age, CLAIM_AGE_COHORTS, "85+").alias("age_cohort"), lom.alias("lom"),
-        _upto_bands(lom, LOM_COHORTS, "26+").alias("lom_cohort"),
-        "cover_version", "cover_type", "cover_state", group.alias("product_group"),
-        "hospital_product_id", "hospital_product", "hospital_code", "extras_product_id", "extras_product",
-        "extras_code", hospital_product_group(F.coalesce("hospital_product", F.lit(""))).alias("hospital_product_group"),
-        extras_product_group(F.coalesce("extras_product", F.lit(""))).alias("extras_product_group"),
-        "provider_number_id", "service_type", "item_number",
-        F.concat(F.col("service_type"), F.col("item_number")).alias("service_item_key"),
-        F.when((svc == DENTAL_SERVICE) & (item == "Q100"), "Dental Top Up")
-         .otherwise(_item_class(svc, item, DENTAL_SERVICE, DENTAL_CLASSES)).alias("dental_classification"),
-        _item_class(svc, item, OPTICAL_SERVICE, OPTICAL_CLASSES, (811, "Contacts")).alias("optical_classification"),
-        poc.alias("poc_item_classification"))
-
-
-# Episode lines -----------------------------------------------------------------------------
-
-# Service type of the medical general items that count as episode lines.
-MEDICAL_SERVICE = "MED"
-
-
-def episode_detail(spark: SparkSession, root: str, as_of=None, years: int = 6) -> DataFrame:
-    """Paid episode lines with a status date in the ``years`` years before ``as_of``.
-
-    A line counts when it has a hospital item, or no hospital item and a
-    medical general item.  Its episode is its own, else the one imputed from
-    the same person and service day (see :func:`impute_episode`); lines with
-    neither are left out.  Benefit comes from the hospital item, else the
-    general one; admission and discharge from the hospital item.  ``as_of``
-    defaults to the latest status date and is read first, so the bound
-    reaches the claim-line scan.  Procedure and diagnosis codes are not in
-    the landed tables.
-    """
-    if as_of is None:
-        as_of = S.read_table(spark, root, "claim_line", ["status_date"]).agg(F.max("status_date")).first()[0]
-    cut = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(years)} YEARS")
-    lines = (S.paid_claim_lines(spark, root, ["claim_id", "claim_line_id", "membership_id", "person_id",
-                                              "claim_type", "service_date", "status_date"])
-             .where(F.col("status_date") >= cut))
-    items = S.claim_items(spark, root)
-    hosp = F.col("item_kind") == "H"
-    per_line = items.groupBy("claim_id", "claim_line_id").agg(
-        F.max(F.when(hosp, F.struct("service_type", "benefit", "admission_date", "discharge_date"))).alias("h"),
-        F.max(F.when(F.col("item_kind") == "G", F.struct("service_type", "benefit"))).alias("g"))
-    keep = F.col("h.service_type").isNotNull() | (F.col("h").isNull() & (F.col("g.service_type") == MEDICAL_SERVICE))
-    x = lines.join(per_line, ["claim_id", "claim_line_id"], "inner").where(keep)
-    ep = impute_episode(spark, root).select("claim_id", "claim_line_id", "episode_id_final", "imputed")
-    x = x.join(ep, ["claim_id", "claim_line_id"], "inner").where(F.col("episode_id_final").isNotNull())
-    return x.select("claim_id", "claim_line_id", F.col("episode_id_final").alias("episode_id"), "imputed",
-                    "membership_id", "person_id", "claim_type", "service_date", "status_date",
-                    F.coalesce("h.benefit", "g.benefit").alias("benefit"),
-                    F.col("h.admission_date").alias("admission_date"),
-                    F.col("h.discharge_date").alias("discharge_date"))
-
-
-# Dental claims by provider type and distance ---------------------------------------------
-
-# The own-practice provider group type; providers with no group type are external.
-OWN_PRACTICE_TYPE = "Practise"
-
-
-def competitor_claims(spark: SparkSession, root: str, providers: DataFrame, radius_bands: DataFrame,
-                      since, own_label: str = "Own practice") -> DataFrame:
-    """Paid dental extras lines serviced after ``since`` by own or external provider and radius band.
-
-    ``providers`` carry ``provider_number_id, postcode, suburb,
-    provider_name, provider_group_type``; ``radius_bands`` carry
-    ``postcode, radius`` (the band a provider's postcode lies in around the
-    own clinic).  Provider tables are dimensions: broadcast after a size
-    check, otherwise a shuffle join where adaptive execution splits the
-    provider that holds a large share of the lines.
-    """
-    lines = (S.paid_claim_lines(spark, root, ["claim_id", "claim_line_id", "membership_id", "person_id",
-                                              "provider_number_id", "claim_type", "service_date"])
-             .where((F.col("claim_type") == "A") & (F.col("service_date") > F.lit(since).cast("timestamp_ntz"))))
-    items = (S.claim_items(spark, root).where((F.col("item_kind") == "G") & (F.col("service_type") == DENTAL_SERVICE))
-             .select("claim_id", "claim_line_id", "service_type", "item_number", "num_services", "fee", "benefit"))
-    prov = bounded_broadcast(providers.select(F.trim("provider_number_id").alias("provider_number_id"),
-                                              F.col("postcode").alias("provider_postcode"),
-                                              F.col("suburb").alias("provider_suburb"), "provider_name",
-                                              "provider_group_type"))
-    bands = bounded_broadcast(radius_bands.select(F.col("postcode").alias("provider_postcode"),
-                                                  F.col("radius").alias("radius_band")))
-    x = (lines.join(items, ["claim_id", "claim_line_id"]).join(prov, "provider_number_id", "left")
-              .join(bands, "provider_postcode", "left"))
-    group = (F.when(F.col("provider_group_type") == OWN_PRACTICE_TYPE, F.lit(own_label))
-              .when(F.col("provider_group_type").isNull(), F.lit("External"))
-              .otherwise(F.col("provider_group_type")))
-    d = F.to_date("service_date")
-    return x.select("claim_id", "claim_line_id", "membership_id", "person_id", "provider_number_id", "provider_name",
-                    "provider_postcode", "provider_suburb", group.alias("provider_group"), "radius_band",
-                    "item_number", "num_services", "fee", "benefit", d.alias("service_date"),
-                    F.concat_ws("-", F.col("person_id").cast("string"), d.cast("string")).alias("visit_key"),
-                    D.fiscal_year(d).alias("fin_year"), D.fiscal_period(d).alias("fin_period"))
-
-
-# Clinical claims view -----------------------------------------------------------------------
-
-def clinical_claims(spark: SparkSession, root: str, classified: DataFrame, addresses: DataFrame,
-                    as_of=None) -> DataFrame:
-    """Paid lines of the wide fact with clinical chapter, condition group and the latest address.
-
-    ``classified`` carry ``claim_id, claim_line_id, chapter,
-    condition_group`` (see ``coding.episode_chapter`` and
-    ``coding.condition_group``); ``addresses`` carry ``person_id,
-    membership_id, address_date, postcode, suburb, state`` (person rows
-    have a person id, membership rows only a membership id).  The person's
-    latest address is used, else the membership's latest.  Latest addresses
-    are grouped ``max_by`` per person and per membership before joining.
-    """
-    base = claim_line_detail(spark, root, as_of)
-    cls = classified.select("claim_id", "claim_line_id", "chapter", "condition_group").dropDuplicates(
-        ["claim_id", "claim_line_id"])
-    addr = F.struct("postcode", "suburb", "state")
-    by_person = (addresses.where(F.col("person_id").isNotNull()).groupBy("person_id")
-                 .agg(F.max_by(addr, "address_date").alias("_pa")))
-    by_member = (addresses.where(F.col("person_id").isNull() & F.col("membership_id").isNotNull())
-                 .groupBy("membership_id").agg(F.max_by(addr, "address_date").alias("_ma")))
-    x = (base.join(cls, ["claim_id", "claim_line_id"], "left").join(by_person, "person_id", "left")
-             .join(by_member, "membership_id", "left"))
-    a = F.coalesce("_pa", "_ma")
-    return x.select(*base.columns, "chapter", "condition_group", a["postcode"].alias("postcode"),
-                    a["suburb"].alias("suburb"), a["state"].alias("address_state"))

@@ -1,98 +1,48 @@
--- Wide fact of paid lines serviced since 1 July six years before the latest status date.
-WITH bound AS (SELECT make_timestamp(year(max(status_date)) - 6, 7, 1, 0, 0, 0) AS start FROM claim_line),
-d AS (
-  SELECT dt.*, cl.provider_number_id AS provider FROM ({{claim_detail}}) dt
-  JOIN ({{_claim_line_clean}}) cl ON cl.claim_id = dt.claim_id AND cl.claim_line_id = dt.claim_line_id
-  WHERE cl.claim_line_status_type = 'P' AND dt.service_date >= (SELECT start FROM bound)
-),
+-- Paid lines of the six fiscal years to June 2024 with all but their channel, which is a job of its own.
+WITH cl AS (SELECT * FROM ({{_claim_line_clean}}) WHERE claim_line_status_type = 'P' AND status_date > TIMESTAMP '2018-07-01'),
+ci AS ({{_claim_item_clean}}),
+item AS (SELECT * FROM ci QUALIFY row_number() OVER (PARTITION BY claim_id, claim_line_id ORDER BY item_kind DESC) = 1),
 cv AS (
-  SELECT d.claim_id, d.claim_line_id, max(c.cover_version) AS v
-  FROM d JOIN cover c ON c.membership_id = d.membership_id AND c.cover_from_date <= d.service_date GROUP BY 1, 2
+  SELECT cl.claim_id, cl.claim_line_id, max(c.cover_version) AS v
+  FROM cl JOIN cover c ON c.membership_id = cl.membership_id AND c.cover_from_date <= cl.service_date GROUP BY 1, 2
 ),
-cov AS (SELECT DISTINCT membership_id, cover_version, trim(cover_type) AS cover_type, trim(cover_state) AS cover_state
-        FROM cover),
 pr AS ({{_cover_products_by_version}}),
-pe AS (SELECT person_id, trim(first_name) || ' ' || trim(surname) AS member_name, trim(gender) AS gender,
-              date_of_birth FROM person),
-j AS (SELECT membership_id, arg_max(join_date, rundate) AS effective_join_date FROM member_snapshot GROUP BY 1),
-p AS (SELECT product_id, trim(description) AS description, trim(product_code) AS code FROM product),
+codes AS (SELECT *, trim(code) AS k FROM code_list
+          QUALIFY row_number() OVER (PARTITION BY code_set, CASE WHEN code_set = 'FEE' THEN group_name END, trim(code)
+                                     ORDER BY rank DESC NULLS LAST, code_id) = 1),
+joined AS (SELECT DISTINCT membership_id, join_date FROM member_snapshot
+           QUALIFY row_number() OVER (PARTITION BY membership_id ORDER BY rundate DESC) = 1),
+offers AS (SELECT membership_id, unnest(promotions) AS o FROM member_file),
+promo AS (SELECT membership_id, o.promotion AS promotion FROM offers WHERE CAST(o.status_date AS DATE) <= DATE '2024-06-30'
+          QUALIFY row_number() OVER (PARTITION BY membership_id ORDER BY o.status_date DESC, o.reference_id DESC) = 1),
 x AS (
-  SELECT d.*, cv.v AS cover_version, cov.cover_type, cov.cover_state, pr.h AS hospital_product_id,
-         pr.a AS extras_product_id, pr.b AS ambulance_product_id, pe.member_name, pe.gender, pe.date_of_birth,
-         j.effective_join_date, ph.description AS hospital_product, ph.code AS hospital_code,
-         px.description AS extras_product, px.code AS extras_code
-  FROM d
-  LEFT JOIN cv ON cv.claim_id = d.claim_id AND cv.claim_line_id = d.claim_line_id
-  LEFT JOIN cov ON cov.membership_id = d.membership_id AND cov.cover_version = cv.v
-  LEFT JOIN pr ON pr.membership_id = d.membership_id AND pr.cover_version = cv.v
-  LEFT JOIN pe ON pe.person_id = d.person_id
-  LEFT JOIN j ON j.membership_id = d.membership_id
-  LEFT JOIN p ph ON ph.product_id = pr.h
-  LEFT JOIN p px ON px.product_id = pr.a
+  SELECT cl.*, item.item_number, item.service_type AS item_class, item.fee, item.benefit, trim(hp.tier) AS hospital_group,
+         trim(xp.tier) AS extras_group, CAST(p.date_of_birth AS DATE) AS born, CAST(j.join_date AS DATE) AS joined,
+         CAST(cl.service_date AS DATE) AS served, CAST(cl.status_date AS DATE) AS decided, promo.promotion
+  FROM cl
+  LEFT JOIN item ON item.claim_id = cl.claim_id AND item.claim_line_id = cl.claim_line_id
+  LEFT JOIN cv ON cv.claim_id = cl.claim_id AND cv.claim_line_id = cl.claim_line_id
+  LEFT JOIN pr ON pr.membership_id = cl.membership_id AND pr.cover_version = cv.v
+  LEFT JOIN product hp ON hp.product_id = pr.h
+  LEFT JOIN product xp ON xp.product_id = pr.a
+  LEFT JOIN person p ON p.person_id = cl.person_id
+  LEFT JOIN joined j ON j.membership_id = cl.membership_id
+  LEFT JOIN promo ON promo.membership_id = cl.membership_id
 ),
-y AS (
-  SELECT x.*,
-    CAST(year(service_date) - year(date_of_birth)
-         - CASE WHEN CAST(date_of_birth AS DATE) + to_years(CAST(year(service_date) - year(date_of_birth) AS INTEGER))
-                     > CAST(service_date AS DATE) THEN 1 ELSE 0 END AS INTEGER) AS age,
-    CAST(year(service_date) - year(effective_join_date)
-         - CASE WHEN CAST(effective_join_date AS DATE)
-                     + to_years(CAST(year(service_date) - year(effective_join_date) AS INTEGER))
-                     > CAST(service_date AS DATE) THEN 1 ELSE 0 END AS INTEGER) AS lom,
-    TRY_CAST(item_number AS INTEGER) AS n,
-    coalesce(hospital_product, '') AS hd, coalesce(extras_product, '') AS xd
+years AS (
+  SELECT *, CAST(year(served) - year(born) - CASE WHEN born + to_years(CAST(year(served) - year(born) AS INTEGER)) > served THEN 1 ELSE 0 END AS INTEGER) AS age,
+         CAST(year(decided) - year(joined) - CASE WHEN joined + to_years(CAST(year(decided) - year(joined) AS INTEGER)) > decided THEN 1 ELSE 0 END AS INTEGER) AS tenure_years
   FROM x
 )
-SELECT claim_id, claim_line_id, CAST(claim_id AS VARCHAR) || '.' || CAST(claim_line_id AS VARCHAR) AS unique_claim_key,
-  CAST(service_date AS DATE) AS service_date, CAST(status_date AS DATE) AS status_date,
-  CAST(status_date AS DATE) + CAST((7 - isodow(status_date)) % 7 AS INTEGER) AS week_end_date,
-  strftime(status_date, '%b %Y') AS month_year, CAST(effective_join_date AS DATE) AS effective_join_date,
-  claim_type, detail_type, 'P' AS claim_line_status_type, fee, benefit, num_services, membership_id, person_id,
-  member_name, gender, age,
-  CASE WHEN age IS NULL OR age < -10 THEN NULL WHEN age <= 24 THEN '0-24' WHEN age <= 34 THEN '25-34'
-       WHEN age <= 44 THEN '35-44' WHEN age <= 54 THEN '45-54' WHEN age <= 64 THEN '55-64' WHEN age <= 74 THEN '65-74'
-       WHEN age <= 84 THEN '75-84' ELSE '85+' END AS age_cohort,
-  lom,
-  CASE WHEN lom IS NULL OR lom < -10 THEN NULL WHEN lom <= 1 THEN '<1' WHEN lom <= 3 THEN '2-3' WHEN lom <= 5 THEN '4-5'
-       WHEN lom <= 7 THEN '6-7' WHEN lom <= 10 THEN '8-10' WHEN lom <= 15 THEN '11-15' WHEN lom <= 25 THEN '16-25'
-       ELSE '26+' END AS lom_cohort,
-  cover_version, cover_type, cover_state,
-  CASE WHEN hd LIKE '%Visitor%' OR hd LIKE '%Overseas%' THEN 'Overseas'
-       WHEN hd LIKE '%Package%' OR (hospital_product IS NOT NULL AND extras_product IS NOT NULL) THEN 'Hospital & Extras'
-       WHEN hospital_product IS NOT NULL THEN 'Hospital Only' WHEN extras_product IS NOT NULL THEN 'Extras Only'
-       WHEN ambulance_product_id IS NOT NULL THEN 'Ambulance' ELSE 'To Be Classified' END AS product_group,
-  hospital_product_id, hospital_product, hospital_code, extras_product_id, extras_product, extras_code,
-  CASE WHEN hd LIKE 'Athlete%' THEN 'Athlete' WHEN hd LIKE '%Overseas%' OR hd LIKE '%Visitor%' THEN 'Overseas'
-       WHEN hd LIKE 'Bronze%' THEN 'Bronze' WHEN hd LIKE '%Basic%' THEN 'Basic' WHEN hd LIKE '%Assure%' THEN 'Silver Assure'
-       WHEN hd LIKE '%Nurture%' THEN 'Silver Nurture' WHEN hd LIKE 'Silver%' THEN 'Silver'
-       WHEN hd LIKE '%Gold%' AND hd LIKE '%Package%' THEN 'Gold Package' WHEN hd LIKE '%Gold%' THEN 'Gold'
-       ELSE 'Ungrouped' END AS hospital_product_group,
-  CASE WHEN xd LIKE 'Athlete%' THEN 'Athlete' WHEN xd LIKE '%Overseas%' THEN 'Overseas'
-       WHEN xd LIKE '%50s' THEN 'High Extras Over 50s' WHEN xd LIKE '%High Extras%' THEN 'High Extras'
-       WHEN xd LIKE '%Ultimate Pro Extras%' THEN 'Ultimate Pro Extras' WHEN xd LIKE '%Ultimate Extras%' THEN 'Ultimate Extras'
-       WHEN xd LIKE '%Mid Extras%' OR xd LIKE '%Silver%' THEN 'Mid Extras'
-       WHEN xd LIKE '%Essential Pro Extras%' THEN 'Essential Pro Extras'
-       WHEN xd LIKE '%Starter Extras%' OR xd LIKE '%Value Extras%' OR xd LIKE '%Value First%' THEN 'Starter Extras'
-       WHEN xd LIKE '%Gold%' OR xd LIKE '%Platinum%' THEN 'Gold' WHEN xd LIKE '%Ambulance%' THEN 'Ambulance'
-       ELSE 'Ungrouped' END AS extras_product_group,
-  provider AS provider_number_id, service_type, item_number, service_type || item_number AS service_item_key,
-  CASE WHEN service_type <> 'DEN' OR service_type IS NULL THEN 'Other' WHEN item_number = 'Q100' THEN 'Dental Top Up'
-       WHEN n BETWEEN 0 AND 99 THEN 'Diagnostic Services' WHEN n BETWEEN 100 AND 199 THEN 'Preventative Services'
-       WHEN n BETWEEN 200 AND 299 THEN 'Periodontics' WHEN n BETWEEN 300 AND 399 THEN 'Oral Surgery'
-       WHEN n BETWEEN 400 AND 499 THEN 'Endodontics' WHEN n BETWEEN 500 AND 599 THEN 'Restorative Services'
-       WHEN n BETWEEN 600 AND 799 THEN 'Orthodontics' WHEN n BETWEEN 800 AND 899 THEN 'General Services'
-       WHEN n BETWEEN 900 AND 979 THEN 'Miscellaneous' ELSE 'Other' END AS dental_classification,
-  CASE WHEN service_type <> 'OPT' OR service_type IS NULL THEN 'Other'
-       WHEN n BETWEEN 110 AND 210 THEN 'Frames' WHEN n BETWEEN 211 AND 310 THEN 'Single Vision'
-       WHEN n BETWEEN 311 AND 410 THEN 'Bifocal' WHEN n BETWEEN 411 AND 510 THEN 'Trifocal'
-       WHEN n BETWEEN 511 AND 810 THEN 'Progressive' WHEN n >= 811 THEN 'Contacts' ELSE 'Other' END
-    AS optical_classification,
-  CASE WHEN service_type = 'OPT' AND item_number IN ('110','211','212','221','222','311','312','411','412','511','512',
-            '811','812','821','822','831','832','842','851','852','853','854','861','862','863','864','871','872',
-            '873','874','700') THEN 'Optical POC'
-       WHEN service_type = 'PHY' AND item_number IN ('500','505','506','520','525','526','530','535','536','560','561',
-            '570','582','591','592','593','595','596','811','812') THEN 'Physio POC'
-       WHEN service_type = 'DEN' AND (item_number IN ('11','12','22','111','114','121','161') OR item_number LIKE '151%')
-         THEN 'Dental POC'
-       ELSE 'Exclusionary' END AS poc_item_classification
-FROM y
+SELECT y.claim_id, y.claim_line_id, y.membership_id, y.person_id, y.claim_type, y.service_date, y.status_date, y.item_number, y.item_class,
+       y.fee, y.benefit, y.hospital_group, y.extras_group, y.age,
+       CASE WHEN age < 18 THEN '0-17' WHEN age < 30 THEN '18-29' WHEN age < 45 THEN '30-44' WHEN age < 60 THEN '45-59'
+            WHEN age < 75 THEN '60-74' WHEN age >= 75 THEN '75+' END AS age_cohort,
+       y.tenure_years,
+       CASE WHEN tenure_years < 1 THEN 'under 1' WHEN tenure_years < 3 THEN '1-2' WHEN tenure_years < 5 THEN '3-4'
+            WHEN tenure_years < 10 THEN '5-9' WHEN tenure_years < 20 THEN '10-19' WHEN tenure_years >= 20 THEN '20+' END AS tenure_cohort,
+       v.name AS provider_name, a.name AS agreement, f.amount AS schedule_fee, y.promotion
+FROM years y
+LEFT JOIN codes v ON v.code_set = 'PROVIDER' AND v.k = y.provider_number_id
+LEFT JOIN codes a ON a.code_set = 'AGREEMENT' AND a.k = y.provider_number_id
+LEFT JOIN codes f ON f.code_set = 'FEE' AND f.k = y.item_number AND f.group_name = y.item_class

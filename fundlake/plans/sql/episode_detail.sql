@@ -1,20 +1,24 @@
--- Paid episode lines of the six years before the latest status date, with own or imputed episode.
-WITH bound AS (SELECT max(status_date) - INTERVAL 6 YEAR AS cut FROM claim_line),
-cl AS (SELECT * FROM ({{_claim_line_clean}}) WHERE claim_line_status_type = 'P'
-       AND status_date >= (SELECT cut FROM bound)),
+-- Episode lines of the six years to 30 June 2024 with principal diagnosis and procedure at the latest edition.
+WITH ep AS ({{impute_episode}}),
+cl AS ({{_claim_line_clean}}),
 ci AS ({{_claim_item_clean}}),
-h AS (SELECT claim_id, claim_line_id, max(struct_pack(service_type, benefit, admission_date, discharge_date)) AS h
-      FROM ci WHERE item_kind = 'H' GROUP BY 1, 2),
-g AS (SELECT claim_id, claim_line_id, max(struct_pack(service_type, benefit)) AS g
-      FROM ci WHERE item_kind = 'G' GROUP BY 1, 2),
-ep AS ({{impute_episode}})
-SELECT cl.claim_id, cl.claim_line_id, ep.episode_id_final AS episode_id, ep.imputed, cl.membership_id, cl.person_id,
-       cl.claim_type, cl.service_date, cl.status_date, coalesce(h.h.benefit, g.g.benefit) AS benefit,
-       h.h.admission_date AS admission_date, h.h.discharge_date AS discharge_date
-FROM cl
-LEFT JOIN h ON h.claim_id = cl.claim_id AND h.claim_line_id = cl.claim_line_id
-LEFT JOIN g ON g.claim_id = cl.claim_id AND g.claim_line_id = cl.claim_line_id
-JOIN ep ON ep.claim_id = cl.claim_id AND ep.claim_line_id = cl.claim_line_id
-WHERE (h.h.service_type IS NOT NULL OR (h.h IS NULL AND g.g.service_type = 'MED'))
-  AND (h.h IS NOT NULL OR g.g IS NOT NULL)
-  AND ep.episode_id_final IS NOT NULL
+ch AS (SELECT * FROM claim_header WHERE episode_id IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY episode_id ORDER BY claim_id DESC) = 1),
+codes AS (
+  SELECT episode_id, c.code_kind AS kind, upper(trim(c.item_number)) AS item, c.block AS block
+  FROM (SELECT episode_id, unnest(codes) AS c FROM ch) WHERE c.code_number = 1
+  QUALIFY row_number() OVER (PARTITION BY episode_id, c.code_kind
+                             ORDER BY c.edition DESC NULLS LAST, upper(trim(c.item_number)), c.block NULLS LAST) = 1
+)
+SELECT ep.claim_id, ep.claim_line_id, ep.episode_id_final AS episode_id,
+       CASE WHEN h.claim_id IS NOT NULL THEN h.benefit ELSE g.benefit END AS benefit,
+       ch.episode.admission_date AS admission_date, ch.episode.discharge_date AS discharge_date, ch.episode.drg_number AS drg_number,
+       d.item AS diagnosis, p.item AS "procedure", p.block AS procedure_block
+FROM ep
+JOIN cl ON cl.claim_id = ep.claim_id AND cl.claim_line_id = ep.claim_line_id AND cl.status_date >= TIMESTAMP '2018-06-30'
+LEFT JOIN ci h ON h.claim_id = ep.claim_id AND h.claim_line_id = ep.claim_line_id AND h.item_kind = 'H'
+LEFT JOIN ci g ON g.claim_id = ep.claim_id AND g.claim_line_id = ep.claim_line_id AND g.item_kind = 'G'
+LEFT JOIN ch ON ch.episode_id = ep.episode_id_final
+LEFT JOIN codes d ON d.episode_id = ep.episode_id_final AND d.kind = 'D'
+LEFT JOIN codes p ON p.episode_id = ep.episode_id_final AND p.kind = 'P'
+WHERE ep.episode_id_final IS NOT NULL

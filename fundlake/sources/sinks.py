@@ -61,6 +61,13 @@ def full_refresh(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return _report(obs)
 
 
+def refreshed(df: DataFrame, path: str | None, purpose: str) -> DataFrame:
+    """``df`` stored as the whole table at ``path`` (a scratch table by default) and read back."""
+    path = path or scratch_dir(df.sparkSession, purpose)
+    full_refresh(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: str,
                        periods: Iterable[object] | None = None,
                        range_col: str | None = None) -> LoadReport:
