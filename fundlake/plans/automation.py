@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.dates import to_local
 from fundlake.functions.rules import recode
-from fundlake.operators.joins import bounded_broadcast
 from fundlake.operators.sets import stack
 
 # Claim types as reported by the automation, and their normalised names.
@@ -81,7 +80,7 @@ def automation_claims(feeds: Mapping[str, DataFrame], claim_info: DataFrame, sta
     per_claim = info.groupBy("claimNumber").agg(
         F.max_by(F.struct("memberID", "process_remarks", "claim_status", "process_status"), "process_time")
         .alias("_info"))
-    st = bounded_broadcast(status_types.select("claim_status_type", F.col("description").alias("_st")))
+    st = status_types.select("claim_status_type", F.col("description").alias("_st"))
     latest = (statuses.where(F.col("status_date") >= F.lit(STATUS_HISTORY_FROM).cast("timestamp"))
               .join(st, "claim_status_type", "left").groupBy("claim_id")
               .agg(F.max_by("_st", "claim_status_version").alias("max_claim_status"))

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions import dates as D
-from fundlake.operators.joins import bounded_broadcast
-
 # Product tiers routed to each product slot of the budget.
 HOSPITAL_TIERS = ["Gold", "Silver", "Silver+", "Bronze", "Bronze+", "Basic"]
 EXTRAS_TIERS = ["Top", "High", "Mid", "Low"]
@@ -60,7 +58,7 @@ def membership_budget(product_budget: DataFrame, product_map: DataFrame, channel
     months = b.select("run_month").distinct().withColumn(
         "run_month_num", F.row_number().over(Window.orderBy("run_month")).cast("int"))
     names = products.select("product_id", F.trim("description").alias("_d"), F.trim("tier").alias("_t"))
-    p = bounded_broadcast(names)
+    p = names
     h = p.select(F.col("product_id").alias("_h"), F.col("_d").alias("hospital_product"), F.col("_t").alias("hospital_tier"))
     x = p.select(F.col("product_id").alias("_x"), F.col("_d").alias("extras_product"), F.col("_t").alias("extras_tier"))
     a = p.select(F.col("product_id").alias("_a"), F.col("_d").alias("ambulance_product"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions import dates as D
 from fundlake.functions.rules import band, contains_any
-from fundlake.operators.joins import asof_version_join, bounded_broadcast, versions_with_products
+from fundlake.operators.joins import asof_version_join, versions_with_products
 from fundlake.operators.stats import summary_stats
 from fundlake.sources import sinks
 from fundlake.sources import tables as S
@@ -171,9 +171,9 @@ def paid_line_facts(spark: SparkSession, root: str, start=None, end=None) -> Dat
              .when(F.col("claim_type") == "B", F.col("product_id")))
     x = x.withColumn("product_id", prod).where(F.col("product_id").isNotNull())
     people = S.persons(spark, root).select("person_id", "date_of_birth")
-    exempt = bounded_broadcast(S.products(spark, root)
-                               .where(contains_any(F.col("description"), OVERSEAS_WORDS))
-                               .select("product_id", F.lit(True).alias("_exempt")))
+    exempt = (S.products(spark, root)
+              .where(contains_any(F.col("description"), OVERSEAS_WORDS))
+              .select("product_id", F.lit(True).alias("_exempt")))
     x = x.join(people, "person_id", "left").join(exempt, "product_id", "left")
     age = D.completed_years("date_of_birth", "service_date", "anniversary")
     weight = F.when(F.col("claim_type").isin("H", "M") & F.col("_exempt").isNull(), deficit_weight(age)) \
@@ -303,8 +303,8 @@ def product_at_service(spark: SparkSession, root: str, kind: str = "A") -> DataF
     lines = S.claim_lines(spark, root, ["claim_id", "claim_line_id", "membership_id", "service_date"])
     x = asof_version_join(lines, S.covers(spark, root), ["membership_id"], "service_date",
                           "cover_from_date", "cover_version")
-    p = bounded_broadcast(S.products(spark, root).where(F.col("product_type") == kind)
-                          .select("product_id", "product_code", "description"))
+    p = (S.products(spark, root).where(F.col("product_type") == kind)
+         .select("product_id", "product_code", "description"))
     vp = S.cover_products(spark, root).select("membership_id", "cover_version", "product_id").join(p, "product_id")
     n = F.count(F.lit(1)).over(Window.partitionBy("membership_id", "cover_version"))
     vp = vp.withColumn("_n", n).where((F.col("_n") == 1) | F.col("description").contains(word))

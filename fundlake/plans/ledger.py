@@ -20,8 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.parse import packed_datetime
-from fundlake.operators.joins import bounded_broadcast
-
 # Segment ids of the division and location segments.
 DIVISION_SEGMENT, LOCATION_SEGMENT = "000003", "000005"
 
@@ -77,8 +75,8 @@ def active_budgets(budgets: DataFrame) -> DataFrame:
 
 def division_accounts(accounts: DataFrame, segments: DataFrame, division: str) -> DataFrame:
     """Accounts of one division with display, name, location and branch."""
-    seg = bounded_broadcast(segments.select(F.trim("idseg").alias("idseg"), F.trim("segval").alias("segval"),
-                                            F.trim("segvaldesc").alias("segvaldesc")))
+    seg = segments.select(F.trim("idseg").alias("idseg"), F.trim("segval").alias("segval"),
+                          F.trim("segvaldesc").alias("segvaldesc"))
     div = seg.where((F.col("idseg") == DIVISION_SEGMENT) & (F.col("segvaldesc") == division)).select(
         F.col("segval").alias("_div"))
     loc = seg.where(F.col("idseg") == LOCATION_SEGMENT).select(F.col("segval").alias("_loc"),
@@ -113,8 +111,8 @@ def decoded_accounts(accounts: DataFrame, segments: DataFrame, groups: DataFrame
     Unknown codes decode to NULL.  Segment maps are small code tables,
     broadcast after a size check.
     """
-    seg = bounded_broadcast(segments.select(F.trim("idseg").alias("idseg"), F.trim("segval").alias("segval"),
-                                            F.trim("segvaldesc").alias("segvaldesc")))
+    seg = segments.select(F.trim("idseg").alias("idseg"), F.trim("segval").alias("segval"),
+                          F.trim("segvaldesc").alias("segvaldesc"))
     out = accounts.select(
         F.trim("acctid").alias("acctid"), F.trim("acctfmttd").alias("account_display"),
         F.trim("acctdesc").alias("account_name"), F.trim("acctgrpcod").alias("_grp"),
@@ -124,7 +122,7 @@ def decoded_accounts(accounts: DataFrame, segments: DataFrame, groups: DataFrame
         m = seg.where(F.col("idseg") == f"{n:06d}").select(F.col("segval").alias(f"_v{n}"),
                                                           F.col("segvaldesc").alias(name))
         out = out.join(m, F.col(f"_s{n}") == F.col(f"_v{n}"), "left").drop(f"_v{n}")
-    g = bounded_broadcast(groups.select(F.trim("acctgrpcod").alias("_g"), F.trim("acctgrpdes").alias("account_group")))
+    g = groups.select(F.trim("acctgrpcod").alias("_g"), F.trim("acctgrpdes").alias("account_group"))
     out = out.join(g, F.col("_grp") == F.col("_g"), "left")
     return out.select("acctid", "account_display", "account_name", "account_group", "account_num",
                       *SEGMENT_NAMES.values(), F.col("_s2").alias("company_code"), F.col("_s3").alias("division_code"),

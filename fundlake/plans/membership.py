@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from fundlake.functions import dates as D
 from fundlake.plans.member_files import latest_promotion
 from fundlake.functions.rules import band, contains_any, recode
-from fundlake.operators.joins import asof_version_join, bounded_broadcast, versions_with_products
+from fundlake.operators.joins import asof_version_join, versions_with_products
 from fundlake.operators.windows import distinct_by_key
+from fundlake.session import scratch_dir
 from fundlake.sources import sinks
 from fundlake.sources import tables as S
 
@@ -102,7 +103,7 @@ def membership_status(snapshots: DataFrame, products: DataFrame, last_rundate=No
     snap = snapshots.where(F.col("join_date") < F.col("rundate"))
     if last_rundate is None:
         last_rundate = snap.select(F.max("rundate")).scalar()
-    ovs = bounded_broadcast(overseas_products(products)).withColumn("_ovs", F.lit(True))
+    ovs = overseas_products(products).withColumn("_ovs", F.lit(True))
     snap = (snap.join(ovs, snap.hosp_product_id == ovs.product_id, "left")
                 .withColumn("population", F.when(F.col("_ovs"), "overseas").otherwise("domestic"))
                 .drop("_ovs", "product_id"))
@@ -168,8 +169,8 @@ def policies_by_product(spark: SparkSession, root: str) -> DataFrame:
     prods = S.products(spark, root)
     status = _status(spark, root).where((F.col("population") == "domestic")
                                         & F.col("status").isin("A", "J"))
-    pkg = bounded_broadcast(prods.where(F.col("description").contains("Package"))
-                            .select(F.col("product_id").alias("_pkg")))
+    pkg = (prods.where(F.col("description").contains("Package"))
+           .select(F.col("product_id").alias("_pkg")))
     status = status.join(pkg, status.hosp_product_id == pkg._pkg, "left")
     slots = F.array(
         F.struct(F.lit("hospital").alias("slot"), F.col("hosp_product_id").alias("product_id")),
@@ -180,7 +181,7 @@ def policies_by_product(spark: SparkSession, root: str) -> DataFrame:
              .select("rundate", "status", "s.slot", "s.product_id")
              .where(F.coalesce(F.col("product_id"), F.lit(0)) != 0))
     counts = longf.groupBy("rundate", "slot", "product_id", "status").agg(F.count(F.lit(1)).alias("policies"))
-    codes = bounded_broadcast(prods.select("product_id", "product_code"))
+    codes = prods.select("product_id", "product_code")
     return counts.join(codes, "product_id", "left").select(
         "rundate", "slot", "product_id", "product_code", "status", "policies")
 
@@ -223,7 +224,7 @@ def cover_movement(spark: SparkSession, root: str) -> DataFrame:
     prods = S.products(spark, root)
     s = _status(spark, root).where(F.col("population") == "domestic")
     s = s.withColumn("fiscal_year", D.fiscal_year("rundate"))
-    tiers = bounded_broadcast(prods.select(F.col("product_id").alias("hosp_product_id"), "tier"))
+    tiers = prods.select(F.col("product_id").alias("hosp_product_id"), "tier")
     s = s.join(tiers, "hosp_product_id", "left").withColumn(
         "htier", F.when(F.coalesce(F.col("hosp_product_id"), F.lit(0)) == 0, "No cover")
                   .otherwise(F.coalesce(F.col("tier"), F.lit("No cover"))))
@@ -391,27 +392,19 @@ def last_snapshot_per_month(spark: SparkSession, root: str) -> DataFrame:
              .select("snapshot_month", "rundate", "membership_id", "memship_status").distinct())
 
 
-def snapshot_retention(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """Rows of the ``n`` most recent snapshot dates."""
-    s = S.snapshots(spark, root, ["membership_id", "rundate", "memship_status"])
-    kept, _ = sinks.retain_latest(s, "rundate", n)
-    return kept.select("membership_id", "rundate", "memship_status").distinct()
-
-
-def archive_and_retain(snapshot_table: str, archive_path: str, live_path: str,
-                       spark: SparkSession, n: int = 5) -> tuple[int, int]:
-    """Archive snapshot dates older than the ``n`` latest and rewrite the live table.
+def snapshot_retention(spark: SparkSession, root: str, n: int = 5, folder: str | None = None) -> DataFrame:
+    """Keeps the ``n`` latest snapshot dates in the live table and moves older ones to the archive.
 
-    Older dates are appended to ``archive_path`` (partitioned by rundate)
-    before the live table at ``live_path`` is rewritten with the kept dates
-    only, so no date is lost if the job stops in between.
+    Both tables lie in ``folder`` (a scratch folder by default).  The archive has a
+    partition per date and is written first; the live table then gets a new
+    version, so no date is lost if the job stops in between.  Returns the live rows.
     """
-    src = spark.read.parquet(snapshot_table)
-    kept, older = sinks.retain_latest(src, "rundate", n)
-    (older.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("rundate").parquet(archive_path))
-    rep = sinks.full_refresh(kept, live_path, partition_by=["rundate"])
-    return rep.rows, spark.read.parquet(archive_path).count()
+    folder = folder or scratch_dir(spark, "snapshots")
+    rows = S.snapshots(spark, root, ["membership_id", "rundate", "memship_status"])
+    kept, older = sinks.retain_latest(rows, "rundate", n)
+    (older.withColumn("day", F.to_date("rundate")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("day").parquet(f"{folder}/archive"))
+    return sinks.write_version(kept.select("membership_id", "rundate", "memship_status"), f"{folder}/live")
 
 
 def deceased_on_active(spark: SparkSession, root: str) -> DataFrame:
@@ -442,7 +435,7 @@ def domestic_cover_products(spark: SparkSession, root: str) -> DataFrame:
     """Per (membership_id, cover_version): domestic hospital or extras product codes."""
     p = S.products(spark, root).where(F.col("product_type").isin("H", "A")
                                       & ~contains_any(F.col("description"), OVERSEAS_WORDS))
-    cp = S.cover_products(spark, root).join(bounded_broadcast(p.select("product_id", "product_code")), "product_id")
+    cp = S.cover_products(spark, root).join(p.select("product_id", "product_code"), "product_id")
     return (cp.groupBy("membership_id", "cover_version")
               .agg(F.array_join(F.array_sort(F.collect_set("product_code")), ", ").alias("products")))
 
@@ -600,8 +593,8 @@ def conform_code_table(codes: DataFrame, mapping: DataFrame, key: str) -> DataFr
     """
     c = codes.withColumn(key, F.trim(F.col(key).cast("string")))
     extra = [x for x in mapping.columns if x != key and x not in codes.columns]
-    m = bounded_broadcast(mapping.select(F.trim(F.col(key).cast("string")).alias(key), *extra)
-                          .dropDuplicates([key]))
+    m = (mapping.select(F.trim(F.col(key).cast("string")).alias(key), *extra)
+         .dropDuplicates([key]))
     return c.join(m, key, "left")
 
 

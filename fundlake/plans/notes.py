@@ -18,7 +18,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.operators.joins import bounded_broadcast
 from fundlake.sources import sinks
 
 # Note categories kept for member contact history.
@@ -27,10 +26,10 @@ NOTE_CATEGORIES = ["Phone Call", "Arrears", "Admin-NoContact"]
 
 def member_notes(notes: DataFrame, types: DataFrame, subtypes: DataFrame) -> DataFrame:
     """Membership notes of the three contact categories, with their subcategory when any."""
-    t = bounded_broadcast(types.where(F.col("description").isin(*NOTE_CATEGORIES))
-                          .select("sub_ref_type_id", F.col("description").alias("sub_ref_description")))
-    st = bounded_broadcast(subtypes.select("sub_sub_ref_type_id",
-                                           F.col("description").alias("sub_sub_ref_description")))
+    t = (types.where(F.col("description").isin(*NOTE_CATEGORIES))
+         .select("sub_ref_type_id", F.col("description").alias("sub_ref_description")))
+    st = subtypes.select("sub_sub_ref_type_id",
+                         F.col("description").alias("sub_sub_ref_description"))
     n = notes.where(F.col("main_ref_type") == "M").join(t, "sub_ref_type_id").join(st, "sub_sub_ref_type_id", "left")
     return n.select(F.col("main_ref_id").alias("membership_id"), "note_text",
                     F.col("create_datetime").alias("note_create_date"), "sub_ref_description",
@@ -44,9 +43,9 @@ def retention_tasks(tasks: DataFrame, memberships: DataFrame, statuses: DataFram
     The week ends on Saturday; more than 14 days open is flagged.
     """
     today = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
-    st = bounded_broadcast(statuses.select("memship_status", F.col("description").alias("_status_label")))
-    br = bounded_broadcast(groups.where(F.col("group_type") == "C")
-                           .select(F.col("group_id").alias("branch_group_id"), F.col("description").alias("_branch")))
+    st = statuses.select("memship_status", F.col("description").alias("_status_label"))
+    br = (groups.where(F.col("group_type") == "C")
+          .select(F.col("group_id").alias("branch_group_id"), F.col("description").alias("_branch")))
     t = (tasks.where((F.col("task_type") == "R") & (F.col("completed_flag") == "N"))
               .join(memberships.select("membership_id", "memship_status"), "membership_id")
               .join(st, "memship_status", "left").join(br, "branch_group_id", "left"))
@@ -99,7 +98,7 @@ def retained_members(notes: DataFrame, types: DataFrame, premiums: DataFrame, ch
     ``membership_id, sales_channel`` (one row per membership).  Only
     memberships with a premium are kept; no channel reads "No Channel".
     """
-    t = bounded_broadcast(types.select("sub_ref_type_id", F.col("description").alias("retained_or_terminated")))
+    t = types.select("sub_ref_type_id", F.col("description").alias("retained_or_terminated"))
     n = (notes.where(F.col("sub_ref_type_id").isin(*RETENTION_NOTE_TYPES)).join(t, "sub_ref_type_id")
               .withColumnRenamed("main_ref_id", "membership_id"))
     x = n.join(premiums.select("membership_id", "annual_premium"), "membership_id") \

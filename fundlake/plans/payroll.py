@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fundlake.functions import dates as D
 
 from fundlake.functions.rules import contains_any
-from fundlake.operators.joins import bounded_broadcast, interval_join
+from fundlake.operators.joins import interval_join
 from fundlake.sources.sinks import latest_per_key
 
 FAR_FUTURE = "9999-01-01"
@@ -56,15 +56,13 @@ def hours_by_pay_period(hours: DataFrame, employees: DataFrame, period_ends: Dat
     """Hours lines placed in their pay week and the position held at the week's end.
 
     A line belongs to the period ending within six days after its start; a
-    line without such a period is kept with a NULL run date.  Period ends
-    grow by one a week, so the period table is a size-checked broadcast and
-    the range test runs inside each task.  The position comes from an
+    line without such a period is kept with a NULL run date.  The position comes from an
     equi-join on the employee with the held range as a filter.  Lines from
     ``years`` years before ``as_of``.
     """
     cut = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
     h = hours.where(F.to_date("date_start") >= F.add_months(cut, -12 * years))
-    pe = bounded_broadcast(period_ends.select(F.to_date("pe_date").alias("pe_date")).distinct(), 100_000)
+    pe = period_ends.select(F.to_date("pe_date").alias("pe_date")).distinct()
     start = F.to_date(h["date_start"])
     h = h.join(pe, (pe["pe_date"] >= start) & (pe["pe_date"] <= F.date_add(start, 6)), "left")
     pos = positions.select("employee_id", "department", "job_classification",
@@ -151,12 +149,11 @@ def employee_master(current: DataFrame, archive: DataFrame, awards: DataFrame,
     accounts in ``long_week_accounts`` work a 38-hour week, others 35 hours;
     FTE is normal hours over that week.
     """
-    from fundlake.operators.joins import bounded_broadcast
     from fundlake.operators.sets import prefer_current
 
     staff = prefer_current(_employees(current, False, long_week_accounts),
                            _employees(archive, True, long_week_accounts), ["employee_id"])
-    a = bounded_broadcast(awards.select("award", "award_level", "min_hourly_rate", "pay_point"))
+    a = awards.select("award", "award_level", "min_hourly_rate", "pay_point")
     return staff.join(a, ["award", "award_level"], "left")
 
 
@@ -194,15 +191,13 @@ def payroll_transactions(current: DataFrame, archive: DataFrame, periods: DataFr
     and ``transaction_types`` are id -> description code tables.  Lookup
     tables are small and broadcast after a size check.
     """
-    from fundlake.operators.joins import bounded_broadcast
-
     lines = current.withColumn("from_archive", F.lit(False)).unionByName(
         archive.withColumn("from_archive", F.lit(True)), allowMissingColumns=True)
-    per = bounded_broadcast(periods.select("period_id", "payroll_run_date"))
-    weeks = bounded_broadcast(pay_weeks.select("period_id", F.to_date("pay_week_date").alias("pay_week_date")))
-    reasons = bounded_broadcast(leave_reasons.select(F.col("leave_reason_id"), F.col("description").alias("leave_reason")))
-    types = bounded_broadcast(transaction_types.select(F.col("adds_deds_id"),
-                                                       F.col("description").alias("transaction_type")))
+    per = periods.select("period_id", "payroll_run_date")
+    weeks = pay_weeks.select("period_id", F.to_date("pay_week_date").alias("pay_week_date"))
+    reasons = leave_reasons.select(F.col("leave_reason_id"), F.col("description").alias("leave_reason"))
+    types = transaction_types.select(F.col("adds_deds_id"),
+                                     F.col("description").alias("transaction_type"))
     x = (lines.join(per, "period_id", "left").join(weeks, "period_id", "left")
               .join(reasons, "leave_reason_id", "left").join(types, "adds_deds_id", "left"))
     eff = F.to_date("effective_date")

@@ -147,19 +147,8 @@ SCHEMA_DAYS_KEPT = 5
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if sinks.path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def _rewrite(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace the table at ``path`` with ``df`` (which may read ``path``): staged first."""
-    spark = df.sparkSession
-    stage = scratch_dir(spark, "rewrite")
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(stage)
-    (spark.read.schema(df.schema).parquet(stage).write.mode("overwrite")
-          .option("partitionOverwriteMode", "static")
-          .partitionBy(partition_by).parquet(path))
+    stored = sinks.current_version(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def log_schema_drift(frames: dict[str, DataFrame], log_path: str, as_of: dt.date | str,
@@ -179,11 +168,11 @@ def log_schema_drift(frames: dict[str, DataFrame], log_path: str, as_of: dt.date
     rows = [r for t, df in frames.items() for r in schema_rows(df, t)]
     current = spark.createDataFrame(rows, SCHEMA_COLUMNS)
     found = schema_drift(history.where(F.col("check_date") != day), current, logged, day)
-    _rewrite(logged.unionByName(found), drift_path, "detected_date")
+    log = sinks.write_version(logged.unionByName(found), drift_path)
     snaps = history.where(F.col("check_date") != day).unionByName(current.withColumn("check_date", day))
     kept, _ = sinks.retain_latest(snaps, "check_date", keep_days)
-    _rewrite(kept, hist_path, "check_date")
-    return spark.read.schema(DRIFT_COLUMNS).parquet(drift_path)
+    sinks.write_version(kept, hist_path)
+    return log
 
 
 def schema_drift_log(spark: SparkSession, root: str, log_path: str | None = None,
@@ -207,14 +196,8 @@ def source_stamps(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def check_sources(spark: SparkSession, paths: list[str], baseline_path: str) -> DataFrame:
     """Flag sources changed since the baseline, then make the current stamps the baseline."""
-    current = source_stamps(spark, paths)
-    baseline = spark.read.parquet(baseline_path) if sinks.path_exists(spark, baseline_path) else None
-    result_path = scratch_dir(spark, "source-check")
-    source_changes(current, baseline).write.parquet(result_path)
-    stage = scratch_dir(spark, "source-baseline")
-    current.write.parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(baseline_path)
-    return spark.read.parquet(result_path)
+    baseline = sinks.current_version(spark, baseline_path)
+    return source_changes(sinks.write_version(source_stamps(spark, paths), baseline_path), baseline)
 
 
 def source_change_check(spark: SparkSession, root: str, baseline_path: str | None = None) -> DataFrame:

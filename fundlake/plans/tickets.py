@@ -17,13 +17,12 @@ def time_in_status(changes: DataFrame, as_of=None) -> DataFrame:
     """One row per status change with its end, duration and forward / reverse index.
 
     ``as_of`` defaults to the latest change.  Repeated change ids count once
-    (the earliest); changes without an issue or a time cannot be placed and
-    are left out.  Positions within an issue come from global sequence
+    (the earliest).  Changes without an issue form a group of their own, and
+    those without a time come first, with no duration.  Positions within an issue come from global sequence
     numbers rather than a window per issue, so an issue with a very long
     history is spread over many tasks.
     """
-    c = changes.where(F.col("issue_id").isNotNull() & F.col("ts").isNotNull())
-    c = top_per_key(c, ["event_id"], [F.col("ts"), F.col("issue_id"), *nulls_last("status")])
+    c = top_per_key(changes, ["event_id"], [*nulls_last("ts"), *nulls_last("issue_id"), *nulls_last("status")])
     end = changes.select(F.max("ts")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
     x = (positions_within_key(c, ["issue_id"], ["ts", "event_id"], "ts")
           .withColumn("ends", F.coalesce(F.col("next_value"), end))

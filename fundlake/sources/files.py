@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlake.operators.joins import bounded_broadcast
 from fundlake.sources.tables import trim_text
 
 BOM = "\ufeff"  # byte-order mark some exports start with
@@ -53,7 +52,7 @@ def drop_leading_rows(df: DataFrame, n: int) -> DataFrame:
                   F.col("_metadata.file_block_start").alias("_block"),
                   F.monotonically_increasing_id().alias("_rid"))
     firsts = (x.where(F.col("_block") == 0).groupBy("_file").agg(F.min("_rid").alias("_first")))
-    y = x.join(bounded_broadcast(firsts, 1_000_000), "_file", "left")
+    y = x.join(firsts, "_file", "left")
     keep = (F.col("_block") > 0) | (F.col("_rid") >= F.col("_first") + n)
     return y.where(keep).select(*cols)
 

@@ -9,6 +9,7 @@ half-written rows for readers, and a rerun simply repeats the write.
   (dynamic partition overwrite); periods named in ``periods`` that have no rows
   are cleared explicitly, because dynamic overwrite never touches them.
 * ``append_once``        - append a run's rows unless that run value is loaded.
+* ``write_version``      - store the next version of a table that is also read.
 * ``merge_by_key``       - upsert by key; later rows replace earlier ones.
 """
 
@@ -123,25 +124,45 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
               .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]))
 
 
+def _versions(spark: SparkSession, path: str, inside: str = "") -> list[str]:
+    """Version folders under ``path``, oldest first; ``inside`` names a file they must hold."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"version-*{inside}")) or []
+    return sorted((f.getPath().getParent() if inside else f.getPath()).toString() for f in found)
+
+
+def current_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest complete version of the table at ``path``, if there is one."""
+    complete = _versions(spark, path, "/_SUCCESS")
+    return spark.read.parquet(complete[-1]) if complete else None
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df``, which may read the table at ``path``, as its next version.
+
+    Earlier versions are left alone, so a write that breaks off loses nothing:
+    readers stay on the last complete version, and a rerun writes a new one.
+    Old versions can be removed at any time.  One writer at a time.
+    """
+    spark = df.sparkSession
+    taken = _versions(spark, path)
+    number = int(taken[-1].rsplit("-", 1)[1]) + 1 if taken else 1
+    target = f"{path.rstrip('/')}/version-{number:08d}"
+    df.write.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
 def merge_by_key(batch: DataFrame, path: str, keys: Sequence[str],
                  order: Sequence[Column]) -> DataFrame:
-    """Upsert ``batch`` into the table at ``path`` by ``keys``.
+    """Upsert ``batch`` into the table at ``path`` by ``keys`` and return the merged table.
 
     Existing and incoming rows are unioned and the winner per key chosen by
-    ``order`` (highest wins).  The result is staged in the shared checkpoint
-    folder and then written over the target, because Spark cannot overwrite a
-    path it is reading.  Merging the same batch twice yields the same table.
-    Returns the merged table as read back from ``path``.
+    ``order`` (highest wins).  Merging the same batch twice yields the same table.
     """
-    spark = batch.sparkSession
-    merged = batch
-    if path_exists(spark, path):
-        merged = spark.read.parquet(path).select(*batch.columns).unionByName(batch)
-    winners = latest_per_key(merged, keys, order)
-    stage = scratch_dir(spark, "merge")
-    winners.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    current = current_version(batch.sparkSession, path)
+    merged = batch if current is None else current.select(*batch.columns).unionByName(batch)
+    return write_version(latest_per_key(merged, keys, order), path)
 
 
 def retain_latest(df: DataFrame, date_col: str, n: int) -> tuple[DataFrame, DataFrame]:

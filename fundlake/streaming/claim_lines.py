@@ -6,25 +6,18 @@ query picks up new files, and each micro-batch
 1. trims the text columns,
 2. sends rows missing a key (``claim_id``, ``claim_line_id``) or a
    ``service_date`` to a quarantine table, partitioned by batch id,
-3. upserts the rest into the claim table by (``claim_id``, ``claim_line_id``):
-   the row with the latest ``status_date`` wins, ties going to the higher
-   ``claim_line_status_type`` (and then to the higher value of the remaining
-   columns, so the winner never depends on arrival order).
-
-The claim table is partitioned into ``key_bucket`` = hash of the key modulo a
-fixed bucket count.  A batch only reads and rewrites the buckets its keys
-fall in, so the cost of a batch follows the batch size and the touched
-buckets, not the whole table.  The merge is idempotent - merging a batch
-whose rows are already in the table changes nothing - so a batch replayed
-after a crash (the checkpoint had not recorded its commit) leaves the same
-table, and a stop followed by a restart gives the table of one uninterrupted
-run.
+3. adds the rest to the claim table, in a partition of its own.
+
+Readers take the row with the latest ``status_date`` of each (``claim_id``,
+``claim_line_id``), ties going to the higher ``claim_line_status_type`` (and then
+to the higher value of the remaining columns, so the winner never depends on
+arrival order).  A batch costs what its own rows cost, whatever the size of the
+table.  A batch replayed after a crash replaces its own partitions only, so a
+stop followed by a restart gives the table of one uninterrupted run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,9 +29,8 @@ from fundlake.sources.tables import CLAIM_LINE_KEY, trim_text
 CLAIM_COLUMNS = ["claim_id", "claim_line_id", "membership_id", "person_id", "provider_number_id",
                  "claim_type", "claim_line_status_type", "service_date", "status_date"]
 
-# Bucket count of the claim table.  Each bucket is one folder of files; choose
-# it so that a bucket holds a few hundred megabytes at the expected size.
-DEFAULT_BUCKETS = 64
+CLAIM_SCHEMA = ("claim_id long, claim_line_id long, membership_id long, person_id long, provider_number_id string, "
+                "claim_type string, claim_line_status_type string, service_date timestamp_ntz, status_date timestamp_ntz")
 
 # What the ingest keeps per key: the latest claim-line row with complete keys.
 LATEST_CLAIM_LINE_SQL = """
@@ -57,10 +49,6 @@ FROM (
 """
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
 def winner_order(columns: Sequence[str]) -> list[Column]:
     """Latest status date, then highest status type, then the other columns."""
     first = ["status_date", "claim_line_status_type"]
@@ -75,53 +63,20 @@ def split_quarantine(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return batch.where(complete), batch.where(~complete)
 
 
-def merge_into_buckets(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Column],
-                       buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert ``batch`` into the bucketed table at ``path``, rewriting touched buckets only.
-
-    The touched bucket ids are at most ``buckets`` small integers.  Existing
-    rows of those buckets are read with partition pruning, unioned with the
-    batch, reduced to one winner per key, staged in the shared checkpoint
-    folder and written back with dynamic partition overwrite.
-    """
-    spark = batch.sparkSession
-    tagged = batch.withColumn("key_bucket", key_bucket(keys, buckets))
-    touched = [r[0] for r in tagged.select("key_bucket").distinct().collect()]
-    if not touched:
-        return
-    merged = tagged
-    if path_exists(spark, path):
-        current = (spark.read.parquet(path).where(F.col("key_bucket").isin(touched))
-                   .select(*tagged.columns))
-        merged = current.unionByName(tagged)
-    # Copies collapse in the partial aggregate before its shuffle; the small
-    # winner set is then gathered by bucket so each bucket is one file.
-    winners = latest_per_key(merged, list(keys) + ["key_bucket"], order).repartition("key_bucket")
-    stage = scratch_dir(spark, "claim-merge")
-    winners.write.mode("overwrite").partitionBy("key_bucket").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy("key_bucket").parquet(path))
-
-
-def ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """One micro-batch: trim, quarantine incomplete rows, merge the rest by key."""
-    rows = trim_text(batch.select(*CLAIM_COLUMNS)).persist()
+def ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
+    """One micro-batch: trim, quarantine incomplete rows, store the rest; a replay replaces what it wrote before."""
+    rows = trim_text(batch.select(*CLAIM_COLUMNS)).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
     try:
-        valid, bad = split_quarantine(rows)
-        # A replayed batch overwrites its own quarantine partition, never appends twice.
-        (bad.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(quarantine_path))
-        merge_into_buckets(valid, table_path, CLAIM_LINE_KEY, winner_order(CLAIM_COLUMNS), buckets)
+        for part, path in zip(split_quarantine(rows), (table_path, quarantine_path)):
+            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(path))
     finally:
         rows.unpersist()
 
 
 def start_ingest(spark: SparkSession, source_dir: str, table_path: str, quarantine_path: str,
                  checkpoint_path: str, files_per_batch: int | None = None,
-                 available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                 available_now: bool = True) -> StreamingQuery:
     """Start the ingest of Parquet files under ``source_dir``.
 
     The file schema is taken from the files already there (a footer read);
@@ -137,7 +92,7 @@ def start_ingest(spark: SparkSession, source_dir: str, table_path: str, quaranti
         reader = reader.option("pathGlobFilter", name)
     stream = reader.parquet(folder)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: ingest_batch(df, bid, table_path, quarantine_path, buckets))
+              .foreachBatch(lambda df, bid: ingest_batch(df, bid, table_path, quarantine_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -155,7 +110,11 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 
 def read_claim_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CLAIM_COLUMNS)
+    """The latest row of every claim line; no rows before the first batch."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], CLAIM_SCHEMA)
+    rows = spark.read.schema(CLAIM_SCHEMA).parquet(table_path).select(*CLAIM_COLUMNS)
+    return latest_per_key(rows, CLAIM_LINE_KEY, winner_order(CLAIM_COLUMNS)).select(*CLAIM_COLUMNS)
 
 
 def claim_line_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +129,4 @@ def claim_line_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"claim-line ingest failed: {query.exception()}")
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], spark.read.parquet(
-            f"{root.rstrip('/')}/claim_line.parquet").select(*CLAIM_COLUMNS).schema)
     return read_claim_table(spark, table)

@@ -3,6 +3,7 @@ import tempfile
 import time
 
 from fundlake.plans import quality as Q
+from fundlake.sources.sinks import current_version
 
 
 def _frame(spark, ddl):
@@ -36,7 +37,7 @@ def test_drift_kinds_reruns_and_retention(spark):
     assert _findings(Q.log_schema_drift(day3, log, "2024-01-03")) == want
     for d in range(4, 10):
         Q.log_schema_drift(day3, log, f"2024-01-0{d}")
-    days = spark.read.parquet(f"{log}/schema_snapshot").select("check_date").distinct().count()
+    days = current_version(spark, f"{log}/schema_snapshot").select("check_date").distinct().count()
     assert days == Q.SCHEMA_DAYS_KEPT
 
 

@@ -3,6 +3,7 @@ import random
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fundlake.functions import dates as D
@@ -97,16 +98,25 @@ def test_sinks_refresh_append_once_and_merge(spark):
     assert once == twice == [(1, d(2024, 1, 1), "x"), (2, d(2024, 1, 3), "y2"), (3, d(2024, 1, 3), "z")]
 
 
-def test_bounded_broadcast_hints_only_within_the_bound(spark):
-    from fundlake.operators.joins import bounded_broadcast
-
-    big = spark.range(5000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        within = big.join(bounded_broadcast(small, 100), "k")._jdf.queryExecution().executedPlan().toString()
-        beyond = big.join(bounded_broadcast(small, 5), "k")._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in within
-    assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
+def test_a_merge_that_breaks_off_loses_nothing(spark):
+    path = f"{tempfile.mkdtemp(prefix='merge-test-')}/m"
+    first = spark.createDataFrame([(1, 1), (2, 1)], "id long, day long")
+    sinks.merge_by_key(first, path, ["id"], [F.col("day")])
+    broken = spark.createDataFrame([(2, 2)], "id long, day long").withColumn("day", F.col("day") + F.raise_error(F.lit("stopped")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.merge_by_key(broken, path, ["id"], [F.col("day")])
+    assert sorted(map(tuple, sinks.current_version(spark, path).collect())) == [(1, 1), (2, 1)]
+    merged = sinks.merge_by_key(spark.createDataFrame([(2, 2)], "id long, day long"), path, ["id"], [F.col("day")])
+    assert sorted(map(tuple, merged.collect())) == [(1, 1), (2, 2)]
+
+
+def test_older_snapshot_dates_move_to_the_archive(spark, odd, tmp_path):
+    from fundlake.plans.membership import snapshot_retention
+
+    folder = str(tmp_path)
+    for _ in range(2):  # a rerun changes nothing
+        live = snapshot_retention(spark, odd, 3, folder)
+        archive = spark.read.parquet(f"{folder}/archive")
+        assert live.select("rundate").distinct().count() == 3
+        rows = spark.read.parquet(f"{odd}/member_snapshot.parquet").selectExpr("membership_id", "rundate", "trim(memship_status)").distinct()
+        assert live.count() + archive.count() == rows.count()

@@ -63,7 +63,7 @@ def _expected(files):
 
 def _run(spark, source, base, files_per_batch):
     q = CL.start_ingest(spark, source, f"{base}/t", f"{base}/q", f"{base}/c",
-                        files_per_batch=files_per_batch, buckets=4)
+                        files_per_batch=files_per_batch)
     q.awaitTermination()
     assert q.exception() is None
 
@@ -93,9 +93,9 @@ def test_replayed_batch_changes_nothing(spark):
     work = tempfile.mkdtemp(prefix="ingest-test-")
     rows = spark.createDataFrame([tuple(r[c] for c in CL.CLAIM_COLUMNS) for r in FILES[0] + FILES[1]],
                                  schema=DDL)
-    CL.ingest_batch(rows, 0, f"{work}/t", f"{work}/q", buckets=4)
+    CL.ingest_batch(rows, 0, f"{work}/t", f"{work}/q")
     first = _got(spark, work)
-    CL.ingest_batch(rows, 0, f"{work}/t", f"{work}/q", buckets=4)
+    CL.ingest_batch(rows, 0, f"{work}/t", f"{work}/q")
     assert _got(spark, work) == first
     assert spark.read.parquet(f"{work}/q").count() == 2
 
