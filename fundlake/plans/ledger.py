@@ -153,17 +153,13 @@ def account_layout(accounts: DataFrame, segments: DataFrame, groups: DataFrame,
 
 # Ledger extracts -------------------------------------------------------------------------
 
-# Account-id patterns of the extracts (SQL LIKE).
-MEDICARE_REVENUE_ACCOUNTS = "41502E%"
-COST_OF_GOODS_ACCOUNTS = "51%"
-
 
 def ledger_extracts(postings: DataFrame, accounts: DataFrame, segments: DataFrame, receipts: DataFrame,
-                    revenue_division: str = "Eyeware", detail_division: str = "Dental") -> DataFrame:
+                    revenue_prefix: str, goods_prefix: str, revenue_division: str, detail_division: str) -> DataFrame:
     """Revenue, cost-of-goods and division-detail extracts of the income postings, tagged by ``extract``.
 
-    Revenue keeps the matching accounts of ``revenue_division``; cost of
-    goods keeps the matching accounts with their details when known; the
+    Revenue keeps the accounts of ``revenue_division`` that start with
+    ``revenue_prefix``; cost of goods keeps those that start with ``goods_prefix``, with their details when known; the
     division detail keeps every posting of ``detail_division`` and links the
     purchase receipt whose number is the posting's reference and whose
     account (dashes removed) is the posting's account.  ``receipts`` carry
@@ -172,10 +168,10 @@ def ledger_extracts(postings: DataFrame, accounts: DataFrame, segments: DataFram
     j = actual_postings(postings, accounts)
     div = lambda name: division_accounts(accounts, segments, name).select(
         "acctid", "account_display", "account_name", "loc_code", "branch", "account_num")
-    revenue = j.where(F.col("acctid").like(MEDICARE_REVENUE_ACCOUNTS)).join(div(revenue_division), "acctid")
+    revenue = j.where(F.col("acctid").startswith(revenue_prefix)).join(div(revenue_division), "acctid")
     all_accounts = accounts.select(F.trim("acctid").alias("acctid"), F.trim("acctfmttd").alias("account_display"),
                                    F.trim("acctdesc").alias("account_name"), F.trim("acsegval05").alias("loc_code"))
-    cogs = j.where(F.col("acctid").like(COST_OF_GOODS_ACCOUNTS)).join(all_accounts, "acctid", "left")
+    cogs = j.where(F.col("acctid").startswith(goods_prefix)).join(all_accounts, "acctid", "left")
     rc = receipts.where(F.col("rcpnumber").isNotNull()).select(
         F.col("rcpnumber").alias("journal_ref"), F.regexp_replace("acctid", "-", "").alias("_racct"),
         "receipt_date", "ponumber", "vdname", "totalvalue", "itemdesc")
@@ -183,4 +179,4 @@ def ledger_extracts(postings: DataFrame, accounts: DataFrame, segments: DataFram
     detail = detail.join(rc, (detail["journal_ref"] == rc["journal_ref"]) & (detail["acctid"] == rc["_racct"]),
                          "left").drop(rc["journal_ref"]).drop("_racct")
     from fundlake.operators.sets import stack
-    return stack({"medicare_revenue": revenue, "cost_of_goods": cogs, "division_detail": detail}, "extract")
+    return stack({"revenue": revenue, "cost_of_goods": cogs, "division_detail": detail}, "extract")

@@ -159,16 +159,6 @@ def employee_master(current: DataFrame, archive: DataFrame, awards: DataFrame,
 
 # Pay transactions --------------------------------------------------------------------
 
-# Leave reason ids counted as unplanned leave, and those reported as "Other".
-UNPLANNED_LEAVE_REASONS = [2, 4, 6, 8, 9, 12, 13, 14, 15, 19]
-OTHER_LEAVE_REASONS = [6, 8, 9, 13, 19]
-
-# Addition / deduction ids by transaction group.
-SALARY_TYPES = [1, 4, 5, 9, 10, 11]
-OTHER_BENEFIT_TYPES = [22, 23, 24, 26, 27, 29, 30, 31, 32, 33, 34, 42, 45, 46, 49, 81, 109, 115, 116, 136, 138,
-                       143, 154]
-TERMINATION_TYPES = [35, 41, 104, 125, 126, 127, 128, 129, 130, 131, 132]
-
 # Effective dates before this day are unreliable and replaced by the pay week date;
 # transactions effective before the second date are not loaded.
 EFFECTIVE_DATE_TRUSTED_FROM = "2016-02-01"
@@ -188,30 +178,29 @@ def payroll_transactions(current: DataFrame, archive: DataFrame, periods: DataFr
     leave_reason_id, adds_deds_id, cost_centre, effective_date, hours,
     amount``; ``periods`` map ``period_id`` to ``payroll_run_date``;
     ``pay_weeks`` map ``period_id`` to ``pay_week_date``; ``leave_reasons``
-    and ``transaction_types`` are id -> description code tables.  Lookup
-    tables are small and broadcast after a size check.
+    (``leave_reason_id, description, group_name, is_unplanned``) and
+    ``transaction_types`` (``adds_deds_id, description, group_name``) are code
+    tables; a reason without a group is its own.
     """
     lines = current.withColumn("from_archive", F.lit(False)).unionByName(
         archive.withColumn("from_archive", F.lit(True)), allowMissingColumns=True)
     per = periods.select("period_id", "payroll_run_date")
     weeks = pay_weeks.select("period_id", F.to_date("pay_week_date").alias("pay_week_date"))
-    reasons = leave_reasons.select(F.col("leave_reason_id"), F.col("description").alias("leave_reason"))
+    reasons = leave_reasons.select(F.col("leave_reason_id"), F.col("description").alias("leave_reason"),
+                                   F.col("group_name").alias("reason_group"), "is_unplanned")
     types = transaction_types.select(F.col("adds_deds_id"),
-                                     F.col("description").alias("transaction_type"))
+                                     F.col("description").alias("transaction_type"), F.col("group_name").alias("transaction_group"))
     x = (lines.join(per, "period_id", "left").join(weeks, "period_id", "left")
               .join(reasons, "leave_reason_id", "left").join(types, "adds_deds_id", "left"))
     eff = F.to_date("effective_date")
     x = x.where(eff >= F.lit(TRANSACTIONS_FROM).cast("date"))
-    rid, tid = F.col("leave_reason_id"), F.col("adds_deds_id")
-    group = (F.when(tid.isin(*SALARY_TYPES), "Salaries").when(tid.isin(*OTHER_BENEFIT_TYPES), "Other Benefits")
-              .when(tid.isin(*TERMINATION_TYPES), "Termination"))
     return x.select(
         "transaction_id", "employee_id", "period_id",
         F.concat_ws("|", F.col("employee_id").cast("string"), F.col("period_id").cast("string")).alias("payroll_key"),
         "payroll_run_date", "pay_week_date", "leave_reason_id", "leave_reason",
-        F.when(rid.isin(*UNPLANNED_LEAVE_REASONS), 1).otherwise(0).alias("unplanned_leave_flag"),
-        F.when(rid.isin(*OTHER_LEAVE_REASONS), "Other").otherwise(F.col("leave_reason")).alias("leave_grouped_reason"),
-        tid.alias("transaction_type_id"), "transaction_type", group.alias("transaction_group"), "cost_centre",
+        F.coalesce(F.col("is_unplanned").cast("int"), F.lit(0)).alias("unplanned_leave_flag"),
+        F.coalesce("reason_group", "leave_reason").alias("leave_grouped_reason"),
+        F.col("adds_deds_id").alias("transaction_type_id"), "transaction_type", "transaction_group", "cost_centre",
         F.when(eff < F.lit(EFFECTIVE_DATE_TRUSTED_FROM).cast("date"), F.col("pay_week_date")).otherwise(eff)
         .alias("effective_date"), "hours", "amount",
         (F.col("transaction_type") == "Net Pay").cast("int").alias("include_flag"),

@@ -10,7 +10,7 @@ def test_feeds_and_claims_consolidated(spark):
                                      "DEN")],
                                    "execution_id string, process_time timestamp, claimNumber string, "
                                    "Line_Item_Number string, Provider_Number string, Item_Number string, "
-                                   "Net_Price double, Service_Date date, Hippo_Service_Type string")
+                                   "Net_Price double, Service_Date date, service_type string")
     pharmacy = spark.createDataFrame([("E2", ts(2024, 7, 2), "200", "1", 12.0)],
                                      "execution_id string, process_time timestamp, claimNumber string, "
                                      "Line_Item_Number string, Net_Price double")
@@ -18,7 +18,7 @@ def test_feeds_and_claims_consolidated(spark):
     info = spark.createDataFrame([
         ("E1", ts(2024, 7, 1, 20, 0), "100", "M1", "Dental", "Done", "OK", "Discount detected on line 2"),
         ("E3", ts(2024, 3, 1), "300", "M3", "Remedial Massage", "Rejected", "Manual",
-         "Rejected Claim in Manual Validation - no receipt"),
+         "Rejected: no receipt"),
         ("", ts(2024, 3, 1), "400", "M4", "Physio", "x", "x", "x")],
         "execution_id string, process_time timestamp, claimNumber string, memberID string, claimType string, "
         "claim_status string, process_status string, process_remarks string")
@@ -31,15 +31,14 @@ def test_feeds_and_claims_consolidated(spark):
                                  "service_type string, item_number string, critical_red_lower_limit double, "
                                  "critical_red_upper_limit double, warning_blue_lower_limit double, "
                                  "warning_blue_upper_limit double")
-    out = automation_claims({"Dental": dental, "Pharmacy": pharmacy}, info, statuses, st, fees)
-    got = {(r.source, r.claim_id): (r.process_date_local, r.membership_id, r.reasons_display, r.sub_reason, r.flag,
+    out = automation_claims({"Dental": dental, "Pharmacy": pharmacy}, info, statuses, st, fees,
+                            {"Dental": "Dental", "Remedial Massage": "Massage"}, {"Discount": "Discount found"})
+    got = {(r.source, r.claim_id): (r.process_date_local, r.membership_id, r.reasons_display,
                                     r.max_claim_status, r.critical_red_upper_limit, r.claim_key)
            for r in out.collect()}
     assert got == {
-        ("Dental", "100"): (dt.date(2024, 7, 2), "M1", None, None, None, "Cancelled", 200.0, "100-1"),
-        ("Pharmacy", "200"): (dt.date(2024, 7, 2), None, None, None, None, None, None, "200-1"),
-        ("ClaimInfo", "100"): (dt.date(2024, 7, 2), "M1", "Discount detected", "Discount detected on line 2",
-                               "Include", "Cancelled", None, None),
-        ("ClaimInfo", "300"): (dt.date(2024, 3, 1), "M3", "Rejected Claim in Manual Validation - no receipt",
-                               "no receipt", "Exclude", None, None, None),
+        ("Dental", "100"): (dt.date(2024, 7, 2), "M1", None, "Cancelled", 200.0, "100-1"),
+        ("Pharmacy", "200"): (dt.date(2024, 7, 2), None, None, None, None, "200-1"),
+        ("ClaimInfo", "100"): (dt.date(2024, 7, 2), "M1", "Discount found", "Cancelled", None, None),
+        ("ClaimInfo", "300"): (dt.date(2024, 3, 1), "M3", "Rejected: no receipt", None, None, None),
     }

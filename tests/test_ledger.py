@@ -59,14 +59,14 @@ def test_extracts_by_prefix_and_receipt_link(spark):
     from fundlake.plans.ledger import ledger_extracts
 
     cols = ", ".join(f"acsegval{n:02d} string" for n in (1, 3, 5))
-    acc = spark.createDataFrame([("41502E01", "I", "41502E-01", "Medicare", "41502", "EY", "05"),
+    acc = spark.createDataFrame([("42000E01", "I", "42000E-01", "Sales", "42000", "EY", "05"),
                                  ("5100A", "I", "5100-A", "Frames", "5100", "EY", "05"),
                                  ("4000D", "I", "4000-D", "Fees", "4000", "D1", "05")],
                                 f"acctid string, accttype string, acctfmttd string, acctdesc string, {cols}")
-    seg = spark.createDataFrame([("000003", "EY", "Eyeware"), ("000003", "D1", "Dental"), ("000005", "05", "Northside")],
+    seg = spark.createDataFrame([("000003", "EY", "Optical"), ("000003", "D1", "Dental"), ("000005", "05", "Northside")],
                                 "idseg string, segval string, segvaldesc string")
     posts = spark.createDataFrame([(a, 20240705, 0, "u", 20240704, "2025", "01", i, "d", 10.0, 1.0, ref)
-                                   for i, (a, ref) in enumerate([("41502E01", "R1"), ("5100A", "R2"), ("4000D", "RC9"),
+                                   for i, (a, ref) in enumerate([("42000E01", "R1"), ("5100A", "R2"), ("4000D", "RC9"),
                                                                  ("4000D", "RC8")])],
                                   "acctid string, audtdate long, audttime long, audtuser string, jrnldate long, "
                                   "fiscalyr string, fiscalperd string, postingseq long, jnldtldesc string, "
@@ -74,6 +74,6 @@ def test_extracts_by_prefix_and_receipt_link(spark):
     rc = spark.createDataFrame([("RC9", "4000-D", None, "PO1", "Supplier", 99.0, "Gloves"), (None, "4000-D", None, "PO2",
                                 "X", 1.0, "Y")], "rcpnumber string, acctid string, receipt_date date, ponumber string, "
                                                  "vdname string, totalvalue double, itemdesc string")
-    got = sorted((r.extract, r.acctid, r.journal_ref, r.ponumber) for r in ledger_extracts(posts, acc, seg, rc).collect())
+    got = sorted((r.extract, r.acctid, r.journal_ref, r.ponumber) for r in ledger_extracts(posts, acc, seg, rc, "42", "51", "Optical", "Dental").collect())
     assert got == [("cost_of_goods", "5100A", "R2", None), ("division_detail", "4000D", "RC8", None),
-                   ("division_detail", "4000D", "RC9", "PO1"), ("medicare_revenue", "41502E01", "R1", None)]
+                   ("division_detail", "4000D", "RC9", "PO1"), ("revenue", "42000E01", "R1", None)]

@@ -82,9 +82,10 @@ def test_transactions_groups_fallback_and_extracts(spark):
     arc = spark.createDataFrame([(4, 8, 50, 3, 4, "C2", d(2010, 1, 1), 38.0, 1000.0)], cols)
     periods = spark.createDataFrame([(100, d(2024, 7, 5)), (50, d(2010, 1, 8))], "period_id long, payroll_run_date date")
     weeks = spark.createDataFrame([(100, d(2024, 7, 7)), (50, d(2010, 1, 10))], "period_id long, pay_week_date date")
-    reasons = spark.createDataFrame([(2, "Sick"), (3, "Holiday"), (6, "Carer")], "leave_reason_id long, description string")
-    types = spark.createDataFrame([(1, "Sick Leave"), (23, "Allowance"), (4, "Normal Pay"), (35, "Payout")],
-                                  "adds_deds_id long, description string")
+    reasons = spark.createDataFrame([(2, "Sick", None, True), (3, "Holiday", None, False), (6, "Carer", "Other", True)],
+                                    "leave_reason_id long, description string, group_name string, is_unplanned boolean")
+    types = spark.createDataFrame([(1, "Sick Leave", "Salaries"), (23, "Allowance", "Other Benefits"), (4, "Normal Pay", "Salaries")],
+                                  "adds_deds_id long, description string, group_name string")
     tx = P.payroll_transactions(cur, arc, periods, weeks, reasons, types)
     got = {r.transaction_id: (r.transaction_group, r.unplanned_leave_flag, r.leave_grouped_reason, r.effective_date,
                               r.include_flag2) for r in tx.collect()}
