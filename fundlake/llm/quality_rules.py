@@ -18,13 +18,18 @@ from fundlake.llm.tables import read, saved
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
+#: Words of the shortest text within the limits.
+LEAST_WORDS = 50
+
 #: What the distance is measured on, with the smallest spread that counts: a
 #: statistic that is 0 in most texts would else make any other value extreme.
+#: For symbols and lines it is what a few symbols, or one repeated line, make
+#: in the shortest text.
 FEATURES = {
     "log_words": 0.5,
     "log_word_length": 0.15,
-    "symbols_per_word": 0.3,
-    "repeated_lines_per_10_words": 0.2,
+    "symbols_per_word": 3 / LEAST_WORDS,
+    "repeated_lines_per_10_words": 10 / LEAST_WORDS,
     "repeated_word_share": 0.1,
 }
 
@@ -73,7 +78,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 def outside_limits(stats: str = "stats") -> Column:
     """Too short, or more than half of it repeats."""
     s = F.col(stats)
-    return (s["n_words"] < 50) | (100 * s["n_repeat_words"] > 50 * s["n_words"])
+    return (s["n_words"] < LEAST_WORDS) | (100 * s["n_repeat_words"] > 50 * s["n_words"])
 
 
 def features(stats: str = "stats") -> Column:

@@ -35,6 +35,14 @@ def test_quality_rules_reject_an_outlier_and_keep_the_rest(spark):
     assert {r["doc_id"] for r in quality_rules.keep_good_documents(docs).collect()} == set(range(200))
 
 
+def test_quality_rules_reject_menus_but_not_a_few_symbols(spark):
+    text = lambda i: [f"word{(i * 31 + k * 17) % 4001}" for k in range(60 + i % 50)]
+    rows = [(i, " ".join(text(i)) + " &" * (i % 4), "en", "a") for i in range(200)]
+    rows += [(900 + i, " ".join(w + "|" * (k % 2) for k, w in enumerate(text(i))), "en", "a") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality_rules.keep_good_documents(docs).collect()} == set(range(200))
+
+
 def test_similar_documents(odd_docs, no_docs):
     rows = [r for r in odd_docs.collect() if r["doc_id"] is not None]
     words = [SPLIT.findall(r["text"] or "") for r in rows]
