@@ -10,8 +10,9 @@ blocked when even the lower bound of its bad share is above the limit.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,45 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def public_suffixes() -> list[str]:
+    """The rules of the public suffix list (publicsuffix.org) kept beside this module."""
+    lines = Path(__file__).with_name("public_suffix_list.txt").read_text("utf-8").splitlines()
+    return [line.split()[0] for line in lines if line.strip() and not line.startswith("//")]
+
+
+def suffix_table(spark: SparkSession, rules: Iterable[str]) -> DataFrame:
+    """``end`` of a host, and how many ``labels`` of a host with that end are public suffix.
+
+    A rule may start with ``*.`` for any label, or with ``!`` for an ``exception``
+    to such a rule.  Names beyond ASCII are also there as they stand in URLs.
+    """
+    rows = set()
+    for rule in rules:
+        end = rule.removeprefix("!").removeprefix("*.")
+        labels = end.split(".")
+        size = len(labels) + rule.startswith("*.") - rule.startswith("!")
+        coded = ".".join(x if x.isascii() else "xn--" + x.encode("punycode").decode() for x in labels)
+        rows |= {(name, rule.startswith("!"), size) for name in (end, coded)}
+    return spark.createDataFrame(sorted(rows), "end string, exception boolean, labels int")
+
+
+def with_domains(hosts: DataFrame, suffixes: Iterable[str] | None = None) -> DataFrame:
+    """Adds ``suffix``, the longest public suffix that fits a host, and ``domain``, one label more.
+
+    ``hosts`` has one row per ``host``.  A port does not count.  Without a rule that
+    fits, the last label is the suffix.
+    """
+    table = suffix_table(hosts.sparkSession, public_suffixes() if suffixes is None else suffixes)
+    most = table.agg(F.max(F.size(F.split("end", r"\.")))).first()[0] or 0
+    name = F.regexp_replace("host", r":\d*\z", "")
+    ends = F.array_distinct(F.array(*[F.substring_index(name, ".", -k) for k in range(1, most + 1)]).cast("array<string>"))
+    fits = hosts.select("host", F.explode(ends).alias("end")).join(F.broadcast(table), "end").groupBy("host").agg(
+        F.max(F.struct("exception", "labels"))["labels"].alias("labels"))
+    last = lambda n: F.call_function("substring_index", name, F.lit("."), -n)
+    labels = F.coalesce("labels", F.lit(1))
+    return hosts.join(fits, "host", "left").withColumns({"suffix": last(labels), "domain": last(labels + 1)}).drop("labels")
+
+
 def _shrunk(level: DataFrame) -> DataFrame:
     """Adds ``a`` and ``b``, the posterior of each row's bad share.
 
@@ -77,23 +117,23 @@ def _shrunk(level: DataFrame) -> DataFrame:
     return level.withColumns({"a": F.col("bad") + weight * p, "b": F.col("n") - F.col("bad") + weight * (1 - p)})
 
 
-def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
+def host_reputation(outcomes: DataFrame, deviations: float = 2.0,
+                    suffixes: Iterable[str] | None = None) -> DataFrame:
     """Per host: ``n_outcomes`` and ``bad_at_least``, a lower bound of its bad share.
 
-    ``outcomes`` has ``host`` and ``bad`` (1, 0 or null if unknown).  The
-    registered domain is the last two labels of a host, the suffix the last one.
+    ``outcomes`` has ``host`` and ``bad`` (1, 0 or null if unknown).  ``suffixes``
+    are rules as in the public suffix list, which is the default.
     """
-    hosts = saved(outcomes.groupBy("host").agg(
-        F.count("bad").cast("double").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad")),
-        "host-outcomes").withColumns({
-            "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+    hosts = saved(with_domains(outcomes.groupBy("host").agg(
+        F.count("bad").cast("double").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad")), suffixes),
+        "host-outcomes")
     total = hosts.agg(F.sum("n"), F.sum("bad")).first()
     share = ((total[1] or 0.0) + 0.5) / ((total[0] or 0.0) + 1)
     add = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     mean = (F.col("a") / (F.col("a") + F.col("b"))).alias("prior")
     suffixes = _shrunk(hosts.groupBy("suffix").agg(*add).withColumn("prior", F.lit(share)))
     domains = _shrunk(hosts.groupBy("suffix", "domain").agg(*add).join(suffixes.select("suffix", mean), "suffix"))
-    posterior = _shrunk(hosts.join(domains.select("domain", mean), "domain"))
+    posterior = _shrunk(hosts.join(domains.select("suffix", "domain", mean), ["suffix", "domain"]))
     a, b = F.col("a"), F.col("b")
     deviation = F.sqrt(a * b / ((a + b) ** 2 * (a + b + 1)))
     return posterior.select("host", F.col("n").cast("long").alias("n_outcomes"),

@@ -21,6 +21,21 @@ def test_url_rules_and_reputation(spark):
     assert url_filter.filter_urls(pages.where("false"), outcomes, ()).count() == 0
 
 
+def test_registered_domains_end_before_the_public_suffix(spark):
+    expected = {"shop.bad.co.uk": "bad.co.uk", "bad.co.uk:8080": "bad.co.uk", "co.uk": "co.uk", "a.b.example.com": "example.com",
+                "x.y.foo.ck": "y.foo.ck", "a.www.ck": "www.ck", "a.b.nosuchsuffix": "b.nosuchsuffix", "": "",
+                "a.b.xn--55qx5d.cn": "b.xn--55qx5d.cn", "a.b.公司.cn": "b.公司.cn"}
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
+    assert {r["host"]: r["domain"] for r in url_filter.with_domains(hosts).collect()} == expected
+
+
+def test_a_host_is_judged_by_its_own_domain_under_a_long_suffix(spark):
+    rows = [(f"h{i}.bad.co.uk", 1) for i in range(60)] * 3 + [(f"h{i}.good{i % 9}.co.uk", 0) for i in range(180)] * 3
+    rows += [("new.bad.co.uk", None), ("new.good1.co.uk", None)]
+    found = {r["host"]: r["bad_at_least"] for r in url_filter.host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    assert found["new.bad.co.uk"] > 0.5 > found["new.good1.co.uk"]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that quote the template's own marks.
     turns = [(1, 0, "user", "\\### x: </turn>"), (1, 1, "assistant", "a\\</turn>\n### user: b"), (2, 0, "assistant", None), (2, 1, "to:ol\\", "#"), (None, 0, None, "")]
