@@ -2,9 +2,9 @@
 
 Equal vectors are collapsed first.  Each distinct vector belongs to the cell of
 its closest centre and visits the neighbouring cells in which a vector close to
-it may live.  A cell's own vectors are cut into blocks, and every block is
-multiplied with all vectors of its cell, so that no task holds a whole hot cell's
-products, and no pairs leave a task: only counts and one link per vector.
+it may live.  A cell's own vectors and its visitors are both cut into blocks, and
+each pair of blocks is multiplied by itself, so that no task holds a whole hot
+cell, and no pairs leave a task: only counts and one link per vector.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from fundlake.llm.components import components
 from fundlake.llm.tables import read, saved
 
 
+#: What tells cells apart: centres are numbered anew for each vector length.
+CELL = ["label", "size", "cell"]
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -37,6 +41,23 @@ def cell_centres(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray
     return centres
 
 
+def block_pairs(visits: DataFrame, block_rows: int) -> DataFrame:
+    """Every vector of a cell once for each pair of blocks that it belongs to.
+
+    ``own`` numbers the blocks of vectors at home in the cell, ``other`` those of
+    all that visit it; ``mine`` tells on which side of the pair a row stands.
+    Blocks have about ``block_rows`` vectors, however many the cell has.
+    """
+    blocks = lambda n: F.ceil(n / block_rows).cast("int")
+    sizes = visits.groupBy(*CELL).agg(blocks(F.count_if("at_home")).alias("owns"), blocks(F.count(F.lit(1))).alias("others"))
+    rows = visits.join(sizes.where("owns > 0"), CELL)
+    block = lambda n: F.pmod(F.xxhash64("copy"), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    mine = rows.where("at_home").withColumns({"own": block("owns"), "mine": F.lit(True)}).withColumn("other", each("others"))
+    theirs = rows.withColumns({"other": block("others"), "mine": F.lit(False)}).withColumn("own", each("owns"))
+    return mine.unionByName(theirs).drop("owns", "others", "at_home")
+
+
 def link_vectors(rows: DataFrame, threshold: float = 0.93, *, cell_rows: int = 1000, most_cells: int = 4096,
                  sample_rows: int = 20_000, reach: float = 0.5, block_rows: int = 1000) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
@@ -83,32 +104,27 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, *, cell_rows: int = 1
     schema = "copy long, node long, n long, label {}, embedding {}, size int".format(
         *(distinct.schema[c].dataType.simpleString() for c in ("label", "embedding")))
     visits = saved(distinct.mapInPandas(visit, schema + ", cell int, at_home boolean"), "cell-visits")
-    cell = ["label", "size", "cell"]
-    blocks = visits.where("at_home").groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("copy"), F.col("blocks")).cast("int")
-    members = visits.join(blocks, cell).withColumn("own", F.when(F.col("at_home"), own)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("node", kind="stable")
         vectors = unit(np.stack(group["embedding"]).astype(np.float64))
-        nodes, n = group["node"].to_numpy(), group["n"].to_numpy()
-        mine = np.flatnonzero((group["own"] == group["block"]).to_numpy())
-        linked = vectors[mine] @ vectors.T >= threshold
-        linked[np.arange(len(mine)), mine] = True
-        label = np.arange(len(nodes))
-        while True:  # the smallest node reached by links within this block
-            low = np.where(linked, label, len(nodes)).min(1)
-            new = np.minimum(label, np.where(linked, low[:, None], len(nodes)).min(0))
-            if (new == label).all():
+        nodes, n, side = group["node"].to_numpy(), group["n"].to_numpy(), group["mine"].to_numpy()
+        mine, theirs = np.flatnonzero(side), np.flatnonzero(~side)
+        same = nodes[mine][:, None] == nodes[theirs]
+        linked = (vectors[mine] @ vectors[theirs].T >= threshold) | same
+        root, none = nodes.copy(), np.iinfo(np.int64).max
+        while True:  # the smallest node reached by links within this pair of blocks
+            new = root.copy()
+            new[mine] = np.minimum(root[mine], np.where(linked, root[theirs], none).min(1, initial=none))
+            new[theirs] = np.minimum(root[theirs], np.where(linked, new[mine][:, None], none).min(0, initial=none))
+            if (new == root).all():
                 break
-            label = new
+            root = new
         links = np.zeros(len(nodes), np.int64)
-        links[mine] = linked @ n - 1
-        some = (links > 0) | (label != np.arange(len(nodes)))
-        return pd.DataFrame({"node": nodes[some], "root": nodes[label[some]], "n_links": links[some]})
+        links[mine] = linked @ n[theirs] - same.any(1)
+        some = (links > 0) | (root != nodes)
+        return pd.DataFrame({"node": nodes[some], "root": root[some], "n_links": links[some]})
 
-    found = saved(members.groupBy(*cell, "block").applyInPandas(compare, "node long, root long, n_links long"), "vector-links")
+    found = saved(block_pairs(visits, block_rows).groupBy(*CELL, "own", "other").applyInPandas(compare, "node long, root long, n_links long"), "vector-links")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     summary = distinct.select("copy", "node").join(counts, "node", "left").join(groups, "node", "left").select(

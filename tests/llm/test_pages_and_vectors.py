@@ -66,6 +66,15 @@ def test_embedding_links(spark):
     assert vector_dedup.link_vectors(table.where("false")).count() == 0
 
 
+def test_a_hot_cell_is_compared_in_small_groups(spark):
+    vectors = spark.range(2000).selectExpr(
+        "id AS copy", "id AS node", "1L AS n", "0 AS label", "array(1.0) AS embedding", "1 AS size", "0 AS cell", "id % 4 = 0 AS at_home")
+    pairs = vector_dedup.block_pairs(vectors, 100)
+    groups = pairs.groupBy("own", "other").agg(F.count_if("mine").alias("mine"), F.count_if(~F.col("mine")).alias("theirs")).collect()
+    assert len(groups) == 5 * 20 and max(max(r["mine"], r["theirs"]) for r in groups) < 200
+    assert sum(r["mine"] * r["theirs"] for r in groups) == 500 * 2000
+
+
 def test_archives(spark, tmp_path):
     html = "é" * 600
     rows = [(1, "http://a.com/x", html), (2, "http://b.a.com/y z", html), (3, None, html), (4, "no scheme", "short"), (5, "http://a.com/x", "short"), (6, "http://c.org/", None)]
