@@ -9,6 +9,8 @@ spreads over cases.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -156,7 +158,13 @@ def case_milestones(spark: SparkSession, root: str, milestones=tuple(MILESTONES)
 
 def training_cohort(spark: SparkSession, root: str, milestone: int = 4, as_of=None,
                     mode: str | None = None) -> DataFrame:
-    """Cohort rows with case attributes, label and milestone features.
+    """The cohort of one milestone, see :func:`training_cohorts`."""
+    return training_cohorts(spark, root, [milestone], as_of, mode).drop("milestone")
+
+
+def training_cohorts(spark: SparkSession, root: str, milestones: Sequence[int] = tuple(MILESTONES), as_of=None,
+                     mode: str | None = None) -> DataFrame:
+    """Cohort rows of each milestone with case attributes, label and milestone features.
 
     Closed cases with a non-assessment service, referred within 18 months of
     ``as_of`` (default: the latest referral), that reached the milestone, were
@@ -167,8 +175,8 @@ def training_cohort(spark: SparkSession, root: str, milestone: int = 4, as_of=No
     cases = S.read_table(spark, root, "rehab_case")
     asof = (cases.select(F.max("first_referral")).scalar() if as_of is None
             else F.lit(as_of).cast("date"))
-    ms = case_milestones(spark, root).where(F.col("milestone") == milestone).select(
-        "claim_no", "cumulative_cost", "activity_score")
+    ms = case_milestones(spark, root).where(F.col("milestone").isin(*milestones)).select(
+        "claim_no", "milestone", "cumulative_cost", "activity_score")
     costs = case_cost_totals(spark, root)
     c = (cases.where(F.col("date_closed_last").isNotNull() & F.col("has_non_assessment")
                      & (F.col("first_referral") >= F.add_months(asof, -18))
@@ -223,10 +231,10 @@ def remaining_cost_target(spark: SparkSession, root: str, milestone: int = 4) ->
     return kept.select("claim_no", "remaining_cost", F.log(10 * r).alias("log_target"))
 
 
-def feature_frame(cohort: DataFrame) -> DataFrame:
+def feature_frame(cohort: DataFrame, *others: str) -> DataFrame:
     """Cohort rows with categories cleaned (trimmed, NULL as ``Unknown``) and the numbers as doubles."""
     return cohort.select(
-        "claim_no",
+        "claim_no", *others,
         *[F.coalesce(F.trim(F.col(c)), F.lit("Unknown")).alias(c) for c in CATEGORY_FEATURES],
         *[F.col(c).cast("double").alias(c) for c in NUMBER_FEATURES])
 
