@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.parse import packed_datetime
+from fundlake.operators.ranges import range_lookup
+
 # Segment ids of the division and location segments.
 DIVISION_SEGMENT, LOCATION_SEGMENT = "000003", "000005"
 
@@ -138,11 +140,8 @@ def account_layout(accounts: DataFrame, segments: DataFrame, groups: DataFrame,
     level2, level3``; an account falls in every range of a report whose
     inclusive bounds hold its number (ranges may overlap and fan out).  The
     consolidated report (``Consol``) takes only accounts of the consolidated
-    company.  Layout ranges are a small rule table joined by range after a
-    size-checked broadcast.
+    company.
     """
-    from fundlake.operators.joins import range_lookup
-
     acc = decoded_accounts(accounts, segments, groups).withColumn("_num", F.col("account_num").try_cast("long"))
     lay = layouts.select(F.trim("report").alias("report"), F.col("range_start").cast("long").alias("range_start"),
                          F.col("range_end").cast("long").alias("range_end"), "sort_order", "level1", "level2", "level3")

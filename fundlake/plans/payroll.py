@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions import dates as D
-
 from fundlake.functions.rules import contains_any
-from fundlake.operators.joins import interval_join
+from fundlake.operators.ranges import interval_join, range_lookup
 from fundlake.sources.sinks import latest_per_key
 
 FAR_FUTURE = "9999-01-01"
@@ -56,15 +55,13 @@ def hours_by_pay_period(hours: DataFrame, employees: DataFrame, period_ends: Dat
     """Hours lines placed in their pay week and the position held at the week's end.
 
     A line belongs to the period ending within six days after its start; a
-    line without such a period is kept with a NULL run date.  The position comes from an
-    equi-join on the employee with the held range as a filter.  Lines from
+    line without such a period is kept with a NULL run date.  Lines start at most
     ``years`` years before ``as_of``.
     """
     cut = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
     h = hours.where(F.to_date("date_start") >= F.add_months(cut, -12 * years))
-    pe = period_ends.select(F.to_date("pe_date").alias("pe_date")).distinct()
-    start = F.to_date(h["date_start"])
-    h = h.join(pe, (pe["pe_date"] >= start) & (pe["pe_date"] <= F.date_add(start, 6)), "left")
+    pe = period_ends.select(F.to_date("pe_date").alias("pe_date")).distinct().withColumn("_from", F.date_sub("pe_date", 6))
+    h = range_lookup(h, pe, F.to_date("date_start"), "_from", "pe_date")
     pos = positions.select("employee_id", "department", "job_classification",
                            F.to_date("date_held_from").alias("held_from"),
                            F.to_date("date_held_to").alias("held_to"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions import dates as D
 from fundlake.functions.text import compose_key
-from fundlake.operators.joins import interval_join, range_lookup
+from fundlake.operators.ranges import interval_join, range_lookup
 from fundlake.operators.stats import summary_stats, value_counts
 from fundlake.operators.windows import detect_change, fill_from_previous, first_last, gap_to_next, rows_at_max, streak
 from fundlake.sources import sinks
