@@ -9,9 +9,8 @@ Inputs are DataFrames of the landed address and reference data:
 * areas: per level, ``area_code, ring`` polygons (``array<struct<x, y>>``,
   longitude as x).
 
-Matching is the whole-word street-name match of :func:`phrase_join`, an
-equi-join on blocks and word n-grams, never every address against every
-street of a block.
+Matching is the whole-word street-name match of :func:`phrase_join`: each street is
+looked up by its rarest word, never compared with every address of a block.
 """
 
 from __future__ import annotations
@@ -74,20 +73,21 @@ def geocode_addresses(addresses: DataFrame, gazetteer: DataFrame) -> tuple[DataF
 
 
 def assign_statistical_areas(points: DataFrame, levels: Mapping[str, DataFrame],
-                             person_memberships: DataFrame, cell: float = 0.1) -> DataFrame:
+                             person_memberships: DataFrame, cell: float = 0.001) -> DataFrame:
     """Area code of each level per membership.
 
-    ``points`` carry ``person_id, longitude, latitude``.  Each level's
-    polygons are joined on a grid; a person inside several polygons of a
-    level takes the lowest area code.  Each membership then takes the
-    person with the lowest relationship code (then lowest person id).
+    ``points`` carry ``person_id, longitude, latitude``.  The polygons of all levels
+    share one index, so each point is placed once; a person inside several polygons of a
+    level takes the lowest area code.  Each membership then takes the person with the
+    lowest relationship code (then lowest person id).
     """
     pts = points.select("person_id", F.col("longitude").alias("x"), F.col("latitude").alias("y")).distinct()
-    placed = pts
-    for level, polys in levels.items():
-        hits = point_in_polygon_join(pts, polys.select("area_code", "ring"), cell=cell)
-        first = hits.groupBy("person_id").agg(F.min("area_code").alias(level))
-        placed = placed.join(first, "person_id", "left")
+    areas = None
+    for level, polygons in levels.items():
+        tagged = polygons.select(F.lit(level).alias("area_level"), "area_code", "ring")
+        areas = tagged if areas is None else areas.unionByName(tagged)
+    placed = point_in_polygon_join(pts, areas, cell=cell, how="left").groupBy("person_id", "x", "y").agg(
+        *[F.min(F.when(F.col("area_level") == level, F.col("area_code"))).alias(level) for level in levels])
     pm = person_memberships.select("membership_id", "person_id", "relationship")
     x = pm.join(placed, "person_id")
     best = top_per_key(x, ["membership_id"], [*nulls_last("relationship"), "person_id"])

@@ -1,6 +1,7 @@
+import math
 import random
 
-from fundlake.operators.spatial import point_in_polygon_join
+from fundlake.operators.spatial import point_in_polygon_join, polygon_cells
 
 RING = "area_id long, ring array<struct<x:double,y:double>>"
 
@@ -74,3 +75,18 @@ def test_areas_per_membership(spark):
     got = {r.membership_id: (r.person_id, r.big, r.small)
            for r in assign_statistical_areas(pts, {"big": big, "small": small}, pm, cell=2.0).collect()}
     assert got == {7: (2, "B", None), 8: (3, None, None)}
+
+
+def test_a_ragged_polygon_and_a_large_one(spark):
+    """A star with many edges and a square over 10,000 smallest cells a side, which needs few cells."""
+    rng = random.Random(9)
+    turn = [(math.cos(i * math.pi / 300), math.sin(i * math.pi / 300), rng.uniform(0.3, 1.0)) for i in range(600)]
+    star = [(5 + r * a, 5 + r * b) for a, b, r in turn]
+    polys = {1: star, 2: [(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0)], 3: [(1.0, 1.0), (2.0, 2.0)]}
+    pdf = spark.createDataFrame([(k, [dict(x=a, y=b) for a, b in v]) for k, v in polys.items()] + [(4, None)], RING)
+    cells = {r["area_id"]: r["count"] for r in polygon_cells(pdf).groupBy("area_id").count().collect()}
+    assert cells.keys() == {1, 2} and cells[2] <= 4 and cells[1] < 1000
+    pts = [(i, rng.uniform(4, 6), rng.uniform(4, 6)) for i in range(3000)] + [(5000, None, 5.0), (5001, 0.0, 0.0), (5002, -1.0, 5.0)]
+    found = point_in_polygon_join(spark.createDataFrame(pts, "point_id long, x double, y double"), pdf)
+    assert sorted((r.point_id, r.area_id) for r in found.collect()) == sorted(
+        (i, k) for i, x, y in pts for k in (1, 2) if x is not None and _inside(polys[k], x, y))
