@@ -6,7 +6,7 @@ to the driver; findings come back as small DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,57 +48,109 @@ def severity(rate: Column) -> Column:
     return (F.when(rate >= 1, "ok").when(rate > 0.98, "debug").when(rate > 0.9, "warning").otherwise("error"))
 
 
-def _normalised(c: str, dtype, tol_side: bool = False) -> Column:
+def _normalised(column: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, NUMERIC):
-        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        return F.coalesce(column.cast("double"), F.lit(0.0))
     if isinstance(dtype, DATES):
-        return F.coalesce(F.col(c).cast("timestamp_ntz"), F.lit("1900-01-01 00:00:00").cast("timestamp_ntz"))
-    return F.coalesce(F.col(c).cast("string"), F.lit("NA"))
+        return F.coalesce(column.cast("timestamp_ntz"), F.lit("1900-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.coalesce(column.cast("string"), F.lit("NA"))
+
+
+def _kind(a: T.DataType, b: T.DataType) -> T.DataType:
+    """What two columns are compared as: text unless both are numbers or both dates."""
+    alike = any(isinstance(a, kinds) and isinstance(b, kinds) for kinds in (NUMERIC, DATES))
+    return a if alike else T.StringType()
+
+
+def differing_rows(old: DataFrame, new: DataFrame, key: str, ranges: int = 4096) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows of both sides in key ranges that differ, and per equal range its number of ``rows``.
+
+    Keys are dealt into ranges by their hash.  A range is equal if both sides have as
+    many rows there and the same sum of row hashes; these sums are partially built in
+    the map tasks, so rows of equal ranges are never shuffled.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(ranges))
+    sums = lambda df, side: df.groupBy(place.alias("range")).agg(
+        F.count(F.lit(1)).alias(f"{side}_rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias(f"{side}_sum"))
+    both = sums(old, "old").join(sums(new, "new"), "range", "full")
+    equal = both.where((F.col("old_rows") == F.col("new_rows")) & (F.col("old_sum") == F.col("new_sum"))).select(
+        "range", F.col("old_rows").alias("rows")).checkpoint(eager=True)
+    opened = lambda df: df.withColumn("range", place).join(equal.select("range"), "range", "left_anti").drop("range")
+    return opened(old), opened(new), equal
 
 
 def compare_tables(old: DataFrame, new: DataFrame, key: str, exclude: Sequence[str] = (),
-                   tolerance: float = 0.0001) -> DataFrame:
-    """Reconcile two versions of a table keyed by ``key``.
+                   tolerance: float = 0.0001, tolerances: Mapping[str, float] | None = None) -> DataFrame:
+    """Reconcile two versions of a table keyed by ``key``, which is unique on both sides.
 
     Key coverage: ``only_old`` / ``only_new`` counts and their shares of each
     side.  Content: for every column both sides share (except ``exclude``), the
-    match rate over shared keys - numbers with NULL as 0 and
-    ``abs(diff) < tolerance``, dates with NULL as 1900-01-01, text with NULL as
-    'NA'.  Severity grades each rate.  One full outer join and one aggregate.
+    match rate over shared keys - numbers with NULL as 0 and ``abs(diff)`` below the
+    column's tolerance (``tolerances``, else ``tolerance``), dates with NULL as
+    1900-01-01, text with NULL as 'NA'.  Severity grades each rate.  Only rows in key
+    ranges that differ are joined.
     """
-    cols = [c for c in old.columns if c in new.columns and c not in exclude]
-    types = {f.name: f.dataType for f in old.schema.fields}
-    o = old.select(*[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_o"))
-    n = new.select(*[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("_n"))
-    j = o.join(n, o[f"o_{key}"] == n[f"n_{key}"], "full")
+    kinds = {f.name: _kind(f.dataType, new.schema[f.name].dataType) for f in old.schema.fields
+             if f.name in new.columns and f.name not in exclude}
+    cols = list(kinds)
+    plain = lambda df: df.select(F.col(key).alias("_key"), *[_normalised(F.col(c), k).alias(c) for c, k in kinds.items()])
+    opened_old, opened_new, equal = differing_rows(plain(old), plain(new), "_key")
+    o = opened_old.select(*[F.col(c).alias(f"o_{c}") for c in ["_key", *cols]], F.lit(True).alias("_o"))
+    n = opened_new.select(*[F.col(c).alias(f"n_{c}") for c in ["_key", *cols]], F.lit(True).alias("_n"))
+    j = o.join(n, F.col("o__key") == F.col("n__key"), "full")
     both = F.col("_o").isNotNull() & F.col("_n").isNotNull()
-    aggs = [F.count(F.when(F.col("_o").isNotNull() & F.col("_n").isNull(), 1)).alias("only_old"),
-            F.count(F.when(F.col("_n").isNotNull() & F.col("_o").isNull(), 1)).alias("only_new"),
-            F.count(F.when(F.col("_o").isNotNull(), 1)).alias("_old_rows"),
-            F.count(F.when(F.col("_n").isNotNull(), 1)).alias("_new_rows"),
-            F.count(F.when(both, 1)).alias("_shared")]
+    same_rows = F.coalesce(equal.agg(F.sum("rows")).scalar(), F.lit(0))
+    count = lambda condition: F.count(F.when(condition, 1))
+    aggs = [count(F.col("_o").isNotNull() & F.col("_n").isNull()).alias("only_old"),
+            count(F.col("_n").isNotNull() & F.col("_o").isNull()).alias("only_new"),
+            (count(F.col("_o").isNotNull()) + same_rows).alias("_old_rows"),
+            (count(F.col("_n").isNotNull()) + same_rows).alias("_new_rows"), (count(both) + same_rows).alias("_shared")]
     for c in cols:
-        a = _normalised(f"o_{c}", types[c])
-        b = _normalised(f"n_{c}", types[c])
-        same = (F.abs(a - b) < tolerance) if isinstance(types[c], NUMERIC) else (a == b)
-        aggs.append(F.count(F.when(both & same, 1)).alias(f"m_{c}"))
+        a, b = F.col(f"o_{c}"), F.col(f"n_{c}")
+        near = F.abs(a - b) < (tolerances or {}).get(c, tolerance) if isinstance(kinds[c], NUMERIC) else a == b
+        aggs.append((count(both & near) + same_rows).alias(f"m_{c}"))
     s = j.agg(*aggs)
     share = lambda x, d: F.when(F.col(d) > 0, F.col(x) / F.col(d)).otherwise(0.0)
-    key_rows = [
-        F.struct(F.lit("only_old").alias("check"), F.lit("").alias("column"), F.col("only_old").cast("double").alias("value")),
-        F.struct(F.lit("only_old_share").alias("check"), F.lit("").alias("column"), share("only_old", "_old_rows").alias("value")),
-        F.struct(F.lit("only_new").alias("check"), F.lit("").alias("column"), F.col("only_new").cast("double").alias("value")),
-        F.struct(F.lit("only_new_share").alias("check"), F.lit("").alias("column"), share("only_new", "_new_rows").alias("value")),
-    ]
-    col_rows = [F.struct(F.lit("match_rate").alias("check"), F.lit(c).alias("column"),
-                         F.when(F.col("_shared") > 0, F.col(f"m_{c}") / F.col("_shared")).otherwise(1.0).alias("value"))
-                for c in cols]
-    out = s.select(F.explode(F.array(*key_rows, *col_rows)).alias("r")).select("r.*")
+    row = lambda check, column, value: F.struct(
+        F.lit(check).alias("check"), F.lit(column).alias("column"), value.cast("double").alias("value"))
+    found = [row("only_old", "", F.col("only_old")), row("only_old_share", "", share("only_old", "_old_rows")),
+             row("only_new", "", F.col("only_new")), row("only_new_share", "", share("only_new", "_new_rows"))]
+    found += [row("match_rate", c, F.when(F.col("_shared") > 0, F.col(f"m_{c}") / F.col("_shared")).otherwise(1.0)) for c in cols]
+    out = s.select(F.explode(F.array(*found)).alias("r")).select("r.*")
     sev = F.when(F.col("check") == "match_rate", severity(F.col("value"))) \
            .otherwise(F.when(F.col("value") == 0, "ok").otherwise("warning"))
     return out.withColumn("severity", sev)
 
 
+class KeyProblem(ValueError):
+    """A table cannot be reconciled because its key is missing or repeated."""
+
+
+def reconcile(old: DataFrame, new: DataFrame, key: str, exclude: Sequence[str] = (), tolerance: float = 0.0001,
+              tolerances: Mapping[str, float] | None = None,
+              recode: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+    """All differences between two versions of a table, after checking their keys.
+
+    Raises :class:`KeyProblem` if either side has a NULL or repeated key.  ``recode``
+    maps old text values of a column to the new ones before they are compared.
+    Columns that only one side has are reported as ``only_old_column`` and
+    ``only_new_column``; the rest is as :func:`compare_tables` returns it.
+    """
+    for side, df in (("old", old), ("new", new)):
+        bad = df.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.col(key).cast("string")).alias("first")).first()
+        if bad["n"]:
+            raise KeyProblem(f"{side}: {bad['n']} values of {key} are missing or repeated, such as {bad['first']}")
+    for column, values in (recode or {}).items():
+        codes = F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+        old = old.withColumn(column, F.coalesce(codes[F.col(column)], F.col(column)))
+    missing = [("only_old_column", c) for c in old.columns if c not in new.columns and c not in exclude]
+    missing += [("only_new_column", c) for c in new.columns if c not in old.columns and c not in exclude]
+    compared = compare_tables(old, new, key, exclude, tolerance, tolerances)
+    return old.sparkSession.createDataFrame(
+        [(check, column, 1.0, "warning") for check, column in missing], compared.schema).unionByName(compared)
+
+
 def profile(df: DataFrame, table: str) -> DataFrame:
     """Type, row count and NULL count per column; blanks and distinct values for text.
 
