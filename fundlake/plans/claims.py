@@ -17,7 +17,6 @@ from fundlake.functions import dates as D
 from fundlake.functions.rules import band, contains_any
 from fundlake.operators.joins import asof_version_join, versions_with_products
 from fundlake.operators.stats import summary_stats
-from fundlake.sources import sinks
 from fundlake.sources import tables as S
 
 ITEM_VALUES = ["service_type", "item_number", "num_services", "fee", "benefit", "excess"]
@@ -81,12 +80,6 @@ def claim_detail(spark: SparkSession, root: str) -> DataFrame:
     return claim_detail_rows(S.claim_lines_by_key(spark, root), _raw_items(spark, root)).select(*DETAIL_COLUMNS)
 
 
-def write_claim_detail(detail: DataFrame, path: str) -> sinks.LoadReport:
-    """Full refresh of the detail table, partitioned by service month."""
-    out = detail.withColumn("service_month", D.month_start("service_date"))
-    return sinks.full_refresh(out, path, partition_by=["service_month"], range_col="service_date")
-
-
 def claim_aggregate_rows(detail_rows: DataFrame) -> DataFrame:
     d = detail_rows.where(F.col("claim_line_status_type") == "P")
     hosp = F.col("detail_type") == "Hospital"
@@ -106,11 +99,6 @@ def claim_aggregate(spark: SparkSession, root: str) -> DataFrame:
                                              "provider_number_id", "lines", "fee", "benefit", "beddays")
 
 
-def load_claim_aggregate(agg: DataFrame, path: str, paid_months=None) -> sinks.LoadReport:
-    """Replace the paid months of this run; named months without rows are cleared."""
-    return sinks.replace_partitions(agg, path, "paid_month", periods=paid_months)
-
-
 # Cover and age at service ------------------------------------------------------
 
 def with_cover_at_service(lines: DataFrame, spark: SparkSession, root: str, how: str = "inner") -> DataFrame:

@@ -149,11 +149,6 @@ def membership_status_load(spark: SparkSession, root: str) -> DataFrame:
     return status.select(*STATUS_COLUMNS)
 
 
-def write_membership_status(status: DataFrame, path: str) -> sinks.LoadReport:
-    """Full refresh of the status table; reports row count and rundate range."""
-    return sinks.full_refresh(status.select(*STATUS_COLUMNS), path, range_col="rundate")
-
-
 def _status(spark: SparkSession, root: str) -> DataFrame:
     return membership_status(status_source(spark, root), S.products(spark, root),
                              last_member_rundate(spark, root))
@@ -397,14 +392,15 @@ def snapshot_retention(spark: SparkSession, root: str, n: int = 5, folder: str |
 
     Both tables lie in ``folder`` (a scratch folder by default).  The archive has a
     partition per date and is written first; the live table then gets a new
-    version, so no date is lost if the job stops in between.  Returns the live rows.
+    version, so no date is lost if the job stops in between.  Both hold whole rows; the
+    key and status of the live ones are returned.
     """
     folder = folder or scratch_dir(spark, "snapshots")
-    rows = S.snapshots(spark, root, ["membership_id", "rundate", "memship_status"])
-    kept, older = sinks.retain_latest(rows, "rundate", n)
+    kept, older = sinks.retain_latest(S.snapshots(spark, root), "rundate", n)
     (older.withColumn("day", F.to_date("rundate")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("day").parquet(f"{folder}/archive"))
-    return sinks.write_version(kept.select("membership_id", "rundate", "memship_status"), f"{folder}/live")
+    live = sinks.write_version(kept, f"{folder}/live")
+    return live.select("membership_id", "rundate", "memship_status").distinct()
 
 
 def deceased_on_active(spark: SparkSession, root: str) -> DataFrame:
@@ -468,13 +464,6 @@ def daily_member_movement(spark: SparkSession, root: str) -> DataFrame:
     return out.select("run_date", "membership_id", "movement", "products")
 
 
-def load_daily_movement(spark: SparkSession, root: str, target: str):
-    """Append today's movement rows unless that run date is already loaded."""
-    df = daily_member_movement(spark, root)
-    run = df.sparkSession.read.parquet(S.table_path(root, "member_snapshot")).select(F.max("rundate")).first()[0]
-    return sinks.append_once(df, target, "run_date", run)
-
-
 # Gold member-month reporting view ------------------------------------------------
 
 # Tenure bands by calendar-year boundaries since joining (upper bound exclusive); more is "21+".

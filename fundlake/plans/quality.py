@@ -131,10 +131,7 @@ def land_snapshots(spark: SparkSession, root: str, target: str, quarantine: str)
     a date replaces that date and nothing else.
     """
     v = snapshot_validation(spark, root)
-    bad = v.where(F.col("reason").isNotNull()).withColumn(
-        "load_date", F.coalesce(F.to_date("rundate"), F.current_date()))
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_date").parquet(quarantine))
+    sinks.replace_partitions(v.where(F.col("reason").isNotNull()), quarantine, "rundate")
     return sinks.replace_partitions(typed_snapshot_landing(spark, root), target, "rundate")
 
 

@@ -5,24 +5,30 @@ only made visible at job commit, so a lost executor or a killed job leaves no
 half-written rows for readers, and a rerun simply repeats the write.
 
 * ``full_refresh``       - replace the whole table; returns row count and range.
-* ``replace_partitions`` - replace only the partitions present in the run
-  (dynamic partition overwrite); periods named in ``periods`` that have no rows
-  are cleared explicitly, because dynamic overwrite never touches them.
-* ``append_once``        - append a run's rows unless that run value is loaded.
+* ``replace_partitions`` - replace the periods of a run in a table kept by period.
+* ``append_once``        - add a run's rows to such a table unless it has that run.
+* ``read_periods``       - read such a table.
 * ``write_version``      - store the next version of a table that is also read.
 * ``merge_by_key``       - upsert by key; later rows replace earlier ones.
 """
 
 from __future__ import annotations
 
+import json
+import logging
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundlake.session import scratch_dir
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class LoadReport:
@@ -62,56 +68,77 @@ def full_refresh(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return _report(obs)
 
 
-def refreshed(df: DataFrame, path: str | None, purpose: str) -> DataFrame:
-    """``df`` stored as the whole table at ``path`` (a scratch table by default) and read back."""
+def refreshed(df: DataFrame, path: str | None, purpose: str, partition_by: Sequence[str] = (),
+              range_col: str | None = None) -> DataFrame:
+    """``df`` stored as the whole table at ``path`` (a scratch table by default) and read back.
+
+    The number of rows, and the range of ``range_col``, go to the log.
+    """
     path = path or scratch_dir(df.sparkSession, purpose)
-    full_refresh(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    logged(purpose, full_refresh(df, path, partition_by, range_col))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def logged(purpose: str, report: LoadReport | None) -> None:
+    if report is None:
+        log.info("%s: already loaded", purpose)
+    else:
+        log.info("%s: %d rows, %s to %s", purpose, report.rows, report.min_value, report.max_value)
+
+
+PERIOD_LIST = "period string, folder string, columns string"
+
+
+def period_list(spark: SparkSession, path: str) -> list[Row]:
+    """The live periods of the table at ``path`` with their folders, and the table's columns."""
+    current = current_version(spark, f"{path.rstrip('/')}/periods")
+    return [] if current is None else current.collect()
+
+
+def read_periods(spark: SparkSession, path: str) -> DataFrame | None:
+    """The live rows of a table kept by period, if it was ever written."""
+    rows = period_list(spark, path)
+    if not rows:
+        return None
+    columns = StructType.fromJson(json.loads(rows[0]["columns"]))
+    folders = [r["folder"] for r in rows if r["folder"]]
+    return spark.read.schema(columns).parquet(*folders) if folders else spark.createDataFrame([], columns)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str,
                        periods: Iterable[object] | None = None,
                        range_col: str | None = None) -> LoadReport:
-    """Replace the partitions of ``partition_by`` that this run produces.
+    """Replace the periods (values of ``partition_by``) that this run produces.
 
-    ``periods`` lists the partition values the run is responsible for; any of
-    them without rows is overwritten with an empty file so it reads as empty.
-    Other partitions are left as they are.
+    ``periods`` lists the values the run is responsible for; those without rows are
+    cleared.  Other periods are left as they are.  The rows go to a folder of their own
+    first; then a short list of the live folders is replaced in one step.  A run that
+    breaks off before that changes nothing, and readers never see half of it.  ``df`` is
+    computed once.  Replaced folders can be removed at any time.  One writer at a time.
     """
+    spark = df.sparkSession
+    run = f"{path.rstrip('/')}/data/{uuid.uuid4().hex}"
     out, obs = _observed(df, range_col or partition_by)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by).parquet(path))
+    out.withColumn("_period", F.col(partition_by).cast("string")).write.partitionBy("_period").parquet(run)
     report = _report(obs)
-    if periods is not None:
-        spark = df.sparkSession
-        wanted = [p for p in periods]
-        if wanted:
-            present = {r[0] for r in df.select(partition_by).distinct().collect()}
-            empty_schema = df.drop(partition_by).schema
-            for p in wanted:
-                if p in present:
-                    continue
-                (spark.createDataFrame([], empty_schema).write.mode("overwrite")
-                      .parquet(f"{path.rstrip('/')}/{partition_by}={p}"))
+    name = lambda folder: unquote(folder.rstrip("/").rsplit("_period=", 1)[1])
+    written = {name(folder): folder for folder in _folders(spark, run, "_period=*")}
+    replaced = {*written, *map(str, periods or [])}
+    live = {r["period"]: r["folder"] for r in period_list(spark, path) if r["folder"] and r["period"] not in replaced}
+    columns = df.schema.json()
+    rows = [(None, None, columns), *[(period, folder, columns) for period, folder in sorted((live | written).items())]]
+    write_version(spark.createDataFrame(rows, PERIOD_LIST).coalesce(1), f"{path.rstrip('/')}/periods")
     return report
 
 
 def append_once(df: DataFrame, path: str, run_col: str, run_value: object) -> LoadReport | None:
-    """Append ``df`` (all rows carry ``run_col = run_value``) unless already loaded.
+    """Add ``df`` (all rows carry ``run_col = run_value``) unless that run is loaded.
 
-    Returns None when the run value already has rows.  The write replaces the
-    run's partition, so a rerun after an interrupted commit leaves one copy.
+    Returns None when the run value already has rows.  A run that broke off left none.
     """
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        loaded = (spark.read.parquet(path).where(F.col(run_col) == F.lit(run_value))
-                  .limit(1).count())
-        if loaded:
-            return None
-    out, obs = _observed(df, run_col)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(run_col).parquet(path))
-    return _report(obs)
+    if str(run_value) in {r["period"] for r in period_list(df.sparkSession, path)}:
+        return None
+    return replace_partitions(df, path, run_col)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -124,12 +151,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
               .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]))
 
 
-def _versions(spark: SparkSession, path: str, inside: str = "") -> list[str]:
-    """Version folders under ``path``, oldest first; ``inside`` names a file they must hold."""
+def _folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """What matches ``pattern`` under ``path``, in order."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"version-*{inside}")) or []
-    return sorted((f.getPath().getParent() if inside else f.getPath()).toString() for f in found)
+    return sorted(f.getPath().toString() for f in fs.globStatus(
+        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, pattern)) or [])
+
+
+def _versions(spark: SparkSession, path: str, inside: str = "") -> list[str]:
+    """Version folders under ``path``, oldest first; ``inside`` names a file they must hold."""
+    return [found.removesuffix(inside) for found in _folders(spark, path, f"version-*{inside}")]
 
 
 def current_version(spark: SparkSession, path: str) -> DataFrame | None:
@@ -173,6 +205,6 @@ def retain_latest(df: DataFrame, date_col: str, n: int) -> tuple[DataFrame, Data
     """
     dates = df.select(date_col).distinct()
     top = dates.orderBy(F.col(date_col).desc()).limit(n)
-    kept = df.join(F.broadcast(top), date_col, "left_semi")
-    older = df.join(F.broadcast(top), date_col, "left_anti")
+    kept = df.join(F.broadcast(top), date_col, "left_semi").select(*df.columns)
+    older = df.join(F.broadcast(top), date_col, "left_anti").select(*df.columns)
     return kept, older

@@ -1,6 +1,7 @@
 import datetime as dt
 import tempfile
 
+from fundlake.sources import sinks
 from fundlake.plans import notes as N
 
 ts = dt.datetime
@@ -48,7 +49,7 @@ def test_agent_audit_replaces_its_month(spark):
     N.write_agent_audit(june, path, "2024-06-15")
     N.write_agent_audit(N.agent_audit(groups, "2024-06-15"), path, "2024-06-15")
     N.write_agent_audit(N.agent_audit(groups, "2024-05-01"), path, "2024-05-01")
-    back = spark.read.parquet(path)
+    back = sinks.read_periods(spark, path)
     assert back.count() == 2
 
 

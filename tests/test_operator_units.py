@@ -90,7 +90,7 @@ def test_sinks_refresh_append_once_and_merge(spark):
     run = df.withColumn("run", F.lit("2024-07-01"))
     assert sinks.append_once(run, f"{base}/log", "run", "2024-07-01").rows == 2
     assert sinks.append_once(run, f"{base}/log", "run", "2024-07-01") is None
-    assert spark.read.parquet(f"{base}/log").count() == 2
+    assert sinks.read_periods(spark, f"{base}/log").count() == 2
     newer = spark.createDataFrame([(2, d(2024, 1, 3), "y2"), (3, d(2024, 1, 3), "z")], "id long, day date, v string")
     sinks.merge_by_key(df, f"{base}/m", ["id"], [F.col("day")])
     once = sorted(tuple(r) for r in sinks.merge_by_key(newer, f"{base}/m", ["id"], [F.col("day")]).collect())
@@ -112,11 +112,33 @@ def test_a_merge_that_breaks_off_loses_nothing(spark):
 
 def test_older_snapshot_dates_move_to_the_archive(spark, odd, tmp_path):
     from fundlake.plans.membership import snapshot_retention
+    from fundlake.sources.tables import snapshots
 
     folder = str(tmp_path)
     for _ in range(2):  # a rerun changes nothing
         live = snapshot_retention(spark, odd, 3, folder)
         archive = spark.read.parquet(f"{folder}/archive")
         assert live.select("rundate").distinct().count() == 3
-        rows = spark.read.parquet(f"{odd}/member_snapshot.parquet").selectExpr("membership_id", "rundate", "trim(memship_status)").distinct()
-        assert live.count() + archive.count() == rows.count()
+        rows = snapshots(spark, odd)
+        kept = sinks.current_version(spark, f"{folder}/live")
+        assert kept.columns == rows.columns == archive.drop("day").columns
+        assert kept.unionByName(archive.drop("day")).exceptAll(rows).isEmpty()
+        assert kept.count() + archive.count() == rows.count()
+
+
+def test_periods_change_together_or_not_at_all(spark, tmp_path):
+    path, fields = str(tmp_path / "t"), "v int, at timestamp_ntz"
+    at = lambda month: dt.datetime(2024, month, 1)
+    rows = lambda: sorted(map(tuple, sinks.read_periods(spark, path).collect()))
+    assert sinks.read_periods(spark, path) is None
+    sinks.replace_partitions(spark.createDataFrame([(1, at(1)), (2, at(2)), (3, None)], fields), path, "at")
+    broken = spark.createDataFrame([(5, at(1)), (6, at(2))], fields).withColumn(
+        "v", F.when(F.col("v") == 5, 5).otherwise(F.raise_error(F.lit("stopped")).cast("int")))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.replace_partitions(broken, path, "at", periods=[at(1), at(2)])
+    back = sinks.read_periods(spark, path)
+    assert back.schema.simpleString() == "struct<v:int,at:timestamp_ntz>" and back.count() == 3
+    report = sinks.replace_partitions(spark.createDataFrame([(7, at(2))], fields), path, "at", periods=[at(1), at(2)])
+    assert report.rows == 1 and sorted((r["v"], r["at"]) for r in sinks.read_periods(spark, path).where("at IS NOT NULL").collect()) == [(7, at(2))]
+    sinks.replace_partitions(spark.createDataFrame([], fields), path, "at", periods=[at(2)])
+    assert rows() == [(3, None)]

@@ -44,7 +44,7 @@ def test_landing_quarantines_and_reruns_per_date(spark, odd):
     first = Q.land_snapshots(spark, odd, target, quarantine)
     again = Q.land_snapshots(spark, odd, target, quarantine)
     assert first.rows == again.rows
-    landed = spark.read.parquet(target)
+    landed = sinks.read_periods(spark, target)
     assert landed.count() == first.rows == Q.typed_snapshot_landing(spark, odd).count()
     assert landed.groupBy("membership_id", "rundate").count().where("count > 1").count() == 0
 
@@ -54,5 +54,5 @@ def test_replace_partitions_clears_an_emptied_period(spark):
     df = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-02-01")], "v int, p string")
     sinks.replace_partitions(df, out, "p")
     sinks.replace_partitions(df.where("p = '2024-02-01'"), out, "p", periods=["2024-01-01", "2024-02-01"])
-    rows = sorted((r.v, str(r.p)) for r in spark.read.parquet(out).collect())
+    rows = sorted((r.v, str(r.p)) for r in sinks.read_periods(spark, out).collect())
     assert rows == [(2, "2024-02-01")]
