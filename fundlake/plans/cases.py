@@ -209,7 +209,8 @@ def remaining_duration_target(spark: SparkSession, root: str, milestone: int = 4
     """Days left after the milestone per cohort case, trimmed at the 0.85 quantile, with a log target."""
     c = training_cohort(spark, root, milestone)
     days = F.greatest(F.lit(0), F.datediff("date_closed_last", "first_referral") - 7 * milestone).cast("int")
-    c = c.withColumn("remaining_days", days)
+    # The cut and the median both need the cohort, so it is worked out once.
+    c = c.select("claim_no", "referral_delay_days", days.alias("remaining_days")).checkpoint()
     cut = _global_quantile(c, "remaining_days", 0.85)
     kept = c.where(F.col("remaining_days") < cut)
     med = _global_quantile(kept, "remaining_days", 0.5)
@@ -223,7 +224,7 @@ def remaining_cost_target(spark: SparkSession, root: str, milestone: int = 4) ->
     """Cost left after the milestone per cohort case, trimmed at the 0.85 quantile, with a log target."""
     c = training_cohort(spark, root, milestone)
     cost = F.greatest(F.lit(0.0), F.col("total_cost").cast("double") - F.col("cumulative_cost"))
-    c = c.withColumn("remaining_cost", cost)
+    c = c.select("claim_no", cost.alias("remaining_cost")).checkpoint()
     cut = _global_quantile(c, "remaining_cost", 0.85)
     kept = c.where(F.col("remaining_cost") < cut)
     med = _global_quantile(kept, "remaining_cost", 0.5)
