@@ -144,12 +144,13 @@ def paid_line_facts(spark: SparkSession, root: str, start=None, end=None) -> Dat
     and medical lines, the extras product for extras lines and the line's own
     product for ambulance lines; lines without one are dropped.
     """
-    lines = S.paid_claim_lines(spark, root, ["claim_id", "claim_line_id", "membership_id", "person_id",
-                                             "product_id", "claim_type", "service_date"])
+    within = F.lit(True)
     if start is not None:
-        lines = lines.where(F.col("service_date") >= F.lit(start).cast("timestamp_ntz"))
+        within = within & (F.col("service_date") >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
-        lines = lines.where(F.col("service_date") < F.lit(end).cast("timestamp_ntz"))
+        within = within & (F.col("service_date") < F.lit(end).cast("timestamp_ntz"))
+    lines = S.paid_claim_lines(spark, root, ["claim_id", "claim_line_id", "membership_id", "person_id",
+                                             "product_id", "claim_type", "service_date"], within)
     money = (S.claim_items(spark, root).groupBy("claim_id", "claim_line_id")
              .agg(F.sum("fee").alias("fee"), F.sum("benefit").alias("benefit")))
     x = lines.join(money, ["claim_id", "claim_line_id"], "inner")

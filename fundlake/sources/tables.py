@@ -76,19 +76,23 @@ def claim_lines_by_key(spark: SparkSession, root: str,
     return trim_text(read_table(spark, root, "claim_line", columns)).dropDuplicates(CLAIM_LINE_KEY)
 
 
-def paid_claim_lines(spark: SparkSession, root: str,
-                     columns: Iterable[str] | None = None) -> DataFrame:
+def paid_claim_lines(spark: SparkSession, root: str, columns: Iterable[str] | None = None,
+                     within: Column | None = None) -> DataFrame:
     """Deduplicated claim lines whose trimmed status is P (paid).
 
     When the key columns are selected, repeats are removed by key (see
     :func:`claim_lines_by_key`), so joins on the key reuse the partitioning;
-    otherwise exact repeats of the selected columns are removed.
+    otherwise exact repeats of the selected columns are removed.  ``within`` is a
+    condition on the selected columns, such as a range of dates: it applies before repeats
+    are removed, so it reaches the scan.
     """
     cols = None if columns is None else list(dict.fromkeys(
         [*columns, "claim_line_status_type"]))
     keyed = cols is None or all(k in cols for k in CLAIM_LINE_KEY)
     paid = trim_text(read_table(spark, root, "claim_line", cols)).where(F.col("claim_line_status_type") == "P")
-    # The status filter runs before the dedupe, so only paid lines are shuffled.
+    if within is not None:
+        paid = paid.where(within)
+    # The filters run before the dedupe, so only the lines asked for are shuffled.
     df = paid.dropDuplicates(CLAIM_LINE_KEY) if keyed else paid.distinct()
     return df if columns is None else df.select(*columns)
 
