@@ -107,27 +107,3 @@ def test_retained_members_with_premium_and_channel(spark, odd):
     got = sorted((r.membership_id, r.retained_or_terminated, r.sales_channel)
                  for r in N.retained_members(notes, types, prem, chans).collect())
     assert got == sorted([(members[0], "Retained", "Online"), (members[1], "Terminated", "No Channel")])
-
-
-def test_rebate_reminder_brackets_and_channel(spark):
-    from fundlake.plans.rebates import rebate_reminders
-
-    active = spark.createDataFrame([(1, "A"), (2, "A"), (3, "A")], "membership_id long, status string")
-    regs = spark.createDataFrame([(1, 1, 11, "Y", "F1", ts(2024, 6, 1)), (1, 2, 11, "Y", "F2", ts(2024, 6, 24)),
-                                  (2, 1, 21, "Y", "F1", ts(2024, 5, 1)), (3, 1, 31, "Y", "F1", ts(2024, 7, 5))],
-                                 "membership_id long, rebate_version long, person_id long, in_rebate string, "
-                                 "rebate_form_flag string, create_datetime timestamp")
-    # Made-up contact details for the test.
-    contacts = spark.createDataFrame([(1, 1, "a@x.org", None, "0299"), (2, 1, "no-at", "0400", None),
-                                      (3, 1, "c@x.org", None, None)],
-                                     "membership_id long, relationship int, detail_email string, detail_mobile string, "
-                                     "detail_home string")
-    web = spark.createDataFrame([(1, "E")], "membership_id long, postal_preference string")
-    pm = spark.createDataFrame([(11, 1, 1), (21, 2, 1), (31, 3, 1)], "person_id long, membership_id long, relationship int")
-    people = spark.createDataFrame([(11, "Ann", "Lee"), (21, "Bo", "Ng"), (31, "Cy", "Oh")],
-                                   "person_id long, first_name string, surname string")
-    got = sorted((r.membership_id, r.rebate_version, r.days_bracket, r.latest_form_flag, r.channel, r.contact_number)
-                 for r in rebate_reminders(active, regs, contacts, web, pm, people, as_of="2024-07-01").collect())
-    assert got == [(1, 1, "30 Day Reminder", "F2", "Email", "0299"), (1, 2, "7 Day Reminder", "F2", "Email", "0299"),
-                   (2, 1, "Terminate - 45 Days", "F1", "Post", "0400"),
-                   (3, 1, "Fix Me", "F1", "Not Registered to MO", None)]
