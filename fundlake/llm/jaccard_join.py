@@ -195,25 +195,29 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, block_rows: int =
         F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n"), F.first("sketch").alias("sketch"),
         F.first("paths").alias("paths")), "distinct-texts")
     buckets = candidate_buckets(distinct)
-    lists = buckets.groupBy("copy").agg(F.sort_array(F.collect_list("path")).alias("paths"))
-    wanted = saved(distinct.select("copy", "node", "n").join(lists, "copy"), "compared-texts")
+    # Each text travels once to be cut into tokens and once to every bucket that asks for it.
+    count = F.ceil(F.col("size") / block_rows).cast("int")
+    block = F.when(F.col("size") > block_rows, F.pmod(F.xxhash64("copy"), count).cast("int")).otherwise(0)
+    meetings = F.transform(F.sequence(F.lit(0), count - 1), lambda other: F.struct(
+        "path", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"), "block"))
+    lists = buckets.withColumn("block", block).groupBy("copy").agg(
+        F.sort_array(F.collect_list("path")).alias("paths"), F.flatten(F.collect_list(meetings)).alias("meetings"))
+    wanted = saved(distinct.select(F.col("node").alias("doc_id"), "copy", "n").join(lists, "copy"), "compared-texts")
 
     def token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch):
                 hashes, starts = shingles(part["text"])
                 sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(starts, starts[1:])]
-                yield pa.RecordBatch.from_arrays([part["copy"], pa.array(sets, pa.binary())], ["copy", "tokens"])
-
-    ids = wanted.select(F.col("node").alias("doc_id"), "copy")
-    texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).join(ids, ["doc_id", "copy"], "left_semi"))
-    sets = saved(texts.mapInArrow(token_sets, "copy long, tokens binary").dropDuplicates(["copy"]), "token-sets")
-    count = F.ceil(F.col("size") / block_rows).cast("int")
-    block = F.pmod(F.xxhash64("copy"), count).cast("int")
-    paired = (buckets.withColumn("block", F.when(F.col("size") > block_rows, block).otherwise(0))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
-              .select("path", "copy", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    full = paired.join(wanted, "copy").join(sets, "copy").select("path", "low", "high", "block", "node", "n", "paths", "tokens")
+                names = ["doc_id", "n", "paths", "meetings"]
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), pa.array(sets, pa.binary())], [*names, "tokens"])
+
+    same = ["doc_id", "copy"]
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).join(wanted, same).dropDuplicates(same)
+    sets = texts.mapInArrow(token_sets, "doc_id long, n long, paths array<long>, "
+                            "meetings array<struct<path: long, low: int, high: int, block: int>>, tokens binary")
+    full = sets.select(F.explode("meetings").alias("at"), F.col("doc_id").alias("node"), "n", "paths", "tokens").select(
+        "at.*", "node", "n", "paths", "tokens")
     keys = ["path", "low", "high"]
     found = saved(full.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
         lambda batches: (pa.RecordBatch.from_pandas(f, preserve_index=False) for f in link_buckets(batches, threshold)),

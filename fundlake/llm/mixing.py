@@ -128,9 +128,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the default mix: a row for each time one is taken.
 
     Where a quota ends within a document, that document's last copy ends there
-    too.  Texts without a word take no part.
+    too.  Texts without a word take no part.  ``docs`` is read twice.
     """
-    rows = saved(docs.select("doc_id", "text", "lang", "source", word_count().alias("size")), "mix-documents")
+    rows = docs.select("doc_id", "text", "lang", "source", word_count().alias("size"))
     mixed = mix_sources(rows).where("taken > 0")
     rest = F.col("taken") % F.col("size")
     copies = mixed.select("doc_id", "lang", "source", F.explode(F.concat(

@@ -129,8 +129,8 @@ def _distance(x: Column) -> Column:
 
 
 def robust_verdict(measured: DataFrame, coverage: float = 0.75, steps: int = 2,
-                   cutoff: float = 12.0, min_group: int = 50) -> DataFrame:
-    """Adds ``base_failed``, ``distance`` and ``kept`` to measured rows.
+                   cutoff: float = 12.0, min_group: int = 50, judged: DataFrame | None = None) -> DataFrame:
+    """Adds ``base_failed``, ``distance`` and ``kept`` to measured rows, or to those of ``judged``.
 
     ``measured`` holds ``row`` (with ``lang`` and ``source``) and ``stats``, and
     is read several times: pass a stored table.  Each concentration step
@@ -165,7 +165,7 @@ def robust_verdict(measured: DataFrame, coverage: float = 0.75, steps: int = 2,
         if step < steps:
             closest = near.join(limits.select(*keys, "limit"), keys).where("distance <= limit")
             fitted = saved(_factored(closest.groupBy(*keys).agg(*_moments(F.col("x")))), "quality-fit")
-    judged = pool(measured.withColumns({k: F.coalesce(F.concat(F.lit("="), F.col("row")[k]), F.lit("")) for k in keys}))
+    judged = pool((measured if judged is None else judged).withColumns({k: F.coalesce(F.concat(F.lit("="), F.col("row")[k]), F.lit("")) for k in keys}))
     judged = judged.join(limits, keys, "left").withColumn("distance", _distance(features()))
     # In a group of near-identical texts the limit would be next to nothing.
     far = (F.col("rows") >= min_group) & (F.col("distance") > cutoff * F.greatest("limit", F.lit(1.0)))
@@ -174,15 +174,21 @@ def robust_verdict(measured: DataFrame, coverage: float = 0.75, steps: int = 2,
                          (~failed & ~F.coalesce(far, F.lit(False))).alias("kept"))
 
 
+def _slim(measured: DataFrame) -> DataFrame:
+    return saved(measured.withColumn("row", F.col("row").dropFields("text")), "quality-statistics")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Statistics and verdict of every document."""
     docs = read(spark, root, "documents").select("doc_id", "lang", "source", "text")
-    slim = text_statistics(docs).withColumn("row", F.col("row").dropFields("text"))
-    judged = robust_verdict(saved(slim, "quality-statistics"))
-    return judged.select("row.doc_id", "stats.*", "base_failed", "kept")
+    return robust_verdict(_slim(text_statistics(docs))).select("row.doc_id", "stats.*", "base_failed", "kept")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, unchanged."""
-    judged = robust_verdict(saved(text_statistics(docs), "quality-statistics"))
-    return judged.where("kept").select("row.*")
+    """The rows of ``docs`` that the rules keep, unchanged.
+
+    Null, empty and blank texts have no words and go.  ``docs`` is read twice: texts
+    are measured again when they are judged, so that no copy of them is stored.
+    """
+    measured = text_statistics(docs)
+    return robust_verdict(_slim(measured), judged=measured).where("kept").select("row.*")
