@@ -55,6 +55,17 @@ def test_similar_documents(odd_docs, no_docs):
     assert jaccard_join.similar_documents(no_docs).count() == 0
 
 
+def test_similar_documents_in_blocks(spark):
+    """A bucket of 40 texts that differ in one word each, compared in blocks of 7; one text stands alone."""
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*words[:i], "x", *words[i + 1:]])) for i in range(40)] + [(99, " ".join(f"v{i}" for i in range(50)))]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), block_rows=7).collect()
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    links = {i: sum(i != j and len(a & b) >= 0.8 * len(a | b) for j, b in sets.items()) for i, a in sets.items()}
+    assert {r.doc_id: r.n_links for r in found} == links and links[5] == 39
+    assert {r.doc_id for r in found if r.kept} == {0, 99}
+
+
 def test_repeated_passages_are_cut_to_the_byte(odd_docs, no_docs):
     docs = odd_docs.where("doc_id <> 3 and doc_id is not null")
     seen, expected = set(), {}
