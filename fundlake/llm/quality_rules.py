@@ -191,4 +191,7 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     are measured again when they are judged, so that no copy of them is stored.
     """
     measured = text_statistics(docs)
-    return robust_verdict(_slim(measured), judged=measured).where("kept").select("row.*")
+    # No filter moves below a generator.  The limits on repeated words would otherwise be tested
+    # where the text is split, and sort its windows again for every single window.
+    once = measured.select(F.inline(F.array(F.struct("row", "stats"))))
+    return robust_verdict(_slim(measured), judged=once).where("kept").select("row.*")

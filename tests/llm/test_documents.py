@@ -43,6 +43,11 @@ def test_quality_rules_reject_menus_but_not_a_few_symbols(spark):
     assert {r["doc_id"] for r in quality_rules.keep_good_documents(docs).collect()} == set(range(200))
 
 
+def test_quality_rules_sort_the_windows_of_a_text_once(spark, odd_docs):
+    plan = quality_rules.keep_good_documents(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_sort") == 1
+
+
 def test_similar_documents(odd_docs, no_docs):
     rows = [r for r in odd_docs.collect() if r["doc_id"] is not None]
     words = [SPLIT.findall(r["text"] or "") for r in rows]
