@@ -51,19 +51,20 @@ def geocode_addresses(addresses: DataFrame, gazetteer: DataFrame) -> tuple[DataF
     state, suburb and postcode.  Second pass, for addresses still unmatched:
     within the (zero-padded) postcode alone.  Every address is returned once
     with ``longitude, latitude, street_name, match_pass`` (NULL when
-    unmatched); coverage counts addresses per pass and the matched share.
+    unmatched); coverage counts addresses per pass and the matched share.  Both
+    results read the matches from the checkpoint folder, where they are written once.
     """
     a = _block_cols(addresses)
     first_block = ["state", "suburb", "postcode"]
     m1 = _best(phrase_join(a.select("address_id", *first_block, "address_text"),
-                           street_points(gazetteer, first_block), first_block, "address_text", "street_name"))
-    rest = a.join(m1.select("address_id"), "address_id", "left_anti")
+                           street_points(gazetteer, first_block), first_block, "address_text", "street_name")).checkpoint(eager=True)
+    rest = a.join(m1.select("address_id").hint("merge"), "address_id", "left_anti")
     m2 = _best(phrase_join(rest.select("address_id", "postcode", "address_text"),
                            street_points(gazetteer, ["postcode"]), ["postcode"], "address_text", "street_name"))
     found = (m1.select("address_id", "street_name", "longitude", "latitude", F.lit(1).alias("match_pass"))
                .unionByName(m2.select("address_id", "street_name", "longitude", "latitude",
-                                      F.lit(2).alias("match_pass"))))
-    out = a.join(found, "address_id", "left")
+                                      F.lit(2).alias("match_pass")))).checkpoint(eager=True)
+    out = a.join(found.hint("merge"), "address_id", "left")
     cov = out.agg(F.count(F.lit(1)).alias("addresses"),
                   F.sum((F.col("match_pass") == 1).cast("int")).alias("matched_block"),
                   F.sum((F.col("match_pass") == 2).cast("int")).alias("matched_postcode"))

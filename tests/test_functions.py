@@ -29,6 +29,14 @@ def test_text_helpers(spark):
     assert [tuple(r) for r in got] == [("b", "b", "3"), ("x", "x, y", None)]
 
 
+def test_phrase_join_collects_no_side_for_a_broadcast(spark):
+    texts = spark.createDataFrame([(i, i % 5, f"{i} King{i % 5} St") for i in range(50)], "text_id long, block long, line string")
+    phrases = spark.createDataFrame([(i, f"King{i} St") for i in range(5)], "block long, street string")
+    found = phrase_join(texts, phrases, ["block"], "line", "street")
+    assert len(found.collect()) == 50
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_phrase_join_matches_whole_words_within_block(spark):
     # Made-up addresses and street names for the test.
     addresses = [(1, "2000", "12 King St, Sydney"), (2, "2000", "4 Kingston Rd"), (3, "3000", "King st"),
