@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.parse import packed_datetime, to_date_lenient, to_number
 from fundlake.functions.text import first_non_blank, join_selected, json_field
-from fundlake.operators.joins import phrase_join, update_from
+from fundlake.operators.joins import left_join_spread, phrase_join, update_from
 
 
 def test_lenient_numbers_and_dates(spark):
@@ -29,6 +29,19 @@ def test_text_helpers(spark):
     assert [tuple(r) for r in got] == [("b", "b", "3"), ("x", "x, y", None)]
 
 
+def test_rows_without_a_key_are_dealt_over_tasks(spark):
+    lines = spark.createDataFrame([(i, i // 4 if i < 8 else None) for i in range(100)], "line long, episode long")
+    episodes = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c"), (None, "d")], "episode long, name string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = left_join_spread(lines, episodes.hint("merge"), "episode", ["line"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.line, r.name or "") for r in found) == sorted(
+        [(i, "a") for i in range(4)] + [(i, n) for i in range(4, 8) for n in "bc"] + [(i, "") for i in range(8, 100)])
+    assert len({r.task for r in found if r.episode is None}) > 1
+
+
 def test_phrase_join_collects_no_side_for_a_broadcast(spark):
     texts = spark.createDataFrame([(i, i % 5, f"{i} King{i % 5} St") for i in range(50)], "text_id long, block long, line string")
     phrases = spark.createDataFrame([(i, f"King{i} St") for i in range(5)], "block long, street string")
