@@ -39,3 +39,9 @@ def test_approximate_counts_and_deciles_are_close(spark, sf, con):
         vals = np.sort(items.loc[items.claim_type == r.claim_type, "benefit"].astype(float).to_numpy())
         rank = np.searchsorted(vals, float(r.benefit), side="right")
         assert abs(rank / len(vals) - r.q) <= 0.01 + 1.0 / len(vals)
+
+
+def test_member_counts_hold_few_sketches_at_once(spark, sf):
+    """The aggregate is one that sorts its groups when they are many."""
+    plan = C.provider_member_counts_approx(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan
