@@ -100,6 +100,7 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, x: str = "x",
     The polygons' columns come along, except for ``ring``.  ``cell`` is the side of the
     smallest cells in coordinate units.  A left join keeps points inside no polygon or
     without a place (polygon columns NULL).  Each distinct place is looked up once.
+    Places and what they find grow with the points, so they are merged, not broadcast.
     """
     others = [c for c in polygons.columns if c != ring]
     cells = polygon_cells(polygons.select(F.struct(*others).alias("__area"), F.col(ring).alias("__ring")), "__ring", cell)
@@ -109,7 +110,7 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, x: str = "x",
     at = lambda c: F.call_function("shiftright", F.floor(F.col(c) / cell).cast("long"), F.col("level"))
     places = places.select("*", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("level")).select(
         "*", at("__x").alias("cell_x"), at("__y").alias("cell_y"))
-    found = places.join(cells, ["level", "cell_x", "cell_y"]).where(
+    found = places.join(cells.hint("merge"), ["level", "cell_x", "cell_y"]).where(
         inside_cell(F.col("__x"), F.col("__y"))).select("__x", "__y", "__area")
-    return points.join(found, (points[x] == F.col("__x")) & (points[y] == F.col("__y")), how).select(
+    return points.join(found.hint("merge"), (points[x] == F.col("__x")) & (points[y] == F.col("__y")), how).select(
         *[points[c] for c in points.columns], *[F.col("__area")[c].alias(c) for c in others])

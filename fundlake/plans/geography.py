@@ -90,6 +90,6 @@ def assign_statistical_areas(points: DataFrame, levels: Mapping[str, DataFrame],
     placed = point_in_polygon_join(pts, areas, cell=cell, how="left").groupBy("person_id", "x", "y").agg(
         *[F.min(F.when(F.col("area_level") == level, F.col("area_code"))).alias(level) for level in levels])
     pm = person_memberships.select("membership_id", "person_id", "relationship")
-    x = pm.join(placed, "person_id")
+    x = pm.join(placed.hint("merge"), "person_id")
     best = top_per_key(x, ["membership_id"], [*nulls_last("relationship"), "person_id"])
     return best.select("membership_id", "person_id", "relationship", "x", "y", *levels)

@@ -34,6 +34,14 @@ def test_points_match_brute_force(spark):
     assert len(left) == len(want) + len(outside)
 
 
+def test_places_found_are_not_broadcast(spark):
+    square = spark.createDataFrame([(1, [dict(x=float(a), y=float(b)) for a, b in [(0, 0), (9, 0), (9, 9), (0, 9)]])], RING)
+    points = spark.createDataFrame([(i, i / 10, 1.0) for i in range(50)], "point_id long, x double, y double")
+    found = point_in_polygon_join(points, square, cell=1.0, how="left")
+    assert len(found.collect()) == 50
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_geocode_two_passes_and_coverage(spark):
     from fundlake.plans.geography import geocode_addresses
 
