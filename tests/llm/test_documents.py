@@ -146,6 +146,16 @@ def test_scores(odd_docs, no_docs):
     assert suffix_tree.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    """Made-up texts in which each word is always followed by the same one; 90 has the words of 91 in another order."""
+    words = ["ba", "di", "ku", "mo", "re"]
+    rows = [(i, " ".join((words[i % 5:] + words[:i % 5]) * 4), "en", False) for i in range(50)]
+    rows += [(90, " ".join(words[::-1] * 4), "en", True), (91, " ".join(words * 4), "en", True)]
+    found = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean")).collect()
+    score = {r["doc_id"]: r["score"] for r in found}
+    assert score[90] < score[91] - 5
+
+
 @pytest.mark.parametrize("sf", ["sf0.1"])
 def test_tree_predicts_held_out_texts_better_than_word_counts(spark, sf):
     found = suffix_tree.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], sf)).where("held_out")
