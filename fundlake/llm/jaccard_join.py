@@ -31,6 +31,8 @@ DEPTH = 4
 BUCKET = 200
 #: Pairs estimated below this are not compared exactly; 4 deviations under 0.8.
 LEAST_ESTIMATE = 0.6
+#: Bits of the filter that rows pass before a join: 8 MB, whatever the input.
+FILTER_BITS = 1 << 26
 
 
 def sample_tokens(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -180,6 +182,23 @@ def smallest_reached(linked: np.ndarray, node: np.ndarray) -> np.ndarray:
         label = new
 
 
+def probably_in(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """All ``rows`` that a join with ``keys`` needs, and a few others, found without a shuffle of ``rows``."""
+    number = F.pmod(F.xxhash64(*on), F.lit(FILTER_BITS)) + 1
+    bits = keys.select(F.bitmap_bucket_number(number).alias("part"), F.bitmap_bit_position(number).alias("bit"))
+    held = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for part, some in bits.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
+        held[part - 1] = np.frombuffer(some, np.uint8)
+    known = rows.sparkSession.sparkContext.broadcast(held.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_known(numbers: pd.Series) -> pd.Series:
+        at = numbers.to_numpy() - 1
+        return pd.Series((known.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return rows.where(is_known(number))
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8, block_rows: int = 500) -> DataFrame:
     """``doc_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -213,7 +232,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, block_rows: int =
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in names), pa.array(sets, pa.binary())], [*names, "tokens"])
 
     same = ["doc_id", "copy"]
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).join(wanted, same).dropDuplicates(same)
+    texts = probably_in(docs.select("doc_id", "text", F.xxhash64("text").alias("copy")), wanted, same).join(wanted, same).dropDuplicates(same)
     sets = texts.mapInArrow(token_sets, "doc_id long, n long, paths array<long>, "
                             "meetings array<struct<path: long, low: int, high: int, block: int>>, tokens binary")
     full = sets.select(F.explode("meetings").alias("at"), F.col("doc_id").alias("node"), "n", "paths", "tokens").select(

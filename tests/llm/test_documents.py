@@ -71,6 +71,12 @@ def test_similar_documents_in_blocks(spark):
     assert {r.doc_id for r in found if r.kept} == {0, 99}
 
 
+def test_rows_without_a_partner_are_dropped_before_a_join(spark):
+    rows = spark.range(20_000).withColumn("copy", F.xxhash64("id"))
+    kept = {r["id"] for r in jaccard_join.probably_in(rows, rows.where("id % 10 = 3"), ["id", "copy"]).collect()}
+    assert kept >= set(range(3, 20_000, 10)) and len(kept) < 2_100
+
+
 def test_repeated_passages_are_cut_to_the_byte(odd_docs, no_docs):
     docs = odd_docs.where("doc_id <> 3 and doc_id is not null")
     seen, expected = set(), {}
