@@ -52,7 +52,7 @@ def text_sketches(docs: DataFrame) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch):
+            for part in pieces(batch, size=1_000_000):
                 hashes, starts = shingles(part["text"])
                 full = np.diff(starts) > 0
                 sketches, paths = [None] * len(full), [None] * len(full)

@@ -7,10 +7,11 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.llm import jaccard_join, mixing, packing, quality_rules, repeated_passages, suffix_tree
+from fundlake.llm import jaccard_join, mixing, packing, quality_rules, repeated_passages, suffix_tree, words
 
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -71,6 +72,18 @@ def test_similar_documents_in_blocks(spark):
     assert {r.doc_id for r in found if r.kept} == {0, 99}
 
 
+def test_workers_return_memory_after_each_piece(monkeypatch):
+    returned = []
+
+    class Pool:
+        def release_unused(self):
+            returned.append(True)
+
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    batch = pa.RecordBatch.from_arrays([pa.array(["a" * 10] * 6)], ["text"])
+    assert [len(p) for p in words.pieces(batch, size=20)] == [1, 2, 2, 1] and len(returned) == 4
+
+
 def test_rows_without_a_partner_are_dropped_before_a_join(spark):
     rows = spark.range(20_000).withColumn("copy", F.xxhash64("id"))
     kept = {r["id"] for r in jaccard_join.probably_in(rows, rows.where("id % 10 = 3"), ["id", "copy"]).collect()}
