@@ -5,7 +5,8 @@ sampled token stay together.  The token is the smallest of a set under a hash of
 the run, so similar sets mostly choose alike.  Buckets with few sets are compared
 by brute force; larger ones are split again, on one more sampled token and now
 and then on two.  Runs are repeated until a similar pair has met in one of them
-with near certainty.  Sets that no token separates are compared block by block.
+with near certainty.  Splitting does not separate many near copies of one text:
+they are found by their likeness to one of them and compared once, block by block.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from fundlake.llm.components import components
 from fundlake.llm.shingles import STEP, mix, shingles, whole_groups
@@ -31,6 +33,10 @@ DEPTH = 4
 BUCKET = 200
 #: Pairs estimated below this are not compared exactly; 4 deviations under 0.8.
 LEAST_ESTIMATE = 0.6
+#: Share of sampled tokens that a near copy has in common with the centre of its crowd.
+CLOSE = 0.5
+#: Runs in which a centre must stand out, so that it meets all texts like its near copies.
+CENTRE_RUNS = 10
 #: Bits of the filter that rows pass before a join: 8 MB, whatever the input.
 FILTER_BITS = 1 << 26
 
@@ -101,15 +107,51 @@ def likely_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         yield frame.loc[likely, ["path", "copy"]]
 
 
+@F.pandas_udf(DoubleType())
+def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Share of sampled tokens that two sketches have in common."""
+    one, other = (np.frombuffer(b"".join(s), np.uint32).reshape(len(s), TOKENS) for s in (a, b))
+    return pd.Series((one == other).mean(1))
+
+
+def crowds(large: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``path``, ``copy``, ``size`` and ``close`` of the near copies in large buckets.
+
+    Each bucket names the member whose buckets are largest in all.  One that is named
+    in nearly all runs is a centre, and the texts ``close`` to it are its crowd.  The
+    share of differing tokens obeys the triangle inequality, so whatever may be similar
+    to a close text is not far from the centre either, and is listed with the crowd.
+    """
+    weights = large.groupBy("copy").agg(F.sum("size").alias("weight"))
+    named = saved(large.join(weights, "copy").groupBy("path").agg(F.max(F.struct("weight", "copy"))["copy"].alias("centre")), "named")
+    often = named.groupBy("centre").agg(F.count(F.lit(1)).alias("runs")).where(F.col("runs") >= CENTRE_RUNS)
+    centres = saved(often.join(sketches, F.col("centre") == F.col("copy")).select("centre", F.col("sketch").alias("middle")), "centres")
+    met = large.join(named.join(centres.select("centre"), "centre"), "path").select("copy", "centre").distinct()
+    alike = met.join(sketches, "copy").join(centres, "centre").select("centre", "copy", agreement("sketch", "middle").alias("alike"))
+    near = saved(alike.where(F.col("alike") >= CLOSE + LEAST_ESTIMATE - 1), "near-centres")
+    close = F.col("alike") >= CLOSE
+    full = near.groupBy("centre").agg(F.count(F.lit(1)).alias("size"), F.count_if(close).alias("crowd")).where(
+        (F.col("crowd") > BUCKET) & (2 * F.col("crowd") >= F.col("size")))
+    return near.join(full, "centre").select(F.xxhash64("centre").alias("path"), "copy", "size", close.alias("close"))
+
+
 def candidate_buckets(distinct: DataFrame) -> DataFrame:
     """``path`` and ``copy`` of all buckets to be compared exactly."""
     sketches = distinct.select("copy", "sketch")
-    rows, buckets = distinct.select("copy", F.explode("paths").alias("path")), None
-    for depth in range(1, DEPTH + 1):
+
+    def with_sizes(rows: DataFrame) -> DataFrame:
         sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        sized = saved(rows.join(sizes, "path"), "paths")
-        small = sized.where(F.col("size") <= BUCKET) if depth < DEPTH else sized
-        buckets = small if buckets is None else buckets.unionByName(small)
+        return saved(rows.join(sizes, "path").select("path", "copy", "size"), "paths")
+
+    sized = with_sizes(distinct.select("copy", F.explode("paths").alias("path")))
+    large = sized.where(F.col("size") > BUCKET)
+    crowd = saved(crowds(large, sketches), "crowds")
+    buckets = sized.where(F.col("size") <= BUCKET).unionByName(crowd.drop("close"))
+    # All partners of a close text are in its crowd; only the others are split further.
+    rows = large.join(crowd.where("close").select("copy").distinct(), "copy", "left_anti").select("copy", "path")
+    for depth in range(1, DEPTH + 1):
+        sized = with_sizes(rows)
+        buckets = buckets.unionByName(sized.where(F.col("size") <= BUCKET) if depth < DEPTH else sized)
         if depth < DEPTH:
             large = sized.where(F.col("size") > BUCKET).join(sketches, "copy").select("copy", "path", "sketch")
             rows = large.mapInPandas(next_paths, "copy long, path long")

@@ -72,6 +72,29 @@ def test_similar_documents_in_blocks(spark):
     assert {r.doc_id for r in found if r.kept} == {0, 99}
 
 
+def test_near_copies_are_compared_without_splitting_them(spark, monkeypatch):
+    """Made-up texts: 400 near copies of one, some of them too far apart to be linked, and 20 others."""
+    rng = np.random.default_rng(1)
+    text = lambda i: " ".join(f"new{i}" if k in changed else f"w{k}" for k in range(250))
+    rows = []
+    for i in range(400):
+        changed = set(rng.choice(250, i % 8, replace=False).tolist())
+        rows.append((i, text(i)))
+    rows += [(1000 + i, " ".join(f"v{i}-{k // 2}" for k in range(60))) for i in range(20)]
+
+    def no_rows(batches):
+        for batch in batches:
+            assert not len(batch), "near copies were split"
+            yield batch[["copy", "path"]]
+
+    monkeypatch.setattr(jaccard_join, "next_paths", no_rows)
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    links = {i: sum(i != j and len(a & b) >= 0.8 * len(a | b) for j, b in sets.items()) for i, a in sets.items()}
+    assert {r.doc_id: r.n_links for r in found} == links
+    assert len({links[i] for i in range(400)}) > 2
+
+
 def test_workers_return_memory_after_each_piece(monkeypatch):
     returned = []
 
