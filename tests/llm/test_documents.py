@@ -174,6 +174,22 @@ def test_packing_round_trip(odd_docs, no_docs):
     assert packing.packed_plan(no_docs, TOKENIZER).count() == 0
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    """Made-up texts with letters, marks and punctuation in odd places."""
+    from tokenizers import Tokenizer
+
+    from fundlake.llm.tokens import WordTokenizer
+
+    plain, words = Tokenizer.from_file(TOKENIZER), WordTokenizer(TOKENIZER)
+    plain.encode_special_tokens = True
+    texts = ["Word*** (word) word's' 'll don't. \u0130x \u00df### \u03a3\u0391\u03a3, e\u0301, \u00e9\u2014. x\u00b2! 3.5% a~~b~~ <|endoftext|>.", "",
+             None, "***", "word### word$$$ word, WORD) word"]
+    ids, where = words.encode(pa.array(texts), 1)
+    for k, text in enumerate(texts):
+        assert ids[where[k]:where[k + 1]].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
+    assert [w for w in words.known if w.startswith("word")] == ["word", "word's"]
+
+
 def test_scores(odd_docs, no_docs):
     docs = odd_docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False)))
     tokens = lambda r: [*SPLIT.findall((r["text"] or "").lower()), None]
