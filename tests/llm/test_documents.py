@@ -204,6 +204,18 @@ def test_scores(odd_docs, no_docs):
     assert suffix_tree.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
 
 
+@pytest.mark.parametrize("lanes", [1, 3, 50, 4096])
+def test_longest_contexts_equal_a_plain_search_wherever_symbols_are_cut(lanes):
+    texts, marks = pa.array(["abra cadabra " * 9, None, "cab", "", "bra abra\u00e9 " * 7]), np.array([300, 301, 300, 302, 301])
+    _, history = suffix_tree.text_symbols(texts, marks)
+    known = np.append(0, np.unique(suffix_tree.frequent_contexts(history, 5)))
+    number = lambda run: sum((int(x) + 1) << suffix_tree.BITS * k for k, x in enumerate(reversed(run)))
+    place = {int(k): i for i, k in enumerate(known)}
+    expected = [max((d, place[n]) for d in range(min(i, suffix_tree.DEPTH) + 1) if (n := number(history[i - d:i])) in place)[1]
+                for i in range(len(history))]
+    assert len(known) > 20 and suffix_tree.Contexts.of(known).longest(history, lanes).tolist() == expected
+
+
 def test_scores_depend_on_the_order_of_words(spark):
     """Made-up texts in which each word is always followed by the same one; 90 has the words of 91 in another order."""
     words = ["ba", "di", "ku", "mo", "re"]
